@@ -14,6 +14,11 @@ here cut the order into blocks of ``block_rows`` consecutive order values:
 
 Every step is a built-in window or aggregate, so the whole plan stays in the JVM
 and no task sees more than one block of one key.
+
+When the input holds identical copies of some rows (an at-least-once load),
+pass ``dedup=True``: the copies of a row share its key and block, so the
+input is shuffled once by (key, block), copies are dropped inside that
+partitioning, and the window reuses it without another shuffle.
 """
 
 from __future__ import annotations
@@ -39,18 +44,25 @@ def with_block(df: DataFrame, order_col: str, block_rows: int) -> DataFrame:
     return df.withColumn(_BLK, F.floor(F.col(order_col) / F.lit(block_rows)).cast("long"))
 
 
+def _partitioned(df: DataFrame, keys: list[str], dedup: bool) -> DataFrame:
+    """Hash-partition by (keys, block); drop identical copies inside that partitioning."""
+    if not dedup:
+        return df
+    return df.repartition(*keys, _BLK).distinct()
+
+
 def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
-                      block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                      block_rows: int = DEFAULT_BLOCK_ROWS, dedup: bool = False) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` of all rows with a smaller ``order_col``.
 
     Nulls are ignored; the first row (and any row preceded only by nulls) gets
     null. ``order_col`` must be unique. The result is a global running maximum
     computed without a single-partition window over the input.
     """
-    blocked = with_block(df, order_col, block_rows)
+    base = _partitioned(with_block(df, order_col, block_rows), [], dedup)
     inside = Window.partitionBy(_BLK).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    blocked = blocked.withColumn("__in_max", F.max(value_col).over(inside))
-    per_block = blocked.groupBy(_BLK).agg(F.max(value_col).alias("__blk_max"))
+    blocked = base.withColumn("__in_max", F.max(value_col).over(inside))
+    per_block = base.groupBy(_BLK).agg(F.max(value_col).alias("__blk_max"))
     # One row per block: a window over it without a partition key stays small.
     earlier = Window.orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
     per_block = per_block.select(_BLK, F.max("__blk_max").over(earlier).alias("__before"))
@@ -63,7 +75,7 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: st
 
 def running_sum(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequence[str] | str,
                 value: Column | str, out_col: str, block_col: str | None = None,
-                block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                block_rows: int = DEFAULT_BLOCK_ROWS, dedup: bool = False) -> DataFrame:
     """Add ``out_col``: per key, the sum of ``value`` over rows up to and including this one.
 
     Rows are ordered by ``order_cols`` (unique within a key). Blocks are cut on
@@ -72,11 +84,12 @@ def running_sum(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequence[s
     """
     keys, order_cols = _cols(keys), _cols(order_cols)
     value = F.col(value) if isinstance(value, str) else value
-    blocked = with_block(df.withColumn("__v", F.coalesce(value, F.lit(0))), block_col or order_cols[0], block_rows)
+    base = _partitioned(with_block(df, block_col or order_cols[0], block_rows), keys, dedup)
+    base = base.withColumn("__v", F.coalesce(value, F.lit(0)))
     inside = (Window.partitionBy(*keys, _BLK).orderBy(*order_cols)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    blocked = blocked.withColumn("__in_sum", F.sum("__v").over(inside))
-    per_block = blocked.groupBy(*keys, _BLK).agg(F.sum("__v").alias("__blk_sum"))
+    blocked = base.withColumn("__in_sum", F.sum("__v").over(inside))
+    per_block = base.groupBy(*keys, _BLK).agg(F.sum("__v").alias("__blk_sum"))
     earlier = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
     per_block = per_block.select(*keys, _BLK, F.coalesce(F.sum("__blk_sum").over(earlier), F.lit(0)).alias("__before"))
     return (
@@ -87,17 +100,17 @@ def running_sum(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequence[s
 
 
 def previous_value(df: DataFrame, keys: Sequence[str] | str, order_col: str, value_col: str,
-                   out_col: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                   out_col: str, block_rows: int = DEFAULT_BLOCK_ROWS, dedup: bool = False) -> DataFrame:
     """Add ``out_col``: per key, ``value_col`` of the previous row in ``order_col`` order.
 
     ``order_col`` must be unique within a key. The first row of a key gets null.
     """
     keys = _cols(keys)
-    blocked = with_block(df, order_col, block_rows)
+    base = _partitioned(with_block(df, order_col, block_rows), keys, dedup)
     inside = Window.partitionBy(*keys, _BLK).orderBy(order_col)
-    blocked = (blocked.withColumn("__prev_in", F.lag(value_col).over(inside))
+    blocked = (base.withColumn("__prev_in", F.lag(value_col).over(inside))
                .withColumn("__first", F.row_number().over(inside) == 1))
-    last = blocked.groupBy(*keys, _BLK).agg(F.max_by(value_col, order_col).alias("__last"))
+    last = base.groupBy(*keys, _BLK).agg(F.max_by(value_col, order_col).alias("__last"))
     by_block = Window.partitionBy(*keys).orderBy(_BLK)
     last = last.select(*keys, _BLK, F.lag("__last").over(by_block).alias("__prev_blk"))
     return (

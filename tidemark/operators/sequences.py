@@ -9,14 +9,14 @@ from tidemark.operators.ordered import DEFAULT_BLOCK_ROWS, previous_value
 
 
 def gaps_to_previous(df: DataFrame, key: str, order_col: str, time_col: str, out_col: str = "gap_ms",
-                     block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                     block_rows: int = DEFAULT_BLOCK_ROWS, dedup: bool = False) -> DataFrame:
     """Per key in ``order_col`` order: this row's time minus the previous row's.
 
     Rows with a null time are ignored; the first row of a key emits nothing;
-    zero and negative gaps are kept.
+    zero and negative gaps are kept. ``dedup=True`` drops identical copies first.
     """
     timed = df.where(F.col(time_col).isNotNull())
-    with_prev = previous_value(timed, key, order_col, time_col, "__prev", block_rows)
+    with_prev = previous_value(timed, key, order_col, time_col, "__prev", block_rows, dedup)
     return (with_prev.where(F.col("__prev").isNotNull())
             .withColumn(out_col, F.col(time_col) - F.col("__prev"))
             .drop("__prev"))

@@ -29,20 +29,24 @@ from tidemark.operators.ordered import DEFAULT_BLOCK_ROWS, running_sum
 
 
 def timer_alerts(df: DataFrame, key: str, order_col: str, time_col: str, arms: Column, timeout_ms: int,
-                 out_col: str = "alert_time", block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """One row per fired timer: ``key`` and ``out_col`` (the deadline)."""
+                 out_col: str = "alert_time", block_rows: int = DEFAULT_BLOCK_ROWS, dedup: bool = False) -> DataFrame:
+    """One row per fired timer: ``key`` and ``out_col`` (the deadline).
+
+    With ``dedup=True`` identical copies of input rows are dropped first.
+    """
     events = (df.where(F.col(key).isNotNull())
               .select(key, order_col, time_col, F.coalesce(arms, F.lit(False)).alias("__arms")))
     other = F.when(F.col("__arms"), F.lit(0)).otherwise(F.lit(1))
     # Non-arming events up to and including this one; minus its own gives "before".
-    numbered = running_sum(events, key, order_col, other, "__upto", block_rows=block_rows)
-    numbered = numbered.withColumn("__run", F.col("__upto") - other).drop("__upto")
+    numbered = running_sum(events, key, order_col, other, "__upto", block_rows=block_rows, dedup=dedup)
+    numbered = numbered.withColumn("__run", F.col("__upto") - other)
 
-    arming = (numbered.where(F.col("__arms"))
-              .groupBy(key, "__run")
-              .agg(F.array_sort(F.collect_list(F.struct(F.col(order_col).alias("o"),
-                                                        F.col(time_col).alias("t")))).alias("__ts")))
-    enders = numbered.where(~F.col("__arms")).select(key, "__run", F.col(time_col).alias("__end_t"))
+    # One group per run: its arming events and the event that ends it (if any).
+    arming = F.when(F.col("__arms"), F.struct(F.col(order_col).alias("o"), F.col(time_col).alias("t")))
+    runs = (numbered.groupBy(key, "__run")
+            .agg(F.array_sort(F.collect_list(arming)).alias("__ts"),
+                 F.max(F.when(~F.col("__arms"), F.col(time_col))).alias("__end_t"))
+            .where(F.size("__ts") > 0))
 
     timeout = F.lit(timeout_ms).cast("long")
     init = F.struct(F.lit(None).cast("long").alias("d"), F.array().cast("array<long>").alias("fired"))
@@ -56,10 +60,9 @@ def timer_alerts(df: DataFrame, key: str, order_col: str, time_col: str, arms: C
             F.when(fires, F.concat(acc["fired"], F.array(d))).otherwise(acc["fired"]).alias("fired"),
         )
 
-    folded = arming.select(key, "__run", F.aggregate("__ts", init, step).alias("__acc"))
-    ended = folded.join(enders, [key, "__run"], "left")
+    folded = runs.select(key, "__end_t", F.aggregate("__ts", init, step).alias("__acc"))
     last = F.col("__acc.d")
     # The run's last deadline fires unless the ending event comes before it.
     last_fires = F.col("__end_t").isNull() | (last <= F.col("__end_t"))
     alerts = F.when(last_fires, F.concat(F.col("__acc.fired"), F.array(last))).otherwise(F.col("__acc.fired"))
-    return ended.select(key, F.explode(alerts).alias(out_col))
+    return folded.select(key, F.explode(alerts).alias(out_col))

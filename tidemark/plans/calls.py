@@ -19,7 +19,6 @@ from tidemark.functions.records import record_line, text_or_null
 from tidemark.functions.timecols import epoch_ms, utc_day
 from tidemark.operators import enrich, lateness, routing, sequences, sketches, timers, windows
 from tidemark.operators.aggregates import count_accumulator, window_aggregate
-from tidemark.operators.dedup import one_per_key
 from tidemark.operators.ordered import DEFAULT_BLOCK_ROWS, running_sum
 from tidemark.sources.csv_table import register_view
 from tidemark.sources.tables import read_table
@@ -39,9 +38,17 @@ def station_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "station_log")
 
 
-def calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per call: repeated deliveries (same ``seq``) collapsed."""
-    return one_per_key(station_log(spark, data_dir), "seq")
+def calls(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per call: repeated deliveries (same ``seq``) collapsed.
+
+    Copies of a call are identical, so the projection to ``columns`` (plus
+    ``seq``) is de-duplicated as whole rows: a hash aggregate that combines
+    copies on each task before one shuffle of just those columns.
+    """
+    log = station_log(spark, data_dir)
+    if columns:
+        log = log.select("seq", *[c for c in columns if c != "seq"])
+    return log.distinct()
 
 
 def _successes(df: DataFrame) -> DataFrame:
@@ -52,7 +59,7 @@ def _successes(df: DataFrame) -> DataFrame:
 
 def station_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and UTC day of event time: calls by outcome and successful talk time."""
-    df = calls(spark, data_dir).select("sid", "call_type", "call_time", "duration") \
+    df = calls(spark, data_dir, ["sid", "call_type", "call_time", "duration"]) \
         .where(F.col("call_time").isNotNull())
 
     def typed(t):
@@ -101,7 +108,7 @@ SELECT * FROM r WHERE rank <= 10
 
 def station_hourly_talk_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful calls and talk time per station in one-hour event-time windows."""
-    df = _successes(calls(spark, data_dir)).select("sid", "call_time", "duration")
+    df = _successes(calls(spark, data_dir, ["sid", "call_type", "call_time", "duration"]))
     return (windows.assign_windows(df, "call_time", 3_600_000)
             .groupBy("sid", "window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("calls"),
@@ -137,7 +144,7 @@ def call_name_enrichment(spark: SparkSession, data_dir: str, directory: DataFram
     """
     directory = directory if directory is not None else read_table(spark, data_dir, "phone_book")
     resolved = enrich.resolve_directory(directory)
-    facts = _successes(calls(spark, data_dir)).select(*CALL_COLUMNS)
+    facts = _successes(calls(spark, data_dir, CALL_COLUMNS))
     return enrich.replace_with_lookup(facts, ["call_out", "call_in"], resolved).select(*CALL_COLUMNS)
 
 
@@ -154,7 +161,7 @@ FROM c LEFT JOIN p po ON c.call_out = po.phone_num LEFT JOIN p pi ON c.call_in =
 
 def directory_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbers in successful calls that the directory does not list, with their call counts."""
-    facts = _successes(calls(spark, data_dir)).select("call_out", "call_in")
+    facts = _successes(calls(spark, data_dir, ["call_type", "call_out", "call_in"]))
     return enrich.unlisted_numbers(facts, ["call_out", "call_in"], read_table(spark, data_dir, "phone_book"))
 
 
@@ -176,7 +183,7 @@ def call_summary_lines(spark: SparkSession, data_dir: str, number_label: str = S
     The line joins the labels, station, numbers, time and duration as text
     with no separators; ``end_time`` adds the duration to the call time.
     """
-    df = _successes(calls(spark, data_dir))
+    df = _successes(calls(spark, data_dir, CALL_COLUMNS))
     summary = F.concat(F.lit(number_label), text_or_null("sid"), text_or_null("call_out"), text_or_null("call_in"),
                        F.lit(end_label), text_or_null("call_time"), text_or_null("duration"))
     return df.select("seq", summary.alias("summary"),
@@ -194,7 +201,7 @@ FROM c
 
 def record_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call as an export line in the record's text form."""
-    return calls(spark, data_dir).select("seq", record_line().alias("line"))
+    return calls(spark, data_dir, CALL_COLUMNS).select("seq", record_line().alias("line"))
 
 
 RECORD_EXPORT_LINES_SQL = """
@@ -208,7 +215,7 @@ FROM c
 
 def fail_call_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call on output ``main``, plus a copy of each failed call on ``side``."""
-    df = calls(spark, data_dir).select(*CALL_COLUMNS)
+    df = calls(spark, data_dir, CALL_COLUMNS)
     return routing.route_outputs(df, {"main": F.lit(True), "side": F.col("call_type") == F.lit(FAIL)})
 
 
@@ -221,7 +228,7 @@ UNION ALL SELECT 'side' AS output, * FROM c WHERE call_type = 'fail'
 
 def duration_split_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call tagged ``>5`` or ``<=5`` by duration; a null duration gets no tag."""
-    tagged = routing.tag_branches(calls(spark, data_dir).select("seq", "duration"),
+    tagged = routing.tag_branches(calls(spark, data_dir, ["duration"]),
                                   {">5": F.col("duration") > 5, "<=5": F.col("duration") <= 5})
     return tagged.select("seq", F.explode("tags").alias("tag"))
 
@@ -258,9 +265,9 @@ SELECT * FROM station_log
 def station_talk_time_running(spark: SparkSession, data_dir: str,
                               block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Per station in arrival order, the running successful talk time after each successful call."""
-    df = _successes(calls(spark, data_dir)).select("seq", "sid", "duration")
+    df = _successes(station_log(spark, data_dir).select("seq", "sid", "call_type", "duration")).drop("call_type")
     return running_sum(df, "sid", "seq", "duration", "total_duration",
-                       block_rows=block_rows).select("seq", "sid", "total_duration")
+                       block_rows=block_rows, dedup=True).select("seq", "sid", "total_duration")
 
 
 STATION_TALK_TIME_RUNNING_SQL = """
@@ -272,7 +279,7 @@ SELECT seq, sid, CAST(sum(coalesce(duration, 0)) OVER (PARTITION BY sid ORDER BY
 
 def station_count_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls per station (every type); the final state of the upsert stream."""
-    return calls(spark, data_dir).groupBy("sid").agg(F.count(F.lit(1)).alias("cnt"))
+    return calls(spark, data_dir, ["sid"]).groupBy("sid").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 STATION_COUNT_UPSERT_SQL = """
@@ -286,7 +293,7 @@ def _arrival(df: DataFrame) -> DataFrame:
 
 def tumbling_count(spark: SparkSession, data_dir: str, size_ms: int = 5_000) -> DataFrame:
     """Calls per station in tumbling windows of arrival time."""
-    df = _arrival(calls(spark, data_dir).select("sid", "arrival_time"))
+    df = _arrival(calls(spark, data_dir, ["sid", "arrival_time"]))
     return windows.window_count(df, ["sid"], "t", size_ms).select("sid", "window_start", "window_end", "cnt")
 
 
@@ -299,7 +306,7 @@ FROM c GROUP BY 1, 2, 3
 
 def tumbling_process_window(spark: SparkSession, data_dir: str, size_ms: int = 5_000) -> DataFrame:
     """Hand all calls of each station's arrival-time window to a function that counts them."""
-    df = _arrival(calls(spark, data_dir).select(*CALL_COLUMNS, "arrival_time")).drop("arrival_time")
+    df = _arrival(calls(spark, data_dir, [*CALL_COLUMNS, "arrival_time"])).drop("arrival_time")
     row = F.struct(*CALL_COLUMNS)
     return windows.array_windows(df, ["sid"], "t", size_ms, None, row, lambda rows: F.size(rows).cast("long"), "n")
 
@@ -313,7 +320,7 @@ FROM c GROUP BY 1, 2, 3
 
 def sliding_count(spark: SparkSession, data_dir: str, size_ms: int = 5_000, slide_ms: int = 3_000) -> DataFrame:
     """Calls per station over sliding arrival-time windows, with a mergeable count accumulator."""
-    df = _arrival(calls(spark, data_dir).select("sid", "arrival_time"))
+    df = _arrival(calls(spark, data_dir, ["sid", "arrival_time"]))
     return window_aggregate(df, ["sid"], "t", size_ms, slide_ms, count_accumulator("cnt")) \
         .select("sid", "window_start", "window_end", "cnt")
 
@@ -332,7 +339,7 @@ LONGEST_CALL_RECORD = ["seq", "call_out", "call_in", "call_type", "call_time", "
 def longest_call_sliding_window(spark: SparkSession, data_dir: str, size_ms: int = 10_000,
                                 slide_ms: int = 5_000) -> DataFrame:
     """The longest successful call per station and sliding event-time window; later arrival wins ties."""
-    df = (_successes(calls(spark, data_dir)).select("sid", *LONGEST_CALL_RECORD)
+    df = (_successes(calls(spark, data_dir, ["sid", *LONGEST_CALL_RECORD]))
           .where(F.col("call_time").isNotNull() & F.col("duration").isNotNull()))
     return windows.window_max_record(df, ["sid"], "call_time", size_ms, slide_ms,
                                      ["duration", "seq"], LONGEST_CALL_RECORD) \
@@ -359,8 +366,8 @@ def longest_call_sliding_window_delayed(spark: SparkSession, data_dir: str, dela
     assigns event time before its filters; a call is dropped from a window that
     had already closed when it arrived.
     """
-    timed = calls(spark, data_dir).select("sid", *LONGEST_CALL_RECORD).where(F.col("call_time").isNotNull())
-    marked = lateness.with_watermark_column(timed, "seq", "call_time", delay_ms, "__wm", block_rows)
+    timed = station_log(spark, data_dir).select("sid", *LONGEST_CALL_RECORD).where(F.col("call_time").isNotNull())
+    marked = lateness.with_watermark_column(timed, "seq", "call_time", delay_ms, "__wm", block_rows, dedup=True)
     kept = lateness.drop_closed_windows(
         windows.assign_windows(_successes(marked).where(F.col("duration").isNotNull()), "call_time", size_ms, slide_ms),
         "__wm")
@@ -385,8 +392,8 @@ def window_allowed_lateness(spark: SparkSession, data_dir: str, delay_ms: int =
                             size_ms: int = 10_000, slide_ms: int = 5_000,
                             block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Final calls per station and sliding event-time window, counting late refires, not expired rows."""
-    return lateness.late_window_counts(calls(spark, data_dir), ["sid"], "seq", "call_time", delay_ms,
-                                       size_ms, slide_ms, lateness_ms, block_rows) \
+    return lateness.late_window_counts(station_log(spark, data_dir), ["sid"], "seq", "call_time", delay_ms,
+                                       size_ms, slide_ms, lateness_ms, block_rows, dedup=True) \
         .select("sid", "window_start", "window_end", "cnt")
 
 
@@ -404,8 +411,9 @@ def late_data_side_output(spark: SparkSession, data_dir: str, delay_ms: int = 2_
                           size_ms: int = 10_000, slide_ms: int = 5_000,
                           block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Calls that arrived after every one of their windows had expired."""
-    return lateness.fully_expired_rows(calls(spark, data_dir).select(*CALL_COLUMNS), "seq", "call_time", delay_ms,
-                                       size_ms, slide_ms, lateness_ms, block_rows).select(*CALL_COLUMNS)
+    return lateness.fully_expired_rows(station_log(spark, data_dir).select(*CALL_COLUMNS), "seq", "call_time",
+                                       delay_ms, size_ms, slide_ms, lateness_ms, block_rows,
+                                       dedup=True).select(*CALL_COLUMNS)
 
 
 LATE_DATA_SIDE_OUTPUT_SQL = """
@@ -444,7 +452,7 @@ UNION SELECT DISTINCT s - 5000, s + 5000, sid FROM s
 
 def watermark_ascending_audit(spark: SparkSession, data_dir: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Watermark (highest earlier event time - 1 ms) and late flag for every call."""
-    return lateness.lateness_audit(calls(spark, data_dir), "seq", "call_time", 1, block_rows)
+    return lateness.lateness_audit(station_log(spark, data_dir), "seq", "call_time", 1, block_rows, dedup=True)
 
 
 WATERMARK_ASCENDING_AUDIT_SQL = """
@@ -459,7 +467,8 @@ FROM m
 def watermark_bounded_delay_audit(spark: SparkSession, data_dir: str, delay_ms: int = 3_000,
                                   block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Watermark (highest earlier event time - delay) and late flag for every call."""
-    return lateness.lateness_audit(calls(spark, data_dir), "seq", "call_time", delay_ms, block_rows)
+    return lateness.lateness_audit(station_log(spark, data_dir), "seq", "call_time", delay_ms, block_rows,
+                                   dedup=True)
 
 
 WATERMARK_BOUNDED_DELAY_AUDIT_SQL = WATERMARK_ASCENDING_AUDIT_SQL.replace(") - 1 AS watermark", ") - 3000 AS watermark")
@@ -469,8 +478,8 @@ WATERMARK_BOUNDED_DELAY_AUDIT_SQL = WATERMARK_ASCENDING_AUDIT_SQL.replace(") - 1
 
 def caller_call_interval(spark: SparkSession, data_dir: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Per caller in arrival order: milliseconds since the caller's previous call."""
-    df = calls(spark, data_dir).select("seq", "call_out", "call_time")
-    return sequences.gaps_to_previous(df, "call_out", "seq", "call_time", "gap_ms", block_rows) \
+    df = station_log(spark, data_dir).select("seq", "call_out", "call_time")
+    return sequences.gaps_to_previous(df, "call_out", "seq", "call_time", "gap_ms", block_rows, dedup=True) \
         .select("seq", "call_out", "gap_ms")
 
 
@@ -505,9 +514,9 @@ SELECT call_out, count(*) AS gaps, min(gap_ms) AS min_gap_ms, max(gap_ms) AS max
 def failure_timer_alert(spark: SparkSession, data_dir: str, timeout_ms: int = 5_000,
                         block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Per callee: a failed call arms a timer, any other call cancels it, an expired timer alerts."""
-    df = calls(spark, data_dir).select("seq", "call_in", "call_type", epoch_ms("arrival_time").alias("t"))
+    df = station_log(spark, data_dir).select("seq", "call_in", "call_type", epoch_ms("arrival_time").alias("t"))
     return timers.timer_alerts(df, "call_in", "seq", "t", F.col("call_type") == F.lit(FAIL), timeout_ms,
-                               "alert_time", block_rows)
+                               "alert_time", block_rows, dedup=True)
 
 
 def callee_daily_alerts(spark: SparkSession, data_dir: str, timeout_ms: int = 5_000,
@@ -535,7 +544,7 @@ FROM station_log WHERE call_time IS NOT NULL GROUP BY 1, 2
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Exact successful call count and approximate median and 95th percentile of duration per station."""
-    df = _successes(calls(spark, data_dir)).select("sid", "duration").where(F.col("duration").isNotNull())
+    df = _successes(calls(spark, data_dir, ["sid", "call_type", "duration"])).where(F.col("duration").isNotNull())
     return sketches.approx_quantiles(df, ["sid"], "duration", {"p50": 0.5, "p95": 0.95}, accuracy, "calls") \
         .select("sid", "calls", F.col("p50").cast("long"), F.col("p95").cast("long"))
 
