@@ -28,6 +28,7 @@ CASES = [
     (calls.longest_call_sliding_window_delayed, calls.LONGEST_CALL_SLIDING_WINDOW_DELAYED_SQL),
     (calls.window_allowed_lateness, calls.WINDOW_ALLOWED_LATENESS_SQL),
     (calls.late_data_side_output, calls.LATE_DATA_SIDE_OUTPUT_SQL),
+    (calls.window_lateness_pairs, calls.WINDOW_LATENESS_PAIRS_SQL),
     (calls.table_tumble_groups, calls.TABLE_TUMBLE_GROUPS_SQL),
     (calls.table_slide_groups, calls.TABLE_SLIDE_GROUPS_SQL),
     (calls.watermark_ascending_audit, calls.WATERMARK_ASCENDING_AUDIT_SQL),

@@ -407,6 +407,33 @@ WHERE wm IS NULL OR s + 10000 - 1 + 5000 > wm GROUP BY 1, 2, 3
 """
 
 
+def window_lateness_pairs(spark: SparkSession, data_dir: str, delay_ms: int = 2_000, lateness_ms: int = 5_000,
+                          size_ms: int = 10_000, slide_ms: int = 5_000,
+                          block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Every (call, sliding window) pair with the watermark it met and its class.
+
+    The class is ``on_time``, ``refire`` (the window had fired and fires again)
+    or ``expired`` (the window was purged); it explains the allowed-lateness
+    counts and the late side output row by row.
+    """
+    df = station_log(spark, data_dir).select("seq", "sid", "call_time")
+    return lateness.classified_pairs(df, "seq", "call_time", delay_ms, size_ms, slide_ms, lateness_ms,
+                                     block_rows, dedup=True) \
+        .select("seq", "sid", "call_time", "window_start", "window_end", "watermark", "pair_class")
+
+
+WINDOW_LATENESS_PAIRS_SQL = """
+WITH c AS (SELECT DISTINCT ON (seq) * FROM station_log WHERE call_time IS NOT NULL),
+m AS (SELECT *, max(call_time) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2000 AS wm FROM c),
+w AS (SELECT *, call_time - ((call_time % 5000) + 5000) % 5000 AS s FROM m
+      UNION ALL SELECT *, call_time - ((call_time % 5000) + 5000) % 5000 - 5000 FROM m)
+SELECT seq, sid, call_time, s AS window_start, s + 10000 AS window_end, wm AS watermark,
+       CASE WHEN wm IS NULL OR s + 10000 - 1 > wm THEN 'on_time'
+            WHEN s + 10000 - 1 + 5000 <= wm THEN 'expired' ELSE 'refire' END AS pair_class
+FROM w
+"""
+
+
 def late_data_side_output(spark: SparkSession, data_dir: str, delay_ms: int = 2_000, lateness_ms: int = 5_000,
                           size_ms: int = 10_000, slide_ms: int = 5_000,
                           block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:

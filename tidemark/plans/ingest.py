@@ -124,6 +124,11 @@ def kafka_call_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return kafka_call_records(kafka_records(spark, data_dir))[0]
 
 
+def kafka_call_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the call topic that the ingest quarantines: partition, offset, line and reason."""
+    return kafka_call_records(kafka_records(spark, data_dir))[1]
+
+
 def kafka_stream_word_count(spark: SparkSession, data_dir: str, topic: str = TEXT_TOPIC) -> DataFrame:
     """Non-empty token counts over the text topic, each stored record counted once."""
     stored = kafka.stored_once(kafka.of_topic(kafka_records(spark, data_dir), topic))
