@@ -8,7 +8,7 @@ from tidemark.operators import lateness, ordered, sequences, timers
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 
-keys = st.sampled_from(["a", "b", "c"])
+keys = st.sampled_from(["a", "b", "c", None])
 small_times = st.one_of(st.none(), st.integers(-50, 50))
 
 
@@ -41,6 +41,8 @@ def test_timer_alerts_match_sequential_model(spark, items):
         df, "k", "seq", "t", F.col("typ") == "fail", 5_000, block_rows=4).collect())
     state, want = {}, []
     for _, k, t, typ in data:
+        if k is None:
+            continue
         d = state.get(k)
         if d is not None and d <= t:
             want.append((k, d))
@@ -60,15 +62,16 @@ def test_timer_alerts_match_sequential_model(spark, items):
 def test_adjacent_triples_match_sequential_model(spark, items):
     data = [(k, i, t * 1000, typ) for i, (k, t, typ) in enumerate(items)]
     df = spark.createDataFrame(data, "u string, seq long, t long, typ string")
-    got = sorted((r.u, r.first_seq, r.second_seq, r.third_seq) for r in sequences.adjacent_triples(
-        df, "u", "t", "seq", F.col("typ") == "type_1", 20_000, block_ms=25_000).collect())
+    got = sorted(((r.u, r.first_seq, r.second_seq, r.third_seq) for r in sequences.adjacent_triples(
+        df, "u", "t", "seq", F.col("typ") == "type_1", 20_000, block_ms=25_000).collect()), key=str)
     want = []
+    # A null user is one group, as a SQL partition would treat it.
     for u in {d[0] for d in data}:
         ev = sorted([d for d in data if d[0] == u], key=lambda d: (d[2], d[1]))
         for a, b, c in zip(ev, ev[1:], ev[2:]):
             if all(x[3] == "type_1" for x in (a, b, c)) and c[2] - a[2] < 20_000:
                 want.append((u, a[1], b[1], c[1]))
-    assert got == sorted(want)
+    assert got == sorted(want, key=str)
 
 
 @SETTINGS

@@ -44,11 +44,37 @@ def with_block(df: DataFrame, order_col: str, block_rows: int) -> DataFrame:
     return df.withColumn(_BLK, F.floor(F.col(order_col) / F.lit(block_rows)).cast("long"))
 
 
-def _partitioned(df: DataFrame, keys: list[str], dedup: bool) -> DataFrame:
-    """Hash-partition by (keys, block); drop identical copies inside that partitioning."""
+def _key_columns(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """Non-null stand-ins for nullable keys: the value (or a default) and an is-null flag.
+
+    Partitioning, windows and joins then use plain equality on non-null
+    columns, so a null key is still one group, no not-null filter is inferred
+    on one side only, and every step keeps the same hash partitioning.
+    """
+    cols = []
+    for i, c in enumerate(keys):
+        field = df.schema[c]
+        if not field.nullable:
+            cols.append(c)
+            continue
+        default = {"string": F.lit(""), "boolean": F.lit(False)}.get(field.dataType.typeName(), F.lit(0))
+        df = (df.withColumn(f"__k{i}", F.coalesce(F.col(c), default.cast(field.dataType)))
+              .withColumn(f"__z{i}", F.col(c).isNull()))
+        cols += [f"__k{i}", f"__z{i}"]
+    return df, cols
+
+
+def _join_blocks(rows: DataFrame, per_block: DataFrame, part: list[str]) -> DataFrame:
+    """Left join of the per-block summaries on the partitioning columns."""
+    right = per_block.select(*part, *[c for c in per_block.columns if c not in part])
+    return rows.join(right, part, "left")
+
+
+def _partitioned(df: DataFrame, part: list[str], dedup: bool) -> DataFrame:
+    """Hash-partition by (part, block); drop identical copies inside that partitioning."""
     if not dedup:
         return df
-    return df.repartition(*keys, _BLK).distinct()
+    return df.repartition(*part, _BLK).distinct()
 
 
 def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
@@ -59,15 +85,17 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: st
     null. ``order_col`` must be unique. The result is a global running maximum
     computed without a single-partition window over the input.
     """
-    base = _partitioned(with_block(df, order_col, block_rows), [], dedup)
+    raw = with_block(df, order_col, block_rows)
     inside = Window.partitionBy(_BLK).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    blocked = base.withColumn("__in_max", F.max(value_col).over(inside))
-    per_block = base.groupBy(_BLK).agg(F.max(value_col).alias("__blk_max"))
+    blocked = _partitioned(raw, [], dedup).withColumn("__in_max", F.max(value_col).over(inside))
+    # A maximum ignores copies, so blocks are summarised from the raw rows,
+    # combined on each task before the shuffle.
+    per_block = raw.groupBy(_BLK).agg(F.max(value_col).alias("__blk_max"))
     # One row per block: a window over it without a partition key stays small.
     earlier = Window.orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
     per_block = per_block.select(_BLK, F.max("__blk_max").over(earlier).alias("__before"))
     return (
-        blocked.join(per_block, _BLK, "left")
+        _join_blocks(blocked, per_block, [_BLK])
         .withColumn(out_col, F.greatest(F.col("__before"), F.col("__in_max")))
         .drop(_BLK, "__in_max", "__before")
     )
@@ -84,19 +112,20 @@ def running_sum(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequence[s
     """
     keys, order_cols = _cols(keys), _cols(order_cols)
     value = F.col(value) if isinstance(value, str) else value
-    base = _partitioned(with_block(df, block_col or order_cols[0], block_rows), keys, dedup)
-    base = base.withColumn("__v", F.coalesce(value, F.lit(0)))
-    inside = (Window.partitionBy(*keys, _BLK).orderBy(*order_cols)
+    keyed, kcols = _key_columns(df.withColumn("__v", F.coalesce(value, F.lit(0))), keys)
+    base = _partitioned(with_block(keyed, block_col or order_cols[0], block_rows), kcols, dedup)
+    inside = (Window.partitionBy(*kcols, _BLK).orderBy(*order_cols)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     blocked = base.withColumn("__in_sum", F.sum("__v").over(inside))
-    per_block = base.groupBy(*keys, _BLK).agg(F.sum("__v").alias("__blk_sum"))
-    earlier = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
-    per_block = per_block.select(*keys, _BLK, F.coalesce(F.sum("__blk_sum").over(earlier), F.lit(0)).alias("__before"))
-    return (
-        blocked.join(per_block, [*keys, _BLK], "left")
-        .withColumn(out_col, F.col("__before") + F.col("__in_sum"))
-        .drop(_BLK, "__v", "__in_sum", "__before")
-    )
+    # A sum counts copies, so blocks are summarised from the de-duplicated rows
+    # (the same shuffle as the window, reused).
+    per_block = base.groupBy(*kcols, _BLK).agg(F.sum("__v").alias("__blk_sum"))
+    earlier = Window.partitionBy(*kcols).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    per_block = per_block.select(*kcols, _BLK,
+                                 F.coalesce(F.sum("__blk_sum").over(earlier), F.lit(0)).alias("__before"))
+    out = (_join_blocks(blocked, per_block, [*kcols, _BLK])
+           .withColumn(out_col, F.col("__before") + F.col("__in_sum")))
+    return out.drop(_BLK, "__v", "__in_sum", "__before", *[c for c in kcols if c not in keys])
 
 
 def previous_value(df: DataFrame, keys: Sequence[str] | str, order_col: str, value_col: str,
@@ -106,15 +135,16 @@ def previous_value(df: DataFrame, keys: Sequence[str] | str, order_col: str, val
     ``order_col`` must be unique within a key. The first row of a key gets null.
     """
     keys = _cols(keys)
-    base = _partitioned(with_block(df, order_col, block_rows), keys, dedup)
-    inside = Window.partitionBy(*keys, _BLK).orderBy(order_col)
-    blocked = (base.withColumn("__prev_in", F.lag(value_col).over(inside))
+    keyed, kcols = _key_columns(df, keys)
+    raw = with_block(keyed, order_col, block_rows)
+    inside = Window.partitionBy(*kcols, _BLK).orderBy(order_col)
+    blocked = (_partitioned(raw, kcols, dedup).withColumn("__prev_in", F.lag(value_col).over(inside))
                .withColumn("__first", F.row_number().over(inside) == 1))
-    last = base.groupBy(*keys, _BLK).agg(F.max_by(value_col, order_col).alias("__last"))
-    by_block = Window.partitionBy(*keys).orderBy(_BLK)
-    last = last.select(*keys, _BLK, F.lag("__last").over(by_block).alias("__prev_blk"))
-    return (
-        blocked.join(last, [*keys, _BLK], "left")
-        .withColumn(out_col, F.when(F.col("__first"), F.col("__prev_blk")).otherwise(F.col("__prev_in")))
-        .drop(_BLK, "__prev_in", "__first", "__prev_blk")
-    )
+    # The last value of a block ignores copies: summarised from the raw rows,
+    # combined on each task before the shuffle.
+    last = raw.groupBy(*kcols, _BLK).agg(F.max_by(value_col, order_col).alias("__last"))
+    by_block = Window.partitionBy(*kcols).orderBy(_BLK)
+    last = last.select(*kcols, _BLK, F.lag("__last").over(by_block).alias("__prev_blk"))
+    out = (_join_blocks(blocked, last, [*kcols, _BLK])
+           .withColumn(out_col, F.when(F.col("__first"), F.col("__prev_blk")).otherwise(F.col("__prev_in"))))
+    return out.drop(_BLK, "__prev_in", "__first", "__prev_blk", *[c for c in kcols if c not in keys])
