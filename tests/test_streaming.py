@@ -159,3 +159,35 @@ def test_longest_call_stream_emits_closed_windows(spark, scratch):
                  .option("checkpointLocation", f"{work}/cp").outputMode("append"))
     got = sorted((r.window_start, r.seq) for r in spark.read.parquet(f"{work}/out").collect())
     assert got == [(-5_000, 2), (0, 2)]
+
+
+def _one_row_per_file(folder, times_s):
+    for i, t in enumerate(times_s):
+        land(folder, f"{i:03d}.parquet", pa.table({
+            "seq": pa.array([i], pa.int64()), "sid": ["s"], "call_out": ["o"], "call_in": ["i"],
+            "call_type": ["success"], "call_time": pa.array([t * 1000], pa.int64()),
+            "duration": pa.array([1], pa.int64())}))
+        os.utime(os.path.join(folder, f"{i:03d}.parquet"), (1_000_000 + i, 1_000_000 + i))
+    schema = "seq long, sid string, call_out string, call_in string, call_type string, call_time long, duration long"
+    return schema
+
+
+def test_late_window_counts_and_side_output_on_a_stream(spark, scratch):
+    folder, work = f"{scratch}/calls", f"{scratch}/work"
+    # Times in seconds, well after the epoch; one row per micro-batch, so the
+    # watermark moves after every row as in the batch rule.
+    times = [1101, 1113, 1102, 1118, 1103, 1107]
+    schema = _one_row_per_file(folder, times)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    both = stateful.late_windows_stream(stream, "sid", "call_time", 2_000, 5_000, 10_000, 5_000,
+                                        ["seq", "sid", "call_time"])
+    counts, side = UpsertLog(f"{work}/counts", ["sid", "window_start"]), AppendLog(f"{work}/side")
+
+    def split(batch, batch_id):
+        counts.write_batch(batch.where("kind = 'count'").select("sid", "window_start", "window_end", "cnt"), batch_id)
+        side.write_batch(batch.where("kind = 'late'").select("seq", "sid", "call_time"), batch_id)
+
+    run_draining(both.writeStream.option("checkpointLocation", f"{work}/cp").foreachBatch(split))
+    got = {r.window_start // 1000 - 1000: r.cnt for r in counts.latest(spark).collect()}
+    assert got == {95: 1, 100: 2, 105: 2, 110: 2, 115: 1}
+    assert [r.call_time // 1000 for r in side.rows(spark).collect()] == [1103]

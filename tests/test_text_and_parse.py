@@ -69,3 +69,21 @@ def test_strict_csv_rule(spark):
     df = spark.createDataFrame(LINES, "seq long, line string")
     kept = {r.seq for r in parse.accepted(parse.strict_csv_fields(df)).collect()}
     assert kept == {9}
+
+
+def test_register_view_renames_by_position(spark):
+    from tidemark.sources.csv_table import register_view, schema_text
+    df = spark.createDataFrame([("0011", 5)], "a string, b long")
+    view = register_view(df, "renamed_calls", ["sid", "duration"])
+    assert schema_text(view) == "sid string, duration bigint"
+    assert spark.sql("SELECT sid FROM renamed_calls").first().sid == "0011"
+
+
+def test_csv_files_as_a_declared_table(spark, tmp_path):
+    from tidemark.sources.csv_table import register_csv_table
+    path = tmp_path / "calls.csv"
+    # Made-up call lines for the test, one with a padded number and one short.
+    path.write_text('"0011",185,187,success,1585969375000,5\n0012,1,2,fail, 7,1\n0013,1,2,busy,9\n')
+    table = register_csv_table(spark, "csv_calls", str(path))
+    rows = table.collect()
+    assert [(r.f1, r.f5, r.f6) for r in rows] == [('"0011"', 1585969375000, 5)]

@@ -32,8 +32,13 @@ def register_csv_table(spark: SparkSession, name: str, path: str,
     return spark.table(name)
 
 
-def register_view(df: DataFrame, name: str) -> DataFrame:
-    """Register ``df`` under ``name`` and scan it back by name."""
+def register_view(df: DataFrame, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Register ``df`` (batch or stream) under ``name`` and scan it back by name.
+
+    ``columns`` renames the fields by position; by default they keep their names.
+    """
+    if columns:
+        df = df.toDF(*columns)
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
 

@@ -11,12 +11,12 @@ from __future__ import annotations
 import time
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidemark.functions.timecols import epoch_ms, floor_to
 
 # --- allowed lateness ---------------------------------------------------------
 
@@ -28,52 +28,71 @@ def event_time(df: DataFrame, ms_col: str, delay_ms: int, out_col: str = "event_
             .withWatermark(out_col, f"{delay_ms} milliseconds"))
 
 
-def late_window_counts_stream(calls: DataFrame, keys: list[str], time_col: str, delay_ms: int, lateness_ms: int,
-                              size_ms: int, slide_ms: int, dedup_key: str | None = "seq") -> DataFrame:
-    """Window counts that update (refire) for late rows until ``lateness_ms`` past the watermark.
+_LATE_KINDS = ("count", "late")
 
-    Spark keeps a window's state until the watermark passes its end, so a
-    watermark of ``delay + lateness`` keeps each window open for late rows that
-    long; in update mode every batch that changes a window emits its new count.
-    Copies sharing ``dedup_key`` (and event time) are counted once.
-    """
-    timed = event_time(calls, time_col, delay_ms + lateness_ms)
-    if dedup_key:
-        timed = timed.dropDuplicatesWithinWatermark([dedup_key])
-    return (timed.groupBy(F.window("event_time", f"{size_ms} milliseconds", f"{slide_ms} milliseconds"), *keys)
-            .agg(F.count(F.lit(1)).alias("cnt"))
-            .select(*keys, epoch_ms("window.start").alias("window_start"),
-                    epoch_ms("window.end").alias("window_end"), "cnt"))
-
-
-def late_rows_stream(calls: DataFrame, time_col: str, delay_ms: int, lateness_ms: int, size_ms: int,
-                     slide_ms: int, spread: int = 64) -> DataFrame:
-    """Rows that arrive after every one of their windows has expired (the late side output).
-
-    A row is fully expired when its last-ending window ended at least
-    ``lateness_ms`` before the current watermark. The state function only
-    reads the watermark, so rows are spread over ``spread`` groups by a hash
-    of the whole row instead of a business key. Late rows are by definition
-    behind the watermark, so copies of a late row cannot be removed with
-    watermark-bounded state here; de-duplicate the input upstream if needed.
+
+def late_windows_stream(calls: DataFrame, key: str, time_col: str, delay_ms: int, lateness_ms: int,
+                        size_ms: int, slide_ms: int, record_cols: list[str], dedup_col: str | None = "seq") -> DataFrame:
+    """Window counts with allowed lateness and the late side output, from one stateful pass.
+
+    The watermark is the highest event time of earlier micro-batches minus
+    ``delay_ms``. Each (row, window) pair of the batch is classified against it
+    as in :mod:`tidemark.operators.lateness`: a pair whose window ended at
+    least ``lateness_ms`` before the watermark is expired; every other pair
+    adds one to its window, and the window's new count is emitted (a late
+    refire when the window had already closed). A row whose windows have all
+    expired goes to the side output. Rows come out tagged ``kind`` = ``count``
+    (key, window_start, window_end, cnt) or ``late`` (``record_cols``).
+
+    State per key holds the counts of its open windows; windows are dropped
+    once expired, so an idle key keeps only its last open windows. Copies of
+    a row (same ``dedup_col``) delivered in one micro-batch count once.
     """
     timed = event_time(calls, time_col, delay_ms)
-    cols = [c for c in calls.columns]
-    last_end = floor_to(time_col, slide_ms) + F.lit(size_ms)
-    keyed = timed.withColumn("__last_end", last_end).withColumn("__g", F.pmod(F.xxhash64(*cols), F.lit(spread)))
-    schema = calls.select(*cols).schema
-
-    def divert(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        wm = state.getCurrentWatermarkMs()
-        for pdf in pdfs:
-            if wm <= 0:
-                continue
-            late = pdf[pdf["__last_end"] - 1 + lateness_ms <= wm]
+    fields = {f.name: f.dataType.simpleString() for f in calls.schema.fields}
+    rec = [c for c in record_cols if c not in (key, time_col)]
+    out_schema = (f"kind string, {key} {fields[key]}, window_start bigint, window_end bigint, cnt bigint, "
+                  f"{time_col} bigint, " + ", ".join(f"{c} {fields[c]}" for c in rec))
+    columns = ["kind", key, "window_start", "window_end", "cnt", time_col, *rec]
+    per_row = -(-size_ms // slide_ms)
+
+    def step(k, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        open_counts = dict(zip(*state.get)) if state.exists else {}
+        raw_wm = state.getCurrentWatermarkMs()
+        wm = raw_wm if raw_wm > 0 else None
+        rows = pd.concat([p for p in pdfs], ignore_index=True)
+        if dedup_col:
+            rows = rows.drop_duplicates(subset=[dedup_col])
+        t = rows[time_col].astype("int64").to_numpy()
+        last = t - np.mod(t, slide_ms)
+        changed = set()
+        for j in range(per_row):
+            start = last - j * slide_ms
+            inside = start + size_ms > t
+            alive = inside if wm is None else inside & (start + size_ms - 1 + lateness_ms > wm)
+            for s_, n in zip(*np.unique(start[alive], return_counts=True)):
+                open_counts[int(s_)] = open_counts.get(int(s_), 0) + int(n)
+                changed.add(int(s_))
+        out = []
+        if changed:
+            starts = sorted(changed)
+            out.append(pd.DataFrame({"kind": "count", key: k[0], "window_start": starts,
+                                     "window_end": [s_ + size_ms for s_ in starts],
+                                     "cnt": [open_counts[s_] for s_ in starts]}))
+        if wm is not None:
+            late = rows[last + size_ms - 1 + lateness_ms <= wm]
             if len(late):
-                yield late[cols]
+                out.append(late[[key, time_col, *rec]].assign(kind="late"))
+            open_counts = {s_: n for s_, n in open_counts.items() if s_ + size_ms - 1 + lateness_ms > wm}
+        if open_counts:
+            state.update((list(open_counts), list(open_counts.values())))
+        else:
+            state.remove()
+        if out:
+            yield pd.concat(out, ignore_index=True).reindex(columns=columns)
 
-    return keyed.groupBy("__g").applyInPandasWithState(
-        divert, schema, "unused boolean", "append", GroupStateTimeout.NoTimeout)
+    return timed.select(key, time_col, *rec, "event_time").groupBy(key).applyInPandasWithState(
+        step, out_schema, "starts array<bigint>, counts array<bigint>", "append", GroupStateTimeout.NoTimeout)
 
 
 # --- adjacent failures ---------------------------------------------------------------
