@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -8,9 +7,9 @@ from tidemark.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="tidemark-tests-")
-    session = build_session("local[4]", "tidemark-tests", shuffle_partitions=8,
-                            extra={"spark.checkpoint.dir": scratch})
+    # The work folder comes from spark.checkpoint.dir; when the session names
+    # none, the library makes a temporary one for this local session.
+    session = build_session("local[4]", "tidemark-tests", shuffle_partitions=8)
     yield session
     session.stop()
 

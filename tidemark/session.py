@@ -50,15 +50,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     unset value is an error, since executors would not share a local folder.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = None
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None  # a remote (Connect) session has no local context
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    master = context.master if context is not None else spark.conf.get("spark.master", "")
+    if not master.startswith("local"):
         raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="tidemark-")
     spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if context is not None:
+        context.setCheckpointDir(root)
     return root
 
 

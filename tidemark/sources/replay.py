@@ -35,6 +35,11 @@ def _filesystem(path: str):
     return fs, root
 
 
+# Row counts of files already seen, by (path, size, modification time): data
+# files are immutable, so each footer is read once per reader process.
+_ROW_COUNTS: dict[tuple[str, int, int], int] = {}
+
+
 def _list_files(path: str) -> list[tuple[str, int]]:
     """Data files under ``path`` in (modification time, name) order, with their row counts."""
     import pyarrow.fs as pafs
@@ -49,8 +54,11 @@ def _list_files(path: str) -> list[tuple[str, int]]:
     infos.sort(key=lambda i: (i.mtime_ns or 0, i.path))
     out = []
     for i in infos:
-        with fs.open_input_file(i.path) as f:
-            out.append((i.path, pq.ParquetFile(f).metadata.num_rows))
+        seen = (i.path, i.size or 0, i.mtime_ns or 0)
+        if seen not in _ROW_COUNTS:
+            with fs.open_input_file(i.path) as f:
+                _ROW_COUNTS[seen] = pq.ParquetFile(f).metadata.num_rows
+        out.append((i.path, _ROW_COUNTS[seen]))
     return out
 
 

@@ -113,14 +113,24 @@ def merge_by_key(batch: DataFrame, target_path: str, keys: Sequence[str]) -> Non
     """Insert the rows of ``batch`` whose key is not yet in the target table.
 
     Copies share a key and are identical, so merging a batch twice, or batches
-    in any order, leaves the same table. Only the target's key columns are read.
+    in any order, leaves the same table. Only the target's key columns are
+    read, and only within the batch's range of the first key, so Parquet
+    statistics skip files and row groups outside it.
     """
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates(list(keys))
+    unique = batch.dropDuplicates(list(keys)).persist()
     try:
-        existing = spark.read.parquet(target_path).select(*keys)
-        fresh = fresh.join(existing, list(keys), "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-    fresh.write.mode("append").parquet(target_path)
+        lo, hi = unique.agg(F.min(keys[0]), F.max(keys[0])).first()
+        if lo is None:
+            return
+        fresh = unique
+        try:
+            existing = (spark.read.parquet(target_path).select(*keys)
+                        .where(F.col(keys[0]).between(lo, hi)))
+            fresh = unique.join(existing, list(keys), "left_anti")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+        fresh.write.mode("append").parquet(target_path)
+    finally:
+        unique.unpersist()
