@@ -20,6 +20,7 @@ from tidemark.plans import ingest as ingest_jobs
 from tidemark.session import new_work_dir
 from tidemark.sinks import files
 from tidemark.sources import kafka
+from tidemark.sources.csv_table import register_view, schema_text
 from tidemark.sources.replay import read_replay_stream
 from tidemark.sources.tables import read_table, table_path
 from tidemark.streaming import words as stream_words
@@ -174,3 +175,34 @@ def processing_time_window_count_live(spark: SparkSession, data_dir: str) -> Dat
     run_until_done(counts.writeStream.outputMode("update").option("checkpointLocation", f"{work}/checkpoint")
                    .foreachBatch(log.write_batch))
     return log.latest(spark)
+
+
+def sql_select_all(spark: SparkSession, data_dir: str, view: str = "station_log_stream") -> DataFrame:
+    """Register the call stream under a name, select every row by SQL and store what it delivers.
+
+    The stream's schema (as ``name type`` pairs) is recorded next to the output
+    in ``schema.txt``.
+    """
+    work = new_work_dir(spark, "sql_select_all")
+    register_view(read_replay_stream(spark, table_path(data_dir, "station_log")), view)
+    selected = spark.sql(f"SELECT * FROM {view}")
+    _write_text(f"{work}/schema.txt", schema_text(selected))
+    run_until_done(selected.writeStream.format("parquet").option("path", f"{work}/out")
+                   .option("checkpointLocation", f"{work}/checkpoint"))
+    return spark.read.schema(selected.schema).parquet(f"{work}/out")
+
+
+def table_filter_append(spark: SparkSession, data_dir: str, condition: str = "duration > 4") -> DataFrame:
+    """Insert-only stream of the calls that pass a filter expression; what the sink holds."""
+    work = new_work_dir(spark, "filter_append")
+    kept = _call_stream(spark, data_dir).where(F.expr(condition))
+    run_until_done(kept.writeStream.format("parquet").outputMode("append").option("path", f"{work}/out")
+                   .option("checkpointLocation", f"{work}/checkpoint"))
+    return spark.read.schema(kept.schema).parquet(f"{work}/out")
+
+
+def _write_text(path: str, text: str) -> None:
+    import pyarrow.fs as pafs
+    fs, root = pafs.FileSystem.from_uri(path if "://" in path else "file://" + path)
+    with fs.open_output_stream(root) as f:
+        f.write(text.encode())
