@@ -7,6 +7,10 @@ from tidemark.plans import calls, feeds, ingest, logins, sensors, words
 from .duck import assert_same_rows
 
 CASES = [
+    (calls.project_columns, calls.PROJECT_COLUMNS_SQL),
+    (calls.filter_call_type, calls.FILTER_CALL_TYPE_SQL),
+    (words.tokenize_lines, words.TOKENIZE_LINES_SQL),
+    (words.filter_empty_tokens, words.FILTER_EMPTY_TOKENS_SQL),
     (calls.station_daily_summary, calls.STATION_DAILY_SUMMARY_SQL),
     (calls.top_stations_by_talk_time, calls.TOP_STATIONS_BY_TALK_TIME_SQL),
     (calls.station_hourly_talk_time, calls.STATION_HOURLY_TALK_TIME_SQL),

@@ -191,3 +191,18 @@ def test_late_window_counts_and_side_output_on_a_stream(spark, scratch):
     got = {r.window_start // 1000 - 1000: r.cnt for r in counts.latest(spark).collect()}
     assert got == {95: 1, 100: 2, 105: 2, 110: 2, 115: 1}
     assert [r.call_time // 1000 for r in side.rows(spark).collect()] == [1103]
+
+
+def test_text_files_read_once_and_as_a_stream(spark, scratch):
+    from tidemark.sources.text_files import read_text_files, read_text_stream
+    landing, work = f"{scratch}/landing", f"{scratch}/work"
+    os.makedirs(landing)
+    with open(f"{landing}/a.txt", "w") as f:
+        f.write("a b\n\n b\n")
+    assert sorted(r.line for r in read_text_files(spark, landing).collect()) == ["", " b", "a b"]
+    log = UpsertLog(f"{work}/counts", ["word"])
+    run_until_done(stream_words.count_writer(read_text_stream(spark, landing, 1), log, f"{work}/cp", drop_empty=True))
+    with open(f"{landing}/b.txt", "w") as f:
+        f.write("b c\n")
+    run_until_done(stream_words.count_writer(read_text_stream(spark, landing, 1), log, f"{work}/cp", drop_empty=True))
+    assert counts(log.latest(spark)) == {"a": 1, "b": 3, "c": 1}

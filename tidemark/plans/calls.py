@@ -55,6 +55,29 @@ def _successes(df: DataFrame) -> DataFrame:
     return df.where(F.col("call_type") == F.lit(SUCCESS))
 
 
+# --- building blocks -----------------------------------------------------------
+
+def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per call, the fields a keyed job starts from: station and duration, and station with a constant 1."""
+    return calls(spark, data_dir, ["sid", "duration"]).select("seq", "sid", "duration", F.lit(1).alias("one"))
+
+
+PROJECT_COLUMNS_SQL = """
+SELECT DISTINCT ON (seq) seq, sid, duration, 1 AS one FROM station_log
+"""
+
+
+def filter_call_type(spark: SparkSession, data_dir: str, call_type: str = SUCCESS) -> DataFrame:
+    """Calls whose type is exactly ``call_type`` (case and spaces matter)."""
+    return calls(spark, data_dir, CALL_COLUMNS).where(F.col("call_type") == F.lit(call_type))
+
+
+FILTER_CALL_TYPE_SQL = """
+SELECT DISTINCT ON (seq) seq, sid, call_out, call_in, call_type, call_time, duration FROM station_log
+WHERE call_type = 'success'
+"""
+
+
 # --- daily reports -----------------------------------------------------------
 
 def station_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,23 @@ tok AS (SELECT seq, arrival_time, CAST(generate_subscripts(toks, 1) - 1 AS INTEG
 BATCH_WORD_COUNT_SQL = _DUCK_TOKENS + "SELECT word, count(*) AS cnt FROM tok GROUP BY word"
 
 
+def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every token of every line with its position, empty tokens included."""
+    return words.tokens(text_lines(spark, data_dir), keep=("seq",), with_pos=True).select("seq", "pos", "word")
+
+
+TOKENIZE_LINES_SQL = _DUCK_TOKENS + "SELECT seq, pos, word FROM tok"
+
+
+def filter_empty_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of every line without the empty ones, with their positions."""
+    toks = words.tokens(text_lines(spark, data_dir), keep=("seq",), with_pos=True)
+    return toks.where(F.length("word") > 0).select("seq", "pos", "word")
+
+
+FILTER_EMPTY_TOKENS_SQL = _DUCK_TOKENS + "SELECT seq, pos, word FROM tok WHERE word <> ''"
+
+
 def streaming_word_count_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final counts of non-empty tokens (the state a streaming count ends with)."""
     return words.word_count(words.tokens(text_lines(spark, data_dir).select("line"), drop_empty=True))
