@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import space_tokens
-from tidemark.functions.timecols import epoch_ms
 from tidemark.operators.ordered import DEFAULT_BLOCK_ROWS, running_sum
 from tidemark.operators.windows import assign_windows
 
@@ -66,7 +65,3 @@ def windowed_word_count(words: DataFrame, time_col: str, size_ms: int, slide_ms:
             .groupBy("window_start", "window_end", "word")
             .agg(F.count(F.lit(1)).alias("cnt")))
 
-
-def arrival_ms(col: str = "arrival_time") -> Column:
-    """Epoch milliseconds of an arrival timestamp."""
-    return epoch_ms(col)

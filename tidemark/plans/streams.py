@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import epoch_ms
 from tidemark.operators.dedup import one_per_key
-from tidemark.plans import calls as call_jobs
 from tidemark.plans import ingest as ingest_jobs
 from tidemark.session import new_work_dir
 from tidemark.sinks import files
