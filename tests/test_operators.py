@@ -84,3 +84,11 @@ def test_lookup_keeps_row_count_and_match_flag(spark):
     assert rows(out, "seq", "call_out", "call_in") == [(1, "Al", "222"), (2, None, None), (3, "444", "Al")]
     missing = enrich.unlisted_numbers(facts, ["call_out", "call_in"], directory)
     assert rows(missing, "number", "calls") == [("222", 1), ("444", 1)]
+
+
+def test_prefix_max_ignores_copies_of_the_same_row(spark):
+    from tidemark.operators.ordered import prefix_max_before
+    # Row seq 2 is stored twice; its copy must not count as an earlier row.
+    df = spark.createDataFrame([(1, 10), (2, 50), (2, 50), (3, 20)], "seq long, t long")
+    got = sorted((r.seq, r.m) for r in prefix_max_before(df, "seq", "t", "m", block_rows=2).collect())
+    assert got == [(1, None), (2, 10), (2, 10), (3, 50)]

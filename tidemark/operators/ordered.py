@@ -82,11 +82,13 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: st
     """Add ``out_col``: the largest ``value_col`` of all rows with a smaller ``order_col``.
 
     Nulls are ignored; the first row (and any row preceded only by nulls) gets
-    null. ``order_col`` must be unique. The result is a global running maximum
-    computed without a single-partition window over the input.
+    null. Rows sharing an ``order_col`` value (copies) never see each other,
+    because the frame is a range ending below the row's own value, so copies
+    get the same result as their original. The result is a global running
+    maximum computed without a single-partition window over the input.
     """
     raw = with_block(df, order_col, block_rows)
-    inside = Window.partitionBy(_BLK).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(_BLK).orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
     blocked = _partitioned(raw, [], dedup).withColumn("__in_max", F.max(value_col).over(inside))
     # A maximum ignores copies, so blocks are summarised from the raw rows,
     # combined on each task before the shuffle.

@@ -362,7 +362,8 @@ LONGEST_CALL_RECORD = ["seq", "call_out", "call_in", "call_type", "call_time", "
 def longest_call_sliding_window(spark: SparkSession, data_dir: str, size_ms: int = 10_000,
                                 slide_ms: int = 5_000) -> DataFrame:
     """The longest successful call per station and sliding event-time window; later arrival wins ties."""
-    df = (_successes(calls(spark, data_dir, ["sid", *LONGEST_CALL_RECORD]))
+    # A maximum is not changed by copies of a call, so no de-duplication is needed.
+    df = (_successes(station_log(spark, data_dir).select("sid", *LONGEST_CALL_RECORD))
           .where(F.col("call_time").isNotNull() & F.col("duration").isNotNull()))
     return windows.window_max_record(df, ["sid"], "call_time", size_ms, slide_ms,
                                      ["duration", "seq"], LONGEST_CALL_RECORD) \
@@ -389,8 +390,10 @@ def longest_call_sliding_window_delayed(spark: SparkSession, data_dir: str, dela
     assigns event time before its filters; a call is dropped from a window that
     had already closed when it arrived.
     """
+    # Copies of a call get the same watermark (the frame stops below their seq)
+    # and cannot change a maximum, so the rows are used without de-duplication.
     timed = station_log(spark, data_dir).select("sid", *LONGEST_CALL_RECORD).where(F.col("call_time").isNotNull())
-    marked = lateness.with_watermark_column(timed, "seq", "call_time", delay_ms, "__wm", block_rows, dedup=True)
+    marked = lateness.with_watermark_column(timed, "seq", "call_time", delay_ms, "__wm", block_rows)
     kept = lateness.drop_closed_windows(
         windows.assign_windows(_successes(marked).where(F.col("duration").isNotNull()), "call_time", size_ms, slide_ms),
         "__wm")
