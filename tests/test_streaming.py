@@ -206,3 +206,15 @@ def test_text_files_read_once_and_as_a_stream(spark, scratch):
         f.write("b c\n")
     run_until_done(stream_words.count_writer(read_text_stream(spark, landing, 1), log, f"{work}/cp", drop_empty=True))
     assert counts(log.latest(spark)) == {"a": 1, "b": 3, "c": 1}
+
+
+def test_upsert_log_compaction_keeps_the_state(spark, scratch):
+    log = UpsertLog(f"{scratch}/log", ["k"])
+    log.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"), 0)
+    log.write_batch(spark.createDataFrame([("a", 2)], "k string, v long"), 1)
+    log.compact(spark)
+    log.write_batch(spark.createDataFrame([("b", 5), ("c", 1)], "k string, v long"), 2)
+    log.write_batch(spark.createDataFrame([("b", 5), ("c", 1)], "k string, v long"), 2)
+    assert sorted(tuple(r) for r in log.latest(spark).collect()) == [("a", 2), ("b", 5), ("c", 1)]
+    log.compact(spark)
+    assert sorted(tuple(r) for r in log.latest(spark).collect()) == [("a", 2), ("b", 5), ("c", 1)]

@@ -73,23 +73,56 @@ class UpsertLog:
     """A keyed table kept as a log of per-batch updates; the latest value per key wins.
 
     ``write_batch`` is the ``foreachBatch`` function; :meth:`latest` reads the
-    current state (one row per key) back as a batch DataFrame.
+    current state (one row per key) back as a batch DataFrame. :meth:`compact`
+    stores the current state as a snapshot; later reads start from the newest
+    snapshot and only the batches after it (pruned by the batch-id folders),
+    so reading the state does not grow with the number of micro-batches.
     """
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], compact_every: int | None = None):
         self.path = path.rstrip("/")
+        self.snapshots = f"{self.path}_snapshots"
         self.keys = list(keys)
+        self.compact_every = compact_every
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         (batch.write.mode("overwrite")
          .parquet(f"{self.path}/{BATCH_COL}={batch_id}"))
+        if self.compact_every and batch_id and batch_id % self.compact_every == 0:
+            self.compact(batch.sparkSession)
 
-    def latest(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(self.path)
+    def _newest(self, log: DataFrame) -> DataFrame:
         values = [c for c in log.columns if c not in self.keys and c != BATCH_COL]
         newest = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("__v")
         return log.groupBy(*self.keys).agg(newest).select(*self.keys, *[F.col(f"__v.{c}").alias(c) for c in values])
 
+    def _snapshot_id(self, spark: SparkSession) -> int | None:
+        try:
+            ids = spark.read.parquet(self.snapshots).select(BATCH_COL).distinct().collect()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+        return max((r[0] for r in ids), default=None)
+
+    def _log(self, spark: SparkSession) -> DataFrame:
+        log = spark.read.parquet(self.path)
+        snap = self._snapshot_id(spark)
+        if snap is None:
+            return log
+        base = spark.read.parquet(f"{self.snapshots}/{BATCH_COL}={snap}").withColumn(BATCH_COL, F.lit(snap))
+        return base.unionByName(log.where(F.col(BATCH_COL) > F.lit(snap)))
+
+    def latest(self, spark: SparkSession) -> DataFrame:
+        return self._newest(self._log(spark))
+
+    def compact(self, spark: SparkSession) -> None:
+        """Store the current state under the newest batch id as a snapshot."""
+        log = self._log(spark)
+        last = log.agg(F.max(BATCH_COL)).first()[0]
+        if last is not None:
+            self._newest(log).write.mode("overwrite").parquet(f"{self.snapshots}/{BATCH_COL}={last}")
+
     def history(self, spark: SparkSession) -> DataFrame:
         """Every stored update with its batch id."""
         return spark.read.parquet(self.path)
