@@ -202,6 +202,8 @@ def table_filter_append(spark: SparkSession, data_dir: str, condition: str = "du
 
 def _write_text(path: str, text: str) -> None:
     import pyarrow.fs as pafs
-    fs, root = pafs.FileSystem.from_uri(path if "://" in path else "file://" + path)
+
+    from tidemark.session import to_uri
+    fs, root = pafs.FileSystem.from_uri(to_uri(path))
     with fs.open_output_stream(root) as f:
         f.write(text.encode())

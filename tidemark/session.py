@@ -76,3 +76,12 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def to_uri(path: str) -> str:
+    """``path`` as a URI for filesystem clients: schemes kept, local paths made ``file://``."""
+    if "://" in path:
+        return path
+    if path.startswith("file:"):
+        return "file://" + os.path.abspath(path[len("file:"):])
+    return "file://" + os.path.abspath(path)

@@ -31,8 +31,9 @@ SOURCE_NAME = "parquet_replay"
 
 def _filesystem(path: str):
     import pyarrow.fs as pafs
-    fs, root = pafs.FileSystem.from_uri(path if "://" in path else "file://" + os.path.abspath(path))
-    return fs, root
+
+    from tidemark.session import to_uri
+    return pafs.FileSystem.from_uri(to_uri(path))
 
 
 # Row counts of files already seen, by (path, size, modification time): data

@@ -97,13 +97,20 @@ class UpsertLog:
         return log.groupBy(*self.keys).agg(newest).select(*self.keys, *[F.col(f"__v.{c}").alias(c) for c in values])
 
     def _snapshot_id(self, spark: SparkSession) -> int | None:
-        try:
-            ids = spark.read.parquet(self.snapshots).select(BATCH_COL).distinct().collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        return max((r[0] for r in ids), default=None)
+        """The newest snapshot's batch id, from the snapshot folder names."""
+        import os
+
+        import pyarrow.fs as pafs
+
+        from tidemark.session import to_uri
+        fs, root = pafs.FileSystem.from_uri(to_uri(self.snapshots))
+        if fs.get_file_info(root).type != pafs.FileType.Directory:
+            return None
+        prefix = f"{BATCH_COL}="
+        ids = [int(os.path.basename(i.path)[len(prefix):])
+               for i in fs.get_file_info(pafs.FileSelector(root))
+               if i.type == pafs.FileType.Directory and os.path.basename(i.path).startswith(prefix)]
+        return max(ids, default=None)
 
     def _log(self, spark: SparkSession) -> DataFrame:
         log = spark.read.parquet(self.path)
