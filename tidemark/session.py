@@ -42,6 +42,24 @@ def build_session(master: str = "local[*]", app_name: str = "tidemark",
     return spark
 
 
+def sizing(input_bytes: int, cores: int, partition_bytes: int = 128 << 20,
+           split_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings that keep shuffle partitions and scan splits at a size a task can hold.
+
+    The shuffle starts with about one partition per ``partition_bytes`` of
+    input (at least two per core); adaptive execution then merges small ones
+    and splits skewed ones at run time, so the initial number only has to be
+    large enough. Pass the result as ``extra`` to :func:`build_session`.
+    """
+    partitions = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
