@@ -19,7 +19,7 @@ def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[dict]]:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    table = con.execute(sql).to_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     return table.column_names, table.to_pylist()
 
 

@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame
 
 
 def one_per_key(df: DataFrame, keys: Sequence[str] | str, watermark_col: str | None = None,
-                delay: str = "10 minutes") -> DataFrame:
-    """One row per distinct ``keys``; copies are assumed identical.
+                delay: str = "10 minutes", identical_copies: bool = False) -> DataFrame:
+    """One row per distinct ``keys``.
 
+    When rows sharing the keys are known to be identical copies, pass
+    ``identical_copies=True``: a batch is then de-duplicated as whole rows, a
+    hash aggregate that combines copies on each task before the shuffle.
     On a streaming DataFrame the copies must arrive within ``delay`` of each
     other on ``watermark_col``; state older than the watermark is dropped.
     """
@@ -26,4 +29,6 @@ def one_per_key(df: DataFrame, keys: Sequence[str] | str, watermark_col: str | N
         if watermark_col is None:
             raise ValueError("a streaming de-duplication needs a watermark column")
         return df.withWatermark(watermark_col, delay).dropDuplicatesWithinWatermark(keys)
+    if identical_copies:
+        return df.distinct()
     return df.dropDuplicates(keys)

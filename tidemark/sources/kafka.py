@@ -56,7 +56,7 @@ def of_topic(records: DataFrame, topic: str) -> DataFrame:
 
 def stored_once(records: DataFrame, delay: str = "10 minutes") -> DataFrame:
     """One row per stored record (topic, partition, offset); redeliveries removed."""
-    return one_per_key(records, list(RECORD_ID), watermark_col="timestamp", delay=delay)
+    return one_per_key(records, list(RECORD_ID), watermark_col="timestamp", delay=delay, identical_copies=True)
 
 
 def to_messages(df: DataFrame, value: Column, key: Column | None = None) -> DataFrame:
