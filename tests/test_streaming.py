@@ -218,3 +218,26 @@ def test_upsert_log_compaction_keeps_the_state(spark, scratch):
     assert sorted(tuple(r) for r in log.latest(spark).collect()) == [("a", 2), ("b", 5), ("c", 1)]
     log.compact(spark)
     assert sorted(tuple(r) for r in log.latest(spark).collect()) == [("a", 2), ("b", 5), ("c", 1)]
+
+
+def test_hourly_talk_time_stream_emits_closed_hours(spark, scratch):
+    from tidemark.streaming.calls import hourly_talk_time_stream
+    folder, work = f"{scratch}/calls", f"{scratch}/work"
+    hour = 3_600_000
+    batches = [[(1, 10 * hour + 5, "success", 30), (1, 10 * hour + 5, "success", 30), (2, 10 * hour + 9, "fail", 0)],
+               [(3, 11 * hour + 1, "success", None), (4, 10 * hour + 7, "success", 5)],
+               [(5, 13 * hour, "busy", 0)]]
+    for i, b in enumerate(batches):
+        land(folder, f"{i}.parquet", pa.table({
+            "seq": pa.array([r[0] for r in b], pa.int64()), "sid": ["s"] * len(b), "call_type": [r[2] for r in b],
+            "call_time": pa.array([r[1] for r in b], pa.int64()), "duration": pa.array([r[3] for r in b], pa.int64())}))
+        os.utime(os.path.join(folder, f"{i}.parquet"), (1_000_000 + i, 1_000_000 + i))
+    schema = "seq long, sid string, call_type string, call_time long, duration long"
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    out = hourly_talk_time_stream(stream, 0)
+    run_draining(out.writeStream.format("parquet").option("path", f"{work}/out")
+                 .option("checkpointLocation", f"{work}/cp").outputMode("append"))
+    got = sorted((r.window_start // hour, r.calls, r.talk_seconds) for r in spark.read.parquet(f"{work}/out").collect())
+    # Hour 10 closes when hour 11 is seen: the copy of seq 1 counts once and seq 4
+    # arrives before the watermark passes hour 10. Hour 11 closes at hour 13.
+    assert got == [(10, 2, 35), (11, 1, 0)]

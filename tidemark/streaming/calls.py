@@ -31,3 +31,23 @@ def longest_call_stream(calls: DataFrame, delay_ms: int, size_ms: int, slide_ms:
             .select("sid", epoch_ms("window.start").alias("window_start"),
                     epoch_ms("window.end").alias("window_end"),
                     *[F.col(f"b.{c}").alias(c) for c in LONGEST_CALL_RECORD]))
+
+
+def hourly_talk_time_stream(calls: DataFrame, delay_ms: int, size_ms: int = 3_600_000,
+                            success: str = "success", dedup_key: str | None = "seq") -> DataFrame:
+    """Successful calls and talk time per station and event-time window, for append mode.
+
+    Every call moves the watermark; only successes are counted. A window is
+    emitted once, when the watermark passes its end; copies sharing
+    ``dedup_key`` count once.
+    """
+    timed = event_time(calls, "call_time", delay_ms)
+    if dedup_key:
+        timed = timed.dropDuplicatesWithinWatermark([dedup_key])
+    won = F.col("call_type") == F.lit(success)
+    return (timed.groupBy(F.window("event_time", f"{size_ms} milliseconds"), "sid")
+            .agg(F.count(F.when(won, F.lit(1))).alias("calls"),
+                 F.coalesce(F.sum(F.when(won, F.col("duration"))), F.lit(0)).cast("long").alias("talk_seconds"))
+            .where(F.col("calls") > 0)
+            .select("sid", epoch_ms("window.start").alias("window_start"),
+                    epoch_ms("window.end").alias("window_end"), "calls", "talk_seconds"))
