@@ -92,3 +92,22 @@ def test_prefix_max_ignores_copies_of_the_same_row(spark):
     df = spark.createDataFrame([(1, 10), (2, 50), (2, 50), (3, 20)], "seq long, t long")
     got = sorted((r.seq, r.m) for r in prefix_max_before(df, "seq", "t", "m", block_rows=2).collect())
     assert got == [(1, None), (2, 10), (2, 10), (3, 50)]
+
+
+def test_routed_outputs_go_to_separate_sinks(spark, tmp_path):
+    from tidemark.operators.routing import route_outputs, write_routed
+    calls = spark.createDataFrame([(1, "fail"), (2, "success"), (3, " fail"), (4, None)],
+                                  "seq long, call_type string")
+    routed = route_outputs(calls, {"main": F.lit(True), "side": F.col("call_type") == "fail"})
+    sinks = {name: (lambda df, n=name: df.write.parquet(str(tmp_path / n))) for name in ("main", "side")}
+    write_routed(routed, sinks)
+    assert sorted(r.seq for r in spark.read.parquet(str(tmp_path / "main")).collect()) == [1, 2, 3, 4]
+    assert [r.seq for r in spark.read.parquet(str(tmp_path / "side")).collect()] == [1]
+
+
+def test_sizing_scales_partitions_with_input():
+    from tidemark.session import sizing
+    small = sizing(10 << 20, cores=8)
+    large = sizing(100 << 40, cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
