@@ -96,3 +96,24 @@ def test_lateness_classes_match_sequential_model(spark, times):
             want.append((seq, s, cls))
         top = t if top is None else max(top, t)
     assert got == sorted(want)
+
+
+@SETTINGS
+@given(st.lists(st.sampled_from(["a", "b", "c", "d", "e", "f", "g", "h"]), min_size=1, max_size=120))
+def test_heavy_hitters_stay_within_the_summary_bound(spark, words):
+    from collections import Counter
+
+    from tidemark.operators.sketches import heavy_hitters
+    capacity = 3
+    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(3)
+    got = {r.word: r.cnt for r in heavy_hitters(df, "word", 5, capacity, "cnt").collect()}
+    exact = Counter(words)
+    bound = len(words) / (capacity + 1)
+    for w, c in got.items():
+        assert c <= exact[w]
+        assert exact[w] - c <= bound
+    # A word more frequent than the bound always keeps a counter.
+    top = sorted(exact.values(), reverse=True)
+    for w, c in exact.items():
+        if c > bound and c > (top[4] if len(top) > 4 else 0) + bound:
+            assert w in got
