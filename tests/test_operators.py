@@ -111,3 +111,11 @@ def test_sizing_scales_partitions_with_input():
     large = sizing(100 << 40, cores=8000)
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+
+
+def test_window_function_sees_all_rows_of_the_window(spark):
+    df = spark.createDataFrame([("s", 1_000, 4), ("s", 2_000, 5), ("s", 7_000, 6), ("t", 1_500, 1)],
+                               "sid string, t long, duration long")
+    total = lambda rows: F.aggregate(rows, F.lit(0).cast("long"), lambda acc, r: acc + r["duration"])
+    out = windows.array_windows(df, ["sid"], "t", 5_000, None, F.struct("t", "duration"), total, "total")
+    assert rows(out, "sid", "window_start", "total") == [("s", 0, 9), ("s", 5_000, 6), ("t", 0, 1)]

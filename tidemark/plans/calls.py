@@ -12,7 +12,9 @@ registered as views under their own names; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.records import record_line, text_or_null
@@ -327,11 +329,20 @@ FROM c GROUP BY 1, 2, 3
 """
 
 
-def tumbling_process_window(spark: SparkSession, data_dir: str, size_ms: int = 5_000) -> DataFrame:
-    """Hand all calls of each station's arrival-time window to a function that counts them."""
+def _window_size(rows: Column) -> Column:
+    return F.size(rows).cast("long")
+
+
+def tumbling_process_window(spark: SparkSession, data_dir: str, size_ms: int = 5_000,
+                            window_function: Callable[[Column], Column] = _window_size) -> DataFrame:
+    """Hand all calls of each station's arrival-time window to a function; by default it counts them.
+
+    ``window_function`` receives the window's calls as an array of call structs
+    and returns the value stored as ``n``.
+    """
     df = _arrival(calls(spark, data_dir, [*CALL_COLUMNS, "arrival_time"])).drop("arrival_time")
     row = F.struct(*CALL_COLUMNS)
-    return windows.array_windows(df, ["sid"], "t", size_ms, None, row, lambda rows: F.size(rows).cast("long"), "n")
+    return windows.array_windows(df, ["sid"], "t", size_ms, None, row, window_function, "n")
 
 
 TUMBLING_PROCESS_WINDOW_SQL = """
