@@ -83,3 +83,6 @@ def test_blockwise_order_matches_sql_with_small_blocks(spark, sf_dir):
     assert_same_rows(calls.window_allowed_lateness(spark, sf_dir, block_rows=64),
                      calls.WINDOW_ALLOWED_LATENESS_SQL, sf_dir)
     assert_same_rows(words.running_word_count(spark, sf_dir, block_rows=16), words.RUNNING_WORD_COUNT_SQL, sf_dir)
+    # Few buckets: many stations compete inside each bucket before the daily ranking.
+    assert_same_rows(calls.top_stations_by_talk_time(spark, sf_dir, buckets=3),
+                     calls.TOP_STATIONS_BY_TALK_TIME_SQL, sf_dir)

@@ -110,12 +110,21 @@ FROM c WHERE call_time IS NOT NULL GROUP BY 1, 2
 """
 
 
-def top_stations_by_talk_time(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The ``top`` stations by successful talk time on each UTC day (ties by sid)."""
+def top_stations_by_talk_time(spark: SparkSession, data_dir: str, top: int = 10, buckets: int = 64) -> DataFrame:
+    """The ``top`` stations by successful talk time on each UTC day (ties by sid).
+
+    Ranked in two steps so no task holds a whole day: the top rows within
+    each hash bucket of stations, then the top of those per day. Every row of
+    a day's top is in its bucket's top, so the result is exact.
+    """
     daily = station_daily_summary(spark, data_dir).select("day", "sid", "talk_seconds")
-    # One row per station and day: the per-day window holds the day's stations.
-    w = Window.partitionBy("day").orderBy(F.col("talk_seconds").desc(), F.col("sid"))
-    return (daily.withColumn("rank", F.row_number().over(w).cast("int"))
+    order = [F.col("talk_seconds").desc(), F.col("sid")]
+    in_bucket = Window.partitionBy("day", "__b").orderBy(*order)
+    shortlist = (daily.withColumn("__b", F.pmod(F.xxhash64("sid"), F.lit(buckets)))
+                 .withColumn("__r", F.row_number().over(in_bucket))
+                 .where(F.col("__r") <= top))
+    per_day = Window.partitionBy("day").orderBy(*order)
+    return (shortlist.withColumn("rank", F.row_number().over(per_day).cast("int"))
             .where(F.col("rank") <= top)
             .select("day", "rank", "sid", "talk_seconds"))
 
