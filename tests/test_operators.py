@@ -119,3 +119,17 @@ def test_window_function_sees_all_rows_of_the_window(spark):
     total = lambda rows: F.aggregate(rows, F.lit(0).cast("long"), lambda acc, r: acc + r["duration"])
     out = windows.array_windows(df, ["sid"], "t", 5_000, None, F.struct("t", "duration"), total, "total")
     assert rows(out, "sid", "window_start", "total") == [("s", 0, 9), ("s", 5_000, 6), ("t", 0, 1)]
+
+
+def test_prefix_max_across_super_blocks(spark, monkeypatch):
+    from tidemark.operators import ordered
+    monkeypatch.setattr(ordered, "SUPER_BLOCKS", 2)
+    times = [5, None, 3, 9, 1, 4, 12, 2, None, 7, 6, 11, 0]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "seq long, t long")
+    got = {r.seq: r.m for r in ordered.prefix_max_before(df, "seq", "t", "m", block_rows=2).collect()}
+    best, want = None, {}
+    for i, t in enumerate(times):
+        want[i] = best
+        if t is not None:
+            best = t if best is None else max(best, t)
+    assert got == want

@@ -77,6 +77,28 @@ def _partitioned(df: DataFrame, part: list[str], dedup: bool) -> DataFrame:
     return df.repartition(*part, _BLK).distinct()
 
 
+# Blocks per super-block in the two-level prefix over the per-block table.
+SUPER_BLOCKS = 4096
+
+
+def _max_before_block(per_block: DataFrame) -> DataFrame:
+    """(block, largest value of all earlier blocks), without one window over every block.
+
+    Blocks are grouped into super-blocks: a prefix inside each super-block,
+    then a prefix over the super-blocks' maxima, which is the only window
+    without a partition key and has one row per ``SUPER_BLOCKS`` blocks.
+    """
+    sup = F.floor(F.col(_BLK) / F.lit(SUPER_BLOCKS)).cast("long")
+    blocks = per_block.withColumn("__sup", sup)
+    inside = Window.partitionBy("__sup").orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("__in_sup", F.max("__blk_max").over(inside))
+    earlier = Window.orderBy("__sup").rowsBetween(Window.unboundedPreceding, -1)
+    supers = (blocks.groupBy("__sup").agg(F.max("__blk_max").alias("__sup_max"))
+              .select("__sup", F.max("__sup_max").over(earlier).alias("__sup_before")))
+    return (blocks.join(supers, "__sup", "left")
+            .select(_BLK, F.greatest(F.col("__sup_before"), F.col("__in_sup")).alias("__before")))
+
+
 def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
                       block_rows: int = DEFAULT_BLOCK_ROWS, dedup: bool = False) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` of all rows with a smaller ``order_col``.
@@ -92,10 +114,7 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: st
     blocked = _partitioned(raw, [], dedup).withColumn("__in_max", F.max(value_col).over(inside))
     # A maximum ignores copies, so blocks are summarised from the raw rows,
     # combined on each task before the shuffle.
-    per_block = raw.groupBy(_BLK).agg(F.max(value_col).alias("__blk_max"))
-    # One row per block: a window over it without a partition key stays small.
-    earlier = Window.orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
-    per_block = per_block.select(_BLK, F.max("__blk_max").over(earlier).alias("__before"))
+    per_block = _max_before_block(raw.groupBy(_BLK).agg(F.max(value_col).alias("__blk_max")))
     return (
         _join_blocks(blocked, per_block, [_BLK])
         .withColumn(out_col, F.greatest(F.col("__before"), F.col("__in_max")))
