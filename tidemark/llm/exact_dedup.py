@@ -20,22 +20,28 @@ from tidemark.llm.text import ascii_lower
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import table_path
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE = "spark.sql.streaming.stateStore."
+_DISK_BACKED = {
+    f"{_STATE}providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Reserving log space ahead would take megabytes for every partition, however small.
+    f"{_STATE}rocksdb.allowFAllocate": "false",
+}
 
 
 @contextmanager
 def _disk_backed_state(spark: SparkSession):
     """Stream queries started inside keep their state in RocksDB instead of executor memory."""
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _DISK_BACKED}
+    for key, value in _DISK_BACKED.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(_PROVIDER)
-        else:
-            spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _located(rows: DataFrame, digest_length: int) -> DataFrame:
