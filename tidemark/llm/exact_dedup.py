@@ -104,8 +104,10 @@ class ExactDedup:
         Texts cross the network once, and only those behind hits are stored.
         """
         rows = _located(self.spark.read.parquet(self.path), self.digest_length)
+        # Read back from storage, the classes leave the join free to split a digest that most rows share.
+        classes = stored(self.classes(), "dedup-classes")
         marked = stored(
-            rows.join(self.classes(), "digest").select(
+            rows.join(classes, "digest").select(
                 "doc_id", "place", "digest", "keep", "copies", F.when(F.col("copies") > 1, F.col("text")).alias("text")),
             "dedup-hits")
         single = marked.where("copies = 1").select(

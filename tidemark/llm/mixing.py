@@ -104,7 +104,7 @@ def _covered(start: Column, end: Column, lo: Column, hi: Column) -> Column:
 
 
 def mix_sources(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, seed: int = 42,
-                block_words: int = 16, shard_words: int = 4_000_000) -> DataFrame:
+                block_words: int = 16, shard_words: int = 1_000_000) -> DataFrame:
     """What the mix takes of every document.
 
     ``documents`` has doc_id, text and source; other columns are ignored.
