@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +33,18 @@ CONTEXT = 2
 _COUNTER_WORDS = 300_000
 
 
+class Numbers(dict):
+    """The number of each frequent word; -1 for any other word."""
+
+    def __missing__(self, word: bytes) -> int:
+        return -1
+
+
 @dataclass
 class Vocabulary:
     """Counts of the most frequent words, by falling count, and totals over all words."""
 
-    words: dict[bytes, int]
+    words: Numbers
     counts: np.ndarray
     tokens: int
     distinct: int
@@ -99,7 +107,7 @@ def frequent_words(counts: DataFrame, most: int = 150_000, outputs: int = 128, i
     top = counts.where(F.col("c") >= lowest).toArrow() if lowest is not None else None
     pairs = sorted(zip(top["c"].to_pylist(), top["word"].to_pylist(), strict=True),
                    key=lambda p: (-p[0], p[1])) if top is not None else []
-    return Vocabulary({w: i for i, (_, w) in enumerate(pairs)}, np.array([c for c, _ in pairs], np.int64),
+    return Vocabulary(Numbers((w, i) for i, (_, w) in enumerate(pairs)), np.array([c for c, _ in pairs], np.int64),
                       sum(r.c for r in steps), sum(r.words for r in steps),
                       min(outputs, len(pairs)), min(inputs, len(pairs)))
 
@@ -139,15 +147,13 @@ class LogBilinear:
 
     def log_probabilities(self, context: np.ndarray, unit: np.ndarray) -> np.ndarray:
         """Natural log of the normalised probability of each unit after its context."""
-        # A last column of ones adds the biases within the product.
-        wanted = np.column_stack((self.predict(context), np.ones(len(unit), np.float32)))
-        units = np.column_stack((self.outputs, self.bias)).T.copy()
+        wanted, units = self.predict(context), self.outputs.T.copy()
+        weights = np.exp(self.bias)
         out = np.empty(len(unit), np.float32)
         for at in range(0, len(unit), 512):
-            scores = np.clip(wanted[at:at + 512] @ units, -80, 80)
-            picked = scores[np.arange(len(scores)), unit[at:at + 512]]
-            out[at:at + 512] = picked - np.log(np.exp(scores, out=scores).sum(axis=1))
-        return out
+            grown = _exp(wanted[at:at + 512] @ units)
+            out[at:at + 512] = np.log(grown[np.arange(len(grown)), unit[at:at + 512]] / (grown @ weights))
+        return out + self.bias[unit]
 
     def fit(self, context: np.ndarray, unit: np.ndarray, noise: np.ndarray, expected: np.ndarray,
             squares: list[np.ndarray], rate: float) -> None:
@@ -162,7 +168,7 @@ class LogBilinear:
         true_score = np.einsum("ij,ij->i", wanted, units) + (self.bias - expected)[unit]
         noise_score = wanted @ others.T + (self.bias - expected)[noise]
         true_error = 1 / (1 + np.exp(np.clip(true_score, -30, 30)))
-        noise_error = -1 / (1 + np.exp(-np.clip(noise_score, -30, 30)))
+        noise_error = -1 / (1 + _exp(-np.clip(noise_score, -30, 30)))
         to_wanted = true_error[:, None] * units + noise_error @ others
         places = np.concatenate((unit, noise))
         to_outputs = _summed(places, np.concatenate((true_error[:, None] * wanted, noise_error.T @ wanted)),
@@ -177,6 +183,22 @@ class LogBilinear:
             parameter += np.float32(rate) * slope / np.sqrt(square)
 
 
+def _exp(x: np.ndarray) -> np.ndarray:
+    """``exp`` of a float32 array, overwriting it: (1 + x/64 + (x/64)^2/2)^64 by six squarings.
+
+    Several times as fast as the library call and within 0.2% for |x| up to 3.
+    Probabilities stay normalised, as their sums are taken over the same values.
+    """
+    x /= np.float32(64)
+    out = x * np.float32(0.5)
+    out += np.float32(1)
+    out *= x
+    out += np.float32(1)
+    for _ in range(6):
+        out *= out
+    return out
+
+
 def _summed(places: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     """Sum of the rows that go to each place."""
     width = rows.shape[1]
@@ -184,20 +206,21 @@ def _summed(places: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(flat, rows.ravel(), size * width).reshape(size, width)
 
 
-def _numbered(texts: list[str | None], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, list]:
-    """Word number of every token (-1: not frequent), its context, tokens per text, and the words."""
+def _numbered(texts: list[str | None], vocabulary: Vocabulary) -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens, tokens per text, each token's word number (-1: not frequent) and its context."""
     words = [tokens(t) for t in texts]
     lengths = np.fromiter(map(len, words), np.int64, len(words))
-    get = vocabulary.words.get
-    numbers = np.fromiter((get(w, -1) for text in words for w in text), np.int64, int(lengths.sum()))
+    words = list(chain.from_iterable(words))
+    numbers = np.fromiter(map(vocabulary.words.__getitem__, words), np.int64, len(words))
     start, other = vocabulary.inputs, vocabulary.inputs + 1
     seen = np.where((numbers >= 0) & (numbers < vocabulary.inputs), numbers, other)
-    place = np.arange(len(seen)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    first = np.cumsum(lengths) - lengths
     context = np.full((len(seen), CONTEXT), start)
     for k in range(CONTEXT):
-        inside = place > k
-        context[inside, k] = seen[np.flatnonzero(inside) - k - 1]
-    return numbers, context, lengths, words
+        context[k + 1:, k] = seen[:len(seen) - k - 1]
+        for late in range(k + 1):
+            context[np.minimum(first + late, len(seen) - 1)[lengths > late], k] = start
+    return words, lengths, numbers, context
 
 
 def _portions(column: pa.Array, characters: int = 300_000) -> Iterator[list[str | None]]:
@@ -214,7 +237,7 @@ def _portions(column: pa.Array, characters: int = 300_000) -> Iterator[list[str
         yield part
 
 
-def train(documents: DataFrame, vocabulary: Vocabulary, rounds: int = 1, noise_words: int = 32,
+def train(documents: DataFrame, vocabulary: Vocabulary, rounds: int = 1, noise_words: int = 24,
           step_tokens: int = 2048, rate: float = 0.1) -> LogBilinear:
     """Fit the model on every token of ``documents``; the result's size does not depend on them."""
     spark = documents.sparkSession
@@ -232,7 +255,7 @@ def train(documents: DataFrame, vocabulary: Vocabulary, rounds: int = 1, noise_w
             expected = np.log(noise_words * share).astype(np.float32)
             for batch in batches:
                 for texts in _portions(batch.column(0)):
-                    numbers, context, *_ = _numbered(texts, vocabulary)
+                    _, _, numbers, context = _numbered(texts, vocabulary)
                     unit = np.where((numbers >= 0) & (numbers < vocabulary.outputs), numbers, vocabulary.outputs)
                     for at in range(0, len(unit), step_tokens):
                         noise = rng.choice(len(share), noise_words, p=share)
@@ -274,7 +297,7 @@ def score_texts(documents: DataFrame, counts: DataFrame, vocabulary: Vocabulary,
         for batch in batches:
             done = 0
             for texts in _portions(batch.column(2)):
-                numbers, context, lengths, words = _numbered(texts, vocabulary)
+                words, lengths, numbers, context = _numbered(texts, vocabulary)
                 frequent = numbers >= 0
                 unit = np.where(frequent & (numbers < vocabulary.outputs), numbers, vocabulary.outputs)
                 logs = model.log_probabilities(context, unit) / np.log(10)
@@ -283,12 +306,14 @@ def score_texts(documents: DataFrame, counts: DataFrame, vocabulary: Vocabulary,
                 base_sum = np.bincount(known, base[numbers[frequent]], len(texts))
                 score_sum = (np.bincount(owner, logs, len(texts))
                              + np.bincount(known, within[numbers[frequent]], len(texts)))
-                get = vocabulary.words
-                rare = [[w for w in text if w not in get] for text in words]
+                rare = np.flatnonzero(~frequent)
+                ends = np.concatenate(([0], np.cumsum(np.bincount(owner[rare], minlength=len(texts)))))
+                rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                                pa.array([words[k] for k in rare.tolist()], pa.binary()))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(done, len(texts)), batch.column(1).slice(done, len(texts)),
                      pa.array(lengths), pa.array(np.bincount(known, minlength=len(texts))), pa.array(base_sum),
-                     pa.array(score_sum), pa.array(rare, pa.list_(pa.binary()))],
+                     pa.array(score_sum), rare],
                     ["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
                 done += len(texts)
 

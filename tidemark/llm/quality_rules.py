@@ -23,10 +23,10 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 # Each measure is a ratio of two counts, with the least spread it is granted, so
 # that a group of nearly equal values keeps some room.
 MEASURES = {
-    "symbols_per_word": ("n_symbols", "n_words", 0.05),
+    "symbols_per_word": ("n_symbols", "n_words", 0.04),
     "capitals_per_char": ("n_capitals", "word_chars", 0.05),
-    "repeated_per_word": ("n_repeat_words", "n_words", 0.08),
-    "dup_lines_per_word": ("n_dup_lines", "n_words", 0.02),
+    "repeated_per_word": ("n_repeat_words", "n_words", 0.15),
+    "dup_lines_per_word": ("n_dup_lines", "n_words", 0.03),
 }
 _SYMBOL_BYTES = SYMBOLS.encode()
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
