@@ -163,15 +163,20 @@ class Network:
         return net
 
 
-def fit_classifier(labelled: DataFrame, most: int = SAMPLE_DOCUMENTS) -> tuple[WordVectors, Network]:
-    """Fit on ``labelled`` (doc_id, text, quality of 0 or 1); of more than ``most`` rows, a fixed sample.
-
-    The sample is drawn by the hash of the id, so it is the same in every run.
-    Without any row, and if all have one label, scores stay near that label or 0.5.
+def fit_classifier(documents: DataFrame, labels: DataFrame, folds: int = 5,
+                   most: int = SAMPLE_DOCUMENTS) -> tuple[WordVectors, Network]:
+    """Fit on the labelled ``documents`` outside the evaluation fold, ``most`` ids at most.
+
+    ``labels`` has doc_id and quality (0 or 1; other values do not count, of
+    differing labels the lower one does). More ids than ``most`` are sampled by
+    their hash, so every run takes the same; only the sample's ids are joined
+    with the texts. Without any label all scores are 0.5.
     """
-    ids = labelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = (labelled.join(F.broadcast(ids), "doc_id").select("doc_id", "text", "quality").toPandas()
-            .sort_values(["doc_id", "quality"], kind="stable"))
+    ids = (labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"), folds))
+           .groupBy("doc_id").agg(F.min("quality").alias("quality"))
+           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    rows = (documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id").toPandas()
+            .sort_values(["doc_id", "text"], kind="stable"))
     texts = [t or "" for t in rows["text"]]
     vectors = WordVectors.fit(texts)
     find = _Finder(vectors.places)
@@ -195,16 +200,9 @@ def add_scores(documents: DataFrame, classifier: tuple[WordVectors, Network], co
     return documents.withColumn(column, F.arrow_udf(compute, "double")(F.col("text")))
 
 
-def labelled_documents(documents: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
-    """Texts with a quality label, without the evaluation fold. Of differing labels the lower one counts."""
-    known = (labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"), folds))
-             .groupBy("doc_id").agg(F.min("quality").alias("quality")))
-    return documents.select("doc_id", "text").join(known, "doc_id")
-
-
 def score_documents(documents: DataFrame, labels: DataFrame, folds: int = 5, limit: float = 0.3) -> DataFrame:
     """doc_id, held_out, score and predicted (1 from ``limit`` on) of every row of ``documents``."""
-    classifier = fit_classifier(labelled_documents(documents, labels, folds))
+    classifier = fit_classifier(documents, labels, folds)
     rows = documents.select("doc_id", held_out(F.col("doc_id"), folds).alias("held_out"), "text")
     return add_scores(rows, classifier).select(
         "doc_id", "held_out", "score", F.when(F.col("score") >= limit, 1).otherwise(0).alias("predicted"))
@@ -217,5 +215,5 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_low_quality(documents: DataFrame, labels: DataFrame, limit: float = 0.3) -> DataFrame:
     """The rows of ``documents`` that score at least ``limit``, all columns kept."""
-    scored = add_scores(documents, fit_classifier(labelled_documents(documents, labels)), "__quality")
+    scored = add_scores(documents, fit_classifier(documents, labels), "__quality")
     return scored.where(F.col("__quality") >= limit).select(*documents.columns)
