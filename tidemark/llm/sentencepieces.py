@@ -28,7 +28,7 @@ SPACE = "▁"
 # Spaces belong to the word behind them; a line break is never part of a piece.
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 _TEXT_CHARS = 1_000_000
-_KNOWN_WORDS = 800_000
+_KNOWN_WORDS = 400_000
 _LATE = np.iinfo(np.int64).max
 
 
