@@ -110,7 +110,8 @@ def test_mix_reaches_targets(spark):
     docs = spark.createDataFrame(rows, DOCS).withColumn("size", F.lit("clash"))
     mix = mixing.mix_sources(docs)
     for r in mix.groupBy("source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).collect():
-        assert abs(r.taken - r.target) <= 16  # a block
+        # Rounding to blocks of 16 words, and a short last block in each of at most two passes.
+        assert abs(r.taken - r.target) <= 8 + 2 * 15
     assert mix.where("taken > 2 * size").count() == 0
     texts = mixing.mixed_documents(docs, mix)
     assert texts.columns == docs.columns
