@@ -87,3 +87,4 @@ def test_csv_files_as_a_declared_table(spark, tmp_path):
     table = register_csv_table(spark, "csv_calls", str(path))
     rows = table.collect()
     assert [(r.f1, r.f5, r.f6) for r in rows] == [('"0011"', 1585969375000, 5)]
+    assert table.count() == table.select("f1").count() == 1

@@ -3,8 +3,9 @@
 At-least-once loaders store some records twice. When the copies are identical
 and share a key (an ingest offset, or topic/partition/offset), keeping one row
 per key restores exactly-once input. In batch this is one shuffle on the key,
-which is spread evenly even when the data's business keys are skewed; on a
-stream the state is bounded by an event-time watermark.
+which is spread evenly even when the data's business keys are skewed. A stream
+keeps every key it has seen: a limit in time would drop late rows, not only late
+copies.
 """
 
 from __future__ import annotations
@@ -14,21 +15,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def one_per_key(df: DataFrame, keys: Sequence[str] | str, watermark_col: str | None = None,
-                delay: str = "10 minutes", identical_copies: bool = False) -> DataFrame:
+def one_per_key(df: DataFrame, keys: Sequence[str] | str, identical_copies: bool = False) -> DataFrame:
     """One row per distinct ``keys``.
 
     When rows sharing the keys are known to be identical copies, pass
     ``identical_copies=True``: a batch is then de-duplicated as whole rows, a
     hash aggregate that combines copies on each task before the shuffle.
-    On a streaming DataFrame the copies must arrive within ``delay`` of each
-    other on ``watermark_col``; state older than the watermark is dropped.
+    On a streaming DataFrame the first row of each key passes, however late it
+    is. Call it before any watermark is set, or rows behind that are dropped.
+    The state holds the keys alone; for long-running jobs choose the disk-backed
+    state store (``spark.sql.streaming.stateStore.providerClass``).
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if df.isStreaming:
-        if watermark_col is None:
-            raise ValueError("a streaming de-duplication needs a watermark column")
-        return df.withWatermark(watermark_col, delay).dropDuplicatesWithinWatermark(keys)
-    if identical_copies:
+    if identical_copies and not df.isStreaming:
         return df.distinct()
     return df.dropDuplicates(keys)

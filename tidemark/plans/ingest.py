@@ -106,7 +106,7 @@ SELECT DISTINCT ON (topic, "partition", "offset") * FROM kafka_records
 def kafka_call_records(records: DataFrame, topic: str = CALL_TOPIC) -> tuple[DataFrame, DataFrame]:
     """Typed calls (partition, offset, six fields) and rejected records with a reason."""
     stored = kafka.stored_once(kafka.of_topic(records, topic))
-    lines = stored.select("partition", "offset", F.col("value").cast("string").alias("line"),
+    lines = stored.select("partition", "offset", kafka.utf8_text("value").alias("line"),
                           F.col("value").isNull().alias("__null"), kafka.is_utf8("value").alias("__utf8"))
     parsed = parse.parse_call_fields(lines)
     parsed = parsed.withColumn(

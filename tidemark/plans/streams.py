@@ -25,16 +25,12 @@ from tidemark.sources.tables import read_table, table_path
 from tidemark.streaming import words as stream_words
 from tidemark.streaming.sinks import AppendLog, UpsertLog, merge_by_key, run_until_done
 
-# Copies of a stored call share their arrival time; state for de-duplication
-# is kept this long behind the newest arrival.
-COPY_WINDOW = "10 minutes"
-
 
 def _landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed text lines as a file stream (one file per trigger)."""
+    """Landed text lines as a file stream."""
     schema = read_table(spark, data_dir, "text_lines").schema
     # A glob, so the stored file is picked up the way new files in a folder are.
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    return (spark.readStream.schema(schema)
             .parquet(table_path(data_dir, "text_lines") + "*"))
 
 
@@ -91,7 +87,7 @@ def kafka_stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-empty token counts over the text topic's records, each stored record once."""
     work = new_work_dir(spark, "topic_word_count")
     records = read_replay_stream(spark, table_path(data_dir, "kafka_records"))
-    stored = kafka.stored_once(kafka.of_topic(records, ingest_jobs.TEXT_TOPIC), COPY_WINDOW)
+    stored = kafka.stored_once(kafka.of_topic(records, ingest_jobs.TEXT_TOPIC))
     lines = stored.select(kafka.utf8_text("value").alias("line")).where(F.col("line").isNotNull())
     log = UpsertLog(f"{work}/counts", ["word"])
     run_until_done(stream_words.count_writer(lines, log, f"{work}/checkpoint", drop_empty=True))
@@ -100,10 +96,10 @@ def kafka_stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _call_stream(spark: SparkSession, data_dir: str, work: str | None = None,
                  rows_per_trigger: int | None = None) -> DataFrame:
-    """The stored call log as a resumable stream, copies collapsed within the copy window."""
+    """The stored call log as a resumable stream, each call once."""
     log = read_replay_stream(spark, table_path(data_dir, "station_log"), max_rows_per_trigger=rows_per_trigger,
                              progress_path=f"{work}/source-progress" if rows_per_trigger else None)
-    return one_per_key(log, "seq", watermark_col="arrival_time", delay=COPY_WINDOW)
+    return one_per_key(log, "seq")
 
 
 def station_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +146,7 @@ def call_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed calls streamed from the call topic; bad records go to a quarantine."""
     work = new_work_dir(spark, "call_topic")
     records = read_replay_stream(spark, table_path(data_dir, "kafka_records"))
-    stored = kafka.stored_once(kafka.of_topic(records, ingest_jobs.CALL_TOPIC), COPY_WINDOW)
+    stored = kafka.stored_once(kafka.of_topic(records, ingest_jobs.CALL_TOPIC))
     typed, rejects = AppendLog(f"{work}/calls"), AppendLog(f"{work}/quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidemark.operators.parse import accepted, strict_csv_fields
+
 # Declared schema of the call table read from headerless CSV files.
 CALL_CSV_SCHEMA = T.StructType([
     T.StructField("f1", T.StringType()),
@@ -21,14 +23,11 @@ def register_csv_table(spark: SparkSession, name: str, path: str,
     """Register CSV files under ``name`` and return ``spark.table(name)``.
 
     Quotes are ordinary characters and field values are not trimmed; a line
-    with the wrong number of fields or a non-numeric number is skipped.
+    with the wrong number of fields or a non-numeric number is skipped, whichever
+    columns a query then reads.
     """
-    (spark.read.schema(schema)
-     .option("header", "false").option("quote", "\u0000").option("escape", "\u0000")
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .option("mode", "DROPMALFORMED")
-     .csv(path)
-     .createOrReplaceTempView(name))
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    accepted(strict_csv_fields(lines, names=schema.names)).select(*schema.names).createOrReplaceTempView(name)
     return spark.table(name)
 
 

@@ -54,9 +54,9 @@ def of_topic(records: DataFrame, topic: str) -> DataFrame:
     return records.where(F.col("topic") == F.lit(topic))
 
 
-def stored_once(records: DataFrame, delay: str = "10 minutes") -> DataFrame:
+def stored_once(records: DataFrame) -> DataFrame:
     """One row per stored record (topic, partition, offset); redeliveries removed."""
-    return one_per_key(records, list(RECORD_ID), watermark_col="timestamp", delay=delay, identical_copies=True)
+    return one_per_key(records, list(RECORD_ID), identical_copies=True)
 
 
 def to_messages(df: DataFrame, value: Column, key: Column | None = None) -> DataFrame:

@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import epoch_ms
+from tidemark.operators.dedup import one_per_key
 from tidemark.streaming.stateful import event_time
 
 LONGEST_CALL_RECORD = ["seq", "call_out", "call_in", "call_type", "call_time", "duration"]
 
 
 def longest_call_stream(calls: DataFrame, delay_ms: int, size_ms: int, slide_ms: int,
-                        success: str = "success", dedup_key: str | None = "seq") -> DataFrame:
+                        success: str = "success") -> DataFrame:
     """Longest successful call per station and sliding window, for append mode.
 
     Every call moves the watermark, failures included, because the filter is
     applied inside the aggregate rather than before the watermark; a window is
     emitted once, when the watermark passes its end, and later rows for it are
-    dropped. Copies sharing ``dedup_key`` are counted once.
+    dropped. A call behind the watermark still counts while one of its windows
+    is open. Stored copies of a call cannot change a maximum, so they stay.
     """
     timed = event_time(calls, "call_time", delay_ms)
-    if dedup_key:
-        timed = timed.dropDuplicatesWithinWatermark([dedup_key])
     won = (F.col("call_type") == F.lit(success)) & F.col("duration").isNotNull()
     best = F.max(F.when(won, F.struct("duration", "seq", "call_out", "call_in", "call_type", "call_time")))
     return (timed.groupBy(F.window("event_time", f"{size_ms} milliseconds", f"{slide_ms} milliseconds"), "sid")
@@ -39,11 +39,10 @@ def hourly_talk_time_stream(calls: DataFrame, delay_ms: int, size_ms: int = 3_60
 
     Every call moves the watermark; only successes are counted. A window is
     emitted once, when the watermark passes its end; copies sharing
-    ``dedup_key`` count once.
+    ``dedup_key`` count once. They are removed before the watermark is set, so
+    a call behind it still counts while its window is open.
     """
-    timed = event_time(calls, "call_time", delay_ms)
-    if dedup_key:
-        timed = timed.dropDuplicatesWithinWatermark([dedup_key])
+    timed = event_time(one_per_key(calls, dedup_key) if dedup_key else calls, "call_time", delay_ms)
     won = F.col("call_type") == F.lit(success)
     return (timed.groupBy(F.window("event_time", f"{size_ms} milliseconds"), "sid")
             .agg(F.count(F.when(won, F.lit(1))).alias("calls"),

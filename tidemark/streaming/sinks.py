@@ -9,8 +9,8 @@ is exactly-once even though ``foreachBatch`` itself is at-least-once.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,45 +19,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 BATCH_COL = "batch_id"
 
 
-@contextmanager
-def state_partitions():
-    """Start stream queries with no more shuffle partitions than the session has cores.
-
-    Adaptive execution does not merge the partitions of stateful streaming
-    stages, and a new checkpoint fixes their number for good, so a query is
-    started with ``min(spark.sql.shuffle.partitions, default parallelism)``
-    state partitions; the session setting is restored afterwards.
-    """
-    spark = SparkSession.getActiveSession()
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key) if spark is not None else None
-    try:
-        cores = spark.sparkContext.defaultParallelism if spark is not None else None
-    except Exception:
-        cores = None  # a remote session: leave the setting alone
-    if before is not None and cores:
-        spark.conf.set(key, str(max(1, min(int(before), cores))))
-    try:
-        yield
-    finally:
-        if before is not None and cores:
-            spark.conf.set(key, before)
-
-
-def run_until_done(writer: DataStreamWriter, timeout_s: float = 600.0) -> StreamingQuery:
+def run_until_done(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
     """Start ``writer`` with an available-now trigger and wait for it to finish.
 
     Everything present in the sources when the query starts is processed, in
     as many micro-batches as the sources' limits ask for; then the query stops.
+    Without ``timeout_s`` it may take as long as it needs. The session's shuffle
+    partitions at the first start are the state partitions of the checkpoint for
+    good, so set them for the cluster the job is to grow into.
     """
-    with state_partitions():
-        return _run_until_done(writer, timeout_s)
-
-
-def _run_until_done(writer: DataStreamWriter, timeout_s: float) -> StreamingQuery:
     query = writer.trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s} s")
     if query.exception() is not None:
@@ -66,7 +40,7 @@ def _run_until_done(writer: DataStreamWriter, timeout_s: float) -> StreamingQuer
 
 
 def run_draining(writer: DataStreamWriter, interval: str = "0 seconds", settle_s: float = 0.0,
-                 timeout_s: float = 600.0, poll_s: float = 0.5) -> StreamingQuery:
+                 timeout_s: float | None = None, poll_s: float = 0.5) -> StreamingQuery:
     """Run ``writer`` until its sources have nothing new, then stop it.
 
     Unlike an available-now trigger, this lets a rate-limited source keep
@@ -74,20 +48,12 @@ def run_draining(writer: DataStreamWriter, interval: str = "0 seconds", settle_s
     ``settle_s`` keeps the query triggering for that long afterwards, so
     timers and watermark-driven output can fire on no-data batches.
     """
-    with state_partitions():
-        return _run_draining(writer, interval, settle_s, timeout_s, poll_s)
-
-
-def _run_draining(writer: DataStreamWriter, interval: str, settle_s: float, timeout_s: float,
-                  poll_s: float) -> StreamingQuery:
-    import time
-
     query = writer.trigger(processingTime=interval).start()
-    deadline = time.monotonic() + timeout_s
+    deadline = time.monotonic() + timeout_s if timeout_s is not None else None
     idle_since = None
     try:
         while query.isActive:
-            if time.monotonic() > deadline:
+            if deadline is not None and time.monotonic() > deadline:
                 raise TimeoutError(f"stream {query.id} still had input after {timeout_s} s")
             progress = query.lastProgress
             drained = (progress is not None and progress["numInputRows"] == 0

@@ -181,12 +181,15 @@ def live_failure_alerts(calls: DataFrame, timeout_ms: int = 5_000, fail: str = "
         pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("seq")
         armed = state.get[0] if state.exists else None
         now = int(time.time() * 1000)
-        for call_type in pdf["call_type"]:
-            if call_type == fail:
-                if armed is None:
-                    armed = now + timeout_ms
-            else:
-                armed = None
+        if armed is not None and armed <= now:
+            # The timeout ran out before these calls, which take precedence over the engine's own signal.
+            yield pd.DataFrame({"call_in": [callee], "alert_time": [armed]})
+            armed = None
+        failed = (pdf["call_type"] == fail).to_numpy()
+        if not failed.all():
+            armed = None
+        if failed[-1] and armed is None:
+            armed = now + timeout_ms
         if armed is None:
             state.remove()
         else:
