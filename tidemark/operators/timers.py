@@ -22,27 +22,31 @@ group is one run: the arming events of a key between two other events.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordered import DEFAULT_BLOCK_ROWS, running_sum
 
 
-def timer_alerts(df: DataFrame, key: str, order_col: str, time_col: str, arms: Column, timeout_ms: int,
+def timer_alerts(df: DataFrame, key: str, order_cols: Sequence[str] | str, time_col: str, arms: Column, timeout_ms: int,
                  out_col: str = "alert_time", block_rows: int = DEFAULT_BLOCK_ROWS, dedup: bool = False) -> DataFrame:
     """One row per fired timer: ``key`` and ``out_col`` (the deadline).
 
-    With ``dedup=True`` identical copies of input rows are dropped first.
+    Events are ordered by ``order_cols`` (unique within a key). With
+    ``dedup=True`` identical copies of input rows are dropped first.
     """
+    order_cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     events = (df.where(F.col(key).isNotNull())
-              .select(key, order_col, time_col, F.coalesce(arms, F.lit(False)).alias("__arms")))
+              .select(key, *dict.fromkeys([*order_cols, time_col]), F.coalesce(arms, F.lit(False)).alias("__arms")))
     other = F.when(F.col("__arms"), F.lit(0)).otherwise(F.lit(1))
     # Non-arming events up to and including this one; minus its own gives "before".
-    numbered = running_sum(events, key, order_col, other, "__upto", block_rows=block_rows, dedup=dedup)
+    numbered = running_sum(events, key, order_cols, other, "__upto", block_rows=block_rows, dedup=dedup)
     numbered = numbered.withColumn("__run", F.col("__upto") - other)
 
     # One group per run: its arming events and the event that ends it (if any).
-    arming = F.when(F.col("__arms"), F.struct(F.col(order_col).alias("o"), F.col(time_col).alias("t")))
+    arming = F.when(F.col("__arms"), F.struct(F.struct(*order_cols).alias("o"), F.col(time_col).alias("t")))
     runs = (numbered.groupBy(key, "__run")
             .agg(F.array_sort(F.collect_list(arming)).alias("__ts"),
                  F.max(F.when(~F.col("__arms"), F.col(time_col))).alias("__end_t"))

@@ -48,15 +48,16 @@ def retract_changelog(words: DataFrame, order_cols=("seq", "pos"), out_col: str
     The first occurrence of a word adds total 1; each later one withdraws the
     previous total and adds the new one.
     """
-    running = running_word_count(words, order_cols, "__n", block_rows)
-    changes = F.when(
-        F.col("__n") == 1,
-        F.array(F.struct(F.lit(True).alias("is_add"), F.col("__n").alias(out_col))),
-    ).otherwise(F.array(
-        F.struct(F.lit(False).alias("is_add"), (F.col("__n") - 1).alias(out_col)),
-        F.struct(F.lit(True).alias("is_add"), F.col("__n").alias(out_col)),
-    ))
-    return running.select(*order_cols, "word", F.inline(changes)).select(*order_cols, "is_add", "word", out_col)
+    return total_changes(running_word_count(words, order_cols, out_col, block_rows), order_cols, "word", out_col)
+
+
+def total_changes(running: DataFrame, order_cols, key: str, total_col: str) -> DataFrame:
+    """Running counts (one row per occurrence) as changes: withdraw the total before, add the new one."""
+    total = F.col(total_col)
+    added = F.struct(F.lit(True).alias("is_add"), total.alias(total_col))
+    withdrawn = F.struct(F.lit(False).alias("is_add"), (total - 1).alias(total_col))
+    changes = F.when(total == 1, F.array(added)).otherwise(F.array(withdrawn, added))
+    return running.select(*order_cols, key, F.inline(changes)).select(*order_cols, "is_add", key, total_col)
 
 
 def windowed_word_count(words: DataFrame, time_col: str, size_ms: int, slide_ms: int | None = None) -> DataFrame:

@@ -1,17 +1,17 @@
 """Stream jobs over the stored tables.
 
-Each job reads a stored table as a stream (Spark's file source for landed
-files, or the resumable ``parquet_replay`` source), runs the streaming plan
-into a sink under a fresh folder below ``spark.checkpoint.dir``, and returns
-the sink's committed state as a batch DataFrame. Jobs that must survive stops
-are run twice on the same checkpoint: the second run resumes from the stored
-offsets and state and must add nothing.
+Each job reads a stored table as a stream of Parquet files, runs the streaming
+plan into a sink under a fresh folder below ``spark.checkpoint.dir``, and
+returns the sink's committed state as a batch DataFrame. Jobs that must survive
+stops get their table in several parts and are stopped and started again
+between them (:func:`tidemark.streaming.replay.replay_in_parts`).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.functions.timecols import epoch_ms
 from tidemark.operators.dedup import one_per_key
@@ -23,32 +23,32 @@ from tidemark.sources.csv_table import register_view, schema_text
 from tidemark.sources.replay import read_replay_stream
 from tidemark.sources.tables import read_table, table_path
 from tidemark.streaming import words as stream_words
+from tidemark.streaming.replay import replay_in_parts
 from tidemark.streaming.sinks import AppendLog, UpsertLog, merge_by_key, run_until_done
 
 
-def _landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed text lines as a file stream."""
-    schema = read_table(spark, data_dir, "text_lines").schema
+def _stored_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A stored table as a file stream."""
     # A glob, so the stored file is picked up the way new files in a folder are.
-    return (spark.readStream.schema(schema)
-            .parquet(table_path(data_dir, "text_lines") + "*"))
+    return (spark.readStream.schema(read_table(spark, data_dir, table).schema)
+            .parquet(table_path(data_dir, table) + "*"))
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count per non-empty token of landed lines; the final state per word."""
     work = new_work_dir(spark, "streaming_word_count")
     log = UpsertLog(f"{work}/counts", ["word"])
-    run_until_done(stream_words.count_writer(_landed_lines(spark, data_dir), log, f"{work}/checkpoint",
+    run_until_done(stream_words.count_writer(_stored_stream(spark, data_dir, "text_lines"), log, f"{work}/checkpoint",
                                              drop_empty=True))
     return log.latest(spark)
 
 
-def checkpointed_word_count(spark: SparkSession, data_dir: str, restarts: int = 1) -> DataFrame:
-    """Running word count (empty tokens kept) stopped and resumed from its checkpoint."""
+def checkpointed_word_count(spark: SparkSession, data_dir: str, parts: int = 4) -> DataFrame:
+    """Running word count (empty tokens kept), stopped after each part of the lines and resumed."""
     work = new_work_dir(spark, "checkpointed_word_count")
     log = UpsertLog(f"{work}/counts", ["word"])
-    for _ in range(restarts + 1):
-        run_until_done(stream_words.count_writer(_landed_lines(spark, data_dir), log, f"{work}/checkpoint"))
+    replay_in_parts(read_table(spark, data_dir, "text_lines"), "seq", f"{work}/landing",
+                    lambda lines: stream_words.count_writer(lines, log, f"{work}/checkpoint"), parts)
     return log.latest(spark)
 
 
@@ -56,7 +56,7 @@ def redis_word_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts upserted into one hash; here the hash is a table-backed store."""
     work = new_work_dir(spark, "word_hash")
     store = UpsertLog(f"{work}/hash", ["field"])
-    run_until_done(stream_words.hash_field_writer(_landed_lines(spark, data_dir), store.write_batch,
+    run_until_done(stream_words.hash_field_writer(_stored_stream(spark, data_dir, "text_lines"), store.write_batch,
                                                   f"{work}/checkpoint"))
     return store.latest(spark)
 
@@ -65,41 +65,41 @@ def kafka_count_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed count messages of a running word count; the latest message per key."""
     work = new_work_dir(spark, "count_messages")
     topic = AppendLog(f"{work}/topic")
-    run_until_done(stream_words.message_writer(_landed_lines(spark, data_dir), topic, f"{work}/checkpoint"))
+    run_until_done(stream_words.message_writer(_stored_stream(spark, data_dir, "text_lines"), topic, f"{work}/checkpoint"))
     latest = F.max_by(F.col("value"), F.col("batch_id")).alias("value")
     return topic.rows(spark, with_batch=True).groupBy("key").agg(latest)
 
 
-def kafka_exactly_once_publish(spark: SparkSession, data_dir: str, restarts: int = 1) -> DataFrame:
-    """Count messages stored once per (micro-batch, key), across a stop and restart.
+def kafka_exactly_once_publish(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
+    """Count messages stored once per (micro-batch, key), across stops and restarts.
 
     Each batch's messages are written under the batch id, so a replayed batch
     replaces its own first attempt and consumers see every message once.
     """
     work = new_work_dir(spark, "count_messages_once")
     topic = AppendLog(f"{work}/topic")
-    for _ in range(restarts + 1):
-        run_until_done(stream_words.message_writer(_landed_lines(spark, data_dir), topic, f"{work}/checkpoint"))
+    replay_in_parts(read_table(spark, data_dir, "text_lines"), "seq", f"{work}/landing",
+                    lambda lines: stream_words.message_writer(lines, topic, f"{work}/checkpoint"), parts)
     return topic.rows(spark, with_batch=True).select("batch_id", "key", "value")
 
 
-def kafka_stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def kafka_stream_word_count(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
     """Non-empty token counts over the text topic's records, each stored record once."""
     work = new_work_dir(spark, "topic_word_count")
-    records = read_replay_stream(spark, table_path(data_dir, "kafka_records"))
-    stored = kafka.stored_once(kafka.of_topic(records, ingest_jobs.TEXT_TOPIC))
-    lines = stored.select(kafka.utf8_text("value").alias("line")).where(F.col("line").isNotNull())
     log = UpsertLog(f"{work}/counts", ["word"])
-    run_until_done(stream_words.count_writer(lines, log, f"{work}/checkpoint", drop_empty=True))
+
+    def job(records: DataFrame) -> DataStreamWriter:
+        stored = kafka.stored_once(kafka.of_topic(records, ingest_jobs.TEXT_TOPIC))
+        lines = stored.select(kafka.utf8_text("value").alias("line")).where(F.col("line").isNotNull())
+        return stream_words.count_writer(lines, log, f"{work}/checkpoint", drop_empty=True)
+
+    replay_in_parts(read_table(spark, data_dir, "kafka_records"), "offset", f"{work}/landing", job, parts)
     return log.latest(spark)
 
 
-def _call_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                 rows_per_trigger: int | None = None) -> DataFrame:
-    """The stored call log as a resumable stream, each call once."""
-    log = read_replay_stream(spark, table_path(data_dir, "station_log"), max_rows_per_trigger=rows_per_trigger,
-                             progress_path=f"{work}/source-progress" if rows_per_trigger else None)
-    return one_per_key(log, "seq")
+def _call_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored call log as a stream, each call once."""
+    return one_per_key(_stored_stream(spark, data_dir, "station_log"), "seq")
 
 
 def station_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,23 +112,25 @@ def station_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.latest(spark)
 
 
-def bucketed_call_files(spark: SparkSession, data_dir: str, max_lines: int = 100_000) -> DataFrame:
+def bucketed_call_files(spark: SparkSession, data_dir: str, max_lines: int = 100_000, parts: int = 2) -> DataFrame:
     """Each call as a text line in its arrival-hour folder; the committed lines."""
     work = new_work_dir(spark, "call_buckets")
-    lines = files.bucketed_lines(_call_stream(spark, data_dir))
-    for _ in range(2):
-        run_until_done(files.bucket_writer(lines, f"{work}/out", f"{work}/checkpoint", max_lines))
+
+    def job(log: DataFrame) -> DataStreamWriter:
+        lines = files.bucketed_lines(one_per_key(log, "seq"))
+        return files.bucket_writer(lines, f"{work}/out", f"{work}/checkpoint", max_lines)
+
+    replay_in_parts(read_table(spark, data_dir, "station_log"), "seq", f"{work}/landing", job, parts)
     return files.read_buckets(spark, f"{work}/out")
 
 
-def station_log_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_log_dedup_merge(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
     """Merge the arriving calls into a table keyed by seq; the merged table."""
     work = new_work_dir(spark, "call_table")
     target = f"{work}/table"
-    stream = read_replay_stream(spark, table_path(data_dir, "station_log"))
-    for _ in range(2):
-        run_until_done(stream.writeStream.option("checkpointLocation", f"{work}/checkpoint")
-                       .foreachBatch(lambda batch, _id: merge_by_key(batch, target, ["seq"])))
+    replay_in_parts(read_table(spark, data_dir, "station_log"), "seq", f"{work}/landing",
+                    lambda log: (log.writeStream.option("checkpointLocation", f"{work}/checkpoint")
+                                 .foreachBatch(lambda batch, _id: merge_by_key(batch, target, ["seq"]))), parts)
     return spark.read.parquet(target)
 
 
@@ -142,11 +144,9 @@ def custom_source_replay(spark: SparkSession, data_dir: str, rows_per_split: int
     return spark.read.parquet(f"{work}/out").select("id", "timestamp", "temperature")
 
 
-def call_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_topic_ingest(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
     """Typed calls streamed from the call topic; bad records go to a quarantine."""
     work = new_work_dir(spark, "call_topic")
-    records = read_replay_stream(spark, table_path(data_dir, "kafka_records"))
-    stored = kafka.stored_once(kafka.of_topic(records, ingest_jobs.CALL_TOPIC))
     typed, rejects = AppendLog(f"{work}/calls"), AppendLog(f"{work}/quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -154,8 +154,11 @@ def call_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         typed.write_batch(good, batch_id)
         rejects.write_batch(bad, batch_id)
 
-    for _ in range(2):
-        run_until_done(stored.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(write))
+    def job(records: DataFrame) -> DataStreamWriter:
+        stored = kafka.stored_once(kafka.of_topic(records, ingest_jobs.CALL_TOPIC))
+        return stored.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(write)
+
+    replay_in_parts(read_table(spark, data_dir, "kafka_records"), "offset", f"{work}/landing", job, parts)
     return typed.rows(spark)
 
 
@@ -179,7 +182,7 @@ def sql_select_all(spark: SparkSession, data_dir: str, view: str = "station_log_
     in ``schema.txt``.
     """
     work = new_work_dir(spark, "sql_select_all")
-    register_view(read_replay_stream(spark, table_path(data_dir, "station_log")), view)
+    register_view(_stored_stream(spark, data_dir, "station_log"), view)
     selected = spark.sql(f"SELECT * FROM {view}")
     _write_text(f"{work}/schema.txt", schema_text(selected))
     run_until_done(selected.writeStream.format("parquet").option("path", f"{work}/out")

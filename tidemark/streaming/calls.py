@@ -50,3 +50,17 @@ def hourly_talk_time_stream(calls: DataFrame, delay_ms: int, size_ms: int = 3_60
             .where(F.col("calls") > 0)
             .select("sid", epoch_ms("window.start").alias("window_start"),
                     epoch_ms("window.end").alias("window_end"), "calls", "talk_seconds"))
+
+
+def window_count_stream(calls: DataFrame, time_col: str, size_ms: int, slide_ms: int,
+                        key: str = "sid", dedup_key: str = "seq") -> DataFrame:
+    """Rows per ``key`` and window of ``time_col`` (epoch ms), for update mode.
+
+    The input arrives in order of ``time_col``, so the watermark follows it
+    without delay and the state holds open windows only. Copies count once.
+    """
+    timed = event_time(one_per_key(calls, dedup_key), time_col, 0)
+    return (timed.groupBy(F.window("event_time", f"{size_ms} milliseconds", f"{slide_ms} milliseconds"), key)
+            .agg(F.count(F.lit(1)).alias("cnt"))
+            .select(key, epoch_ms("window.start").alias("window_start"),
+                    epoch_ms("window.end").alias("window_end"), "cnt"))

@@ -12,10 +12,13 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidemark.session import to_uri
+
 BATCH_COL = "batch_id"
 
 
@@ -72,6 +75,14 @@ def run_draining(writer: DataStreamWriter, interval: str = "0 seconds", settle_s
     return query
 
 
+def _newest_batch(path: str, before: int | None = None) -> int | None:
+    """The highest batch id (below ``before``) among the batch folders of ``path``, else None."""
+    fs, root = pafs.FileSystem.from_uri(to_uri(path))
+    folders = fs.get_file_info(pafs.FileSelector(root, allow_not_found=True))
+    ids = [int(i.base_name.partition("=")[2]) for i in folders if i.base_name.startswith(f"{BATCH_COL}=")]
+    return max((i for i in ids if before is None or i < before), default=None)
+
+
 class UpsertLog:
     """A keyed table kept as a log of per-batch updates; the latest value per key wins.
 
@@ -99,32 +110,21 @@ class UpsertLog:
         newest = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("__v")
         return log.groupBy(*self.keys).agg(newest).select(*self.keys, *[F.col(f"__v.{c}").alias(c) for c in values])
 
-    def _snapshot_id(self, spark: SparkSession) -> int | None:
-        """The newest snapshot's batch id, from the snapshot folder names."""
-        import os
-
-        import pyarrow.fs as pafs
-
-        from tidemark.session import to_uri
-        fs, root = pafs.FileSystem.from_uri(to_uri(self.snapshots))
-        if fs.get_file_info(root).type != pafs.FileType.Directory:
-            return None
-        prefix = f"{BATCH_COL}="
-        ids = [int(os.path.basename(i.path)[len(prefix):])
-               for i in fs.get_file_info(pafs.FileSelector(root))
-               if i.type == pafs.FileType.Directory and os.path.basename(i.path).startswith(prefix)]
-        return max(ids, default=None)
-
-    def _log(self, spark: SparkSession) -> DataFrame:
+    def _log(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         log = spark.read.parquet(self.path)
-        snap = self._snapshot_id(spark)
+        if before is not None:
+            log = log.where(F.col(BATCH_COL) < F.lit(before))
+        snap = _newest_batch(self.snapshots, before)
         if snap is None:
             return log
         base = spark.read.parquet(f"{self.snapshots}/{BATCH_COL}={snap}").withColumn(BATCH_COL, F.lit(snap))
         return base.unionByName(log.where(F.col(BATCH_COL) > F.lit(snap)))
 
-    def latest(self, spark: SparkSession) -> DataFrame:
-        return self._newest(self._log(spark))
+    def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """The newest values; with ``before``, as they were before that batch (None if nothing was stored)."""
+        if before is not None and _newest_batch(self.path, before) is None:
+            return None
+        return self._newest(self._log(spark, before))
 
     def compact(self, spark: SparkSession) -> None:
         """Store the current state under the newest batch id as a snapshot."""
@@ -151,6 +151,15 @@ class AppendLog:
         out = spark.read.parquet(self.path)
         return out if with_batch else out.drop(BATCH_COL)
 
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one batch."""
+        return spark.read.parquet(f"{self.path}/{BATCH_COL}={batch_id}")
+
+    def newest(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """The rows of the last batch (the last below ``before``), None if there is none."""
+        last = _newest_batch(self.path, before)
+        return None if last is None else self.batch(spark, last)
+
 
 def merge_by_key(batch: DataFrame, target_path: str, keys: Sequence[str]) -> None:
     """Insert the rows of ``batch`` whose key is not yet in the target table.

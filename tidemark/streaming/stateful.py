@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tidemark.operators.dedup import one_per_key
+
 
 # --- allowed lateness ---------------------------------------------------------
 
@@ -46,9 +48,9 @@ def late_windows_stream(calls: DataFrame, key: str, time_col: str, delay_ms: int
 
     State per key holds the counts of its open windows; windows are dropped
     once expired, so an idle key keeps only its last open windows. Copies of
-    a row (same ``dedup_col``) delivered in one micro-batch count once.
+    a row (same ``dedup_col``) count once, in whichever batches they come.
     """
-    timed = event_time(calls, time_col, delay_ms)
+    timed = event_time(one_per_key(calls, dedup_col) if dedup_col else calls, time_col, delay_ms)
     fields = {f.name: f.dataType.simpleString() for f in calls.schema.fields}
     rec = [c for c in record_cols if c not in (key, time_col)]
     out_schema = (f"kind string, {key} {fields[key]}, window_start bigint, window_end bigint, cnt bigint, "
@@ -61,8 +63,6 @@ def late_windows_stream(calls: DataFrame, key: str, time_col: str, delay_ms: int
         raw_wm = state.getCurrentWatermarkMs()
         wm = raw_wm if raw_wm > 0 else None
         rows = pd.concat([p for p in pdfs], ignore_index=True)
-        if dedup_col:
-            rows = rows.drop_duplicates(subset=[dedup_col])
         t = rows[time_col].astype("int64").to_numpy()
         last = t - np.mod(t, slide_ms)
         changed = set()
@@ -138,11 +138,10 @@ def triple_failure_stream(logins: DataFrame, within_ms: int = 20_000, delay_ms:
         released = pending[pending["t"] <= wm]
         pending = pending[pending["t"] > wm]
         run = pd.concat([ctx, released], ignore_index=True)
-        matches = []
-        for i in range(max(2, len(ctx)), len(run)):
-            a, b, c = run.iloc[i - 2], run.iloc[i - 1], run.iloc[i]
-            if a.hit and b.hit and c.hit and c.t - a.t < within_ms:
-                matches.append((user, int(a.seq), int(b.seq), int(c.seq), int(a.t), int(b.t), int(c.t)))
+        # At most two rows come from earlier batches, so the third row of a match is always new.
+        hits, times = run["hit"].to_numpy(), run["t"].to_numpy()
+        third = 2 + np.flatnonzero(hits[2:] & hits[1:-1] & hits[:-2] & (times[2:] - times[:-2] < within_ms))
+        parts = {"first": run.iloc[third - 2], "second": run.iloc[third - 1], "third": run.iloc[third]}
         ctx = run.iloc[-2:]
         if len(pending) == 0 and (len(ctx) == 0 or int(ctx["t"].max()) + within_ms <= wm):
             state.remove()
@@ -151,9 +150,10 @@ def triple_failure_stream(logins: DataFrame, within_ms: int = 20_000, delay_ms:
                           pending["t"].tolist(), pending["seq"].tolist(), pending["hit"].tolist(), int(wm)))
             wake = int(pending["t"].max()) if len(pending) else int(ctx["t"].max()) + within_ms
             state.setTimeoutTimestamp(max(wake, wm + 1))
-        if matches:
-            yield pd.DataFrame(matches, columns=["user_name", "first_seq", "second_seq", "third_seq",
-                                                 "first_time", "second_time", "third_time"])
+        if len(third):
+            yield pd.DataFrame({"user_name": user,
+                                **{f"{p}_seq": rows["seq"].to_numpy() for p, rows in parts.items()},
+                                **{f"{p}_time": rows["t"].to_numpy() for p, rows in parts.items()}})
 
     return rows.groupBy("user_name").applyInPandasWithState(
         detect, _TRIPLE_SCHEMA, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
