@@ -169,3 +169,23 @@ def previous_value(df: DataFrame, keys: Sequence[str] | str, order_col: str, val
     out = (_join_blocks(blocked, last, [*kcols, _BLK])
            .withColumn(out_col, F.when(F.col("__first"), F.col("__prev_blk")).otherwise(F.col("__prev_in"))))
     return out.drop(_BLK, "__prev_in", "__first", "__prev_blk", *[c for c in kcols if c not in keys])
+
+
+def next_min(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequence[str] | str, value: Column | str,
+             out_col: str, block_rows: int = DEFAULT_BLOCK_ROWS, dedup: bool = False) -> DataFrame:
+    """Add ``out_col``: per key, the smallest ``value`` of all rows after this one, null if none has a value.
+
+    Rows are ordered by ``order_cols`` (unique within a key); blocks are cut on the first.
+    """
+    keys, order_cols = _cols(keys), _cols(order_cols)
+    keyed, kcols = _key_columns(df.withColumn("__v", F.col(value) if isinstance(value, str) else value), keys)
+    raw = with_block(keyed, order_cols[0], block_rows)
+    inside = (Window.partitionBy(*kcols, _BLK).orderBy(*order_cols).rowsBetween(1, Window.unboundedFollowing))
+    blocked = _partitioned(raw, kcols, dedup).withColumn("__in_min", F.min("__v").over(inside))
+    later = Window.partitionBy(*kcols).orderBy(_BLK).rowsBetween(1, Window.unboundedFollowing)
+    # A minimum ignores copies, so blocks are summarised from the raw rows.
+    per_block = (raw.groupBy(*kcols, _BLK).agg(F.min("__v").alias("__blk_min"))
+                 .select(*kcols, _BLK, F.min("__blk_min").over(later).alias("__after")))
+    out = (_join_blocks(blocked, per_block, [*kcols, _BLK])
+           .withColumn(out_col, F.least("__in_min", "__after")))
+    return out.drop(_BLK, "__v", "__in_min", "__after", *[c for c in kcols if c not in keys])
