@@ -1,6 +1,7 @@
 """Approximate aggregates for dashboards at scale.
 
-* distinct counts: HyperLogLog++ (``approx_count_distinct``), merged per task;
+* distinct counts: HyperLogLog sketches (``hll_sketch_agg``), merged per task,
+  which stay as small as their values while a group has few;
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``), whose results
   are values that occur in the data;
 * heavy hitters: Misra-Gries summaries built per task and merged, so only
@@ -19,9 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def approx_distinct(df: DataFrame, keys: Sequence[str], col: str, out_col: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct ``col`` values per key (relative standard deviation ``rsd``)."""
-    return df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias(out_col))
+def approx_distinct(df: DataFrame, keys: Sequence[str], col: str, out_col: str, log2_size: int = 13) -> DataFrame:
+    """Estimated distinct ``col`` values per key, from sketches of at most ``2 ** log2_size`` registers.
+
+    The relative standard error is about ``0.83 / sqrt(2 ** log2_size)``: 0.9% for 13.
+    """
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, log2_size)).alias(out_col))
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], col: str, quantiles: dict[str, float],

@@ -601,11 +601,11 @@ def callee_daily_alerts(spark: SparkSession, data_dir: str, timeout_ms: int = 5_
 
 # --- approximate dashboards ----------------------------------------------------------------
 
-def approx_distinct_callers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_callers(spark: SparkSession, data_dir: str, log2_size: int = 13) -> DataFrame:
     """Estimated distinct callers per station and UTC day (copies do not matter to a distinct count)."""
     df = station_log(spark, data_dir).where(F.col("call_time").isNotNull()) \
         .select("sid", utc_day("call_time").alias("day"), "call_out")
-    return sketches.approx_distinct(df, ["sid", "day"], "call_out", "callers", rsd)
+    return sketches.approx_distinct(df, ["sid", "day"], "call_out", "callers", log2_size)
 
 
 APPROX_DISTINCT_CALLERS_SQL = """
