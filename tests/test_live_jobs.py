@@ -58,3 +58,10 @@ def test_timer_fires_when_other_keys_move_time_on(spark, scratch):
         if batch_id == 1:
             assert [tuple(r) for r in timers.fired.rows(spark).collect()] == [("a", 5)]
     assert [tuple(r) for r in timers.alerts(spark).collect()] == [("a", 5)]
+
+
+def test_clock_windows_count_every_call_once(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    counts = streams.processing_time_window_count_live(spark, folder, parts=3)
+    assert counts.agg(F.sum("cnt")).first()[0] == calls.station_log(spark, folder).select("seq").distinct().count()
+    assert counts.where("window_end - window_start <> 5000 OR window_start % 5000 <> 0").isEmpty()

@@ -162,16 +162,24 @@ def call_topic_ingest(spark: SparkSession, data_dir: str, parts: int = 2) -> Dat
     return typed.rows(spark)
 
 
-def processing_time_window_count_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calls per station in 5-second windows of the processing time at which the job sees them."""
+def processing_time_window_count_live(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
+    """Calls per station in 5-second windows of the processing time at which the job sees them.
+
+    The watermark follows the clock, so windows of the past leave the state.
+    """
     work = new_work_dir(spark, "live_window_counts")
     log = UpsertLog(f"{work}/counts", ["sid", "window_start"])
-    counts = (_call_stream(spark, data_dir)
-              .groupBy(F.window(F.current_timestamp(), "5 seconds"), "sid").agg(F.count(F.lit(1)).alias("cnt"))
-              .select("sid", epoch_ms("window.start").alias("window_start"),
-                      epoch_ms("window.end").alias("window_end"), "cnt"))
-    run_until_done(counts.writeStream.outputMode("update").option("checkpointLocation", f"{work}/checkpoint")
-                   .foreachBatch(log.write_batch))
+
+    def job(calls: DataFrame) -> DataStreamWriter:
+        seen = (one_per_key(calls, "seq").withColumn("seen", F.current_timestamp())
+                .withWatermark("seen", "5 seconds"))
+        counts = (seen.groupBy(F.window("seen", "5 seconds"), "sid").agg(F.count(F.lit(1)).alias("cnt"))
+                  .select("sid", epoch_ms("window.start").alias("window_start"),
+                          epoch_ms("window.end").alias("window_end"), "cnt"))
+        return (counts.writeStream.outputMode("update").option("checkpointLocation", f"{work}/checkpoint")
+                .foreachBatch(log.write_batch))
+
+    replay_in_parts(read_table(spark, data_dir, "station_log").select("seq", "sid"), "seq", f"{work}/landing", job, parts)
     return log.latest(spark)
 
 
