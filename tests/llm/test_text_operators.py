@@ -128,12 +128,26 @@ def test_language_model_is_normalised_and_beats_frequencies(spark):
     held = got[got.held_out & (got.index < 1000)]
     assert held.score.sum() > held.base_score.sum()
     assert got.loc[1000].n_tokens == 1 and got.loc[new].n_known == 1
-    vocabulary = language_model.Vocabulary(language_model.Numbers(a=0, b=1), np.array([5, 3]), 9, 3, 2, 2)
+    vocabulary = language_model.Vocabulary(language_model.Numbers(a=0, b=1), np.array([5, 3]), 9, 3)
     model = language_model.LogBilinear.start(vocabulary)
-    total = sum(np.exp(model.log_probabilities(np.array([[0, 1]]), np.array([u])))[0] for u in range(3))
+    total = sum(np.exp(model.log_probabilities(np.array([[0, 1]]), np.array([u])))[0] for u in range(len(vocabulary.share)))
     assert total == pytest.approx(1, abs=1e-5)
 
 
+def test_language_model_predicts_words_of_any_rank_from_context(spark):
+    # Made-up texts: 200 pairs of words that always stand together, all equally frequent.
+    rng = np.random.default_rng(5)
+    rows = [(k, " ".join(f"a{p} b{p}" for p in rng.integers(0, 200, 150)), "en", "s") for k in range(600)]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("held_out", F.col("doc_id") % 10 == 0).coalesce(2)
+    learnt = docs.where("not held_out")
+    for most in (1000, 300):
+        vocabulary = language_model.frequent_words(language_model.count_words(learnt), most)
+        model = language_model.train(learnt, vocabulary)
+        got = language_model.score_texts(docs, model).where("held_out").agg(
+            F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+        assert got[0] - got[1] > 0.1 * got[2]
+
+
 def test_classifier_on_held_out_documents(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{data}/labels.parquet").select("doc_id", "quality")

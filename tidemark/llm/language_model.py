@@ -1,13 +1,17 @@
 """Language-model scores from a log-bilinear model trained with noise-contrastive estimation.
 
-All words of the training documents are counted with Spark. The most frequent
-ones are output units of the model; the others share one unit and, within it,
-their smoothed counts. The vectors of the two tokens before a position, each
-weighted by its distance, add up to a prediction; its product with the unit
-vectors plus their biases gives normalised probabilities. Training runs where
-the text lies: every partition fits its own copy from the same start with
-batches of noise-contrastive steps, and the copies are averaged by their number
-of tokens.
+All words of the training documents are counted with Spark. Those that every
+task can hold have a number each; the rarer ones share numbers, called pools, by
+their hash. Numbers stand in classes, and both the count of classes and their
+size grow with the vocabulary. The vectors of the two tokens before a position,
+each weighted by its distance, add up to a prediction. It gives normalised
+probabilities of the class, of the number within the class and, for a rare word,
+of the word within its pool.
+
+Training runs where the text lies: every partition fits its own copy from the
+same start with batches of noise-contrastive steps, and each vector is averaged
+over the copies by how often it was used. The vectors of rare words are fitted
+and used pool by pool, so no task holds them all.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -34,34 +39,47 @@ _COUNTER_WORDS = 300_000
 
 
 class Numbers(dict):
-    """The number of each frequent word; -1 for any other word."""
+    """The number of each frequent word; any other word has that of its pool."""
+
+    pools = 1
 
     def __missing__(self, word: bytes) -> int:
-        return -1
+        return len(self) + crc32(word) % self.pools
 
 
 @dataclass
 class Vocabulary:
-    """Counts of the most frequent words, by falling count, and totals over all words."""
+    """Counts of the most frequent words, by falling count, and totals over all words.
+
+    ``share`` is the part of all tokens that each number has, ``starts`` the
+    first number of each class and the end of the last. Classes have equal sums
+    of the roots of their shares, so that frequent words stand in small ones.
+    """
 
     words: Numbers
     counts: np.ndarray
     tokens: int
     distinct: int
-    outputs: int
-    inputs: int
-    unit_share: np.ndarray = field(init=False)
+    share: np.ndarray = field(init=False)
+    starts: np.ndarray = field(init=False)
 
     def __post_init__(self) -> None:
-        top = self.counts[:self.outputs] + SMOOTHING
-        self.other = self.tokens + SMOOTHING * (self.distinct + 1) - top.sum()
-        shares = np.concatenate((top, [max(self.other, SMOOTHING)]))
-        self.unit_share = shares / shares.sum()
+        rare = self.distinct + 1 - len(self.words)
+        self.words.pools = pools = int(np.ceil(np.sqrt(rare)))
+        left = self.tokens - self.counts.sum() + SMOOTHING * rare
+        self.share = np.concatenate((self.counts + SMOOTHING, np.full(pools, left / pools))) / self.total
+        filled = np.cumsum(np.sqrt(self.share))
+        classes = int(np.ceil(np.sqrt(len(self.share))))
+        starts = np.searchsorted(filled, filled[-1] * np.arange(1, classes) / classes)
+        self.starts = np.unique(np.concatenate(([0], starts, [len(self.share)])))
 
     @property
     def total(self) -> float:
         return self.tokens + SMOOTHING * (self.distinct + 1)
 
+    def classes(self, number: np.ndarray) -> np.ndarray:
+        return np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))[number]
+
 
 def tokens(text: str | None) -> list[bytes]:
     """Words with A-Z lower-cased, then the end."""
@@ -91,8 +109,8 @@ def count_words(documents: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("c").alias("c")))
 
 
-def frequent_words(counts: DataFrame, most: int = 150_000, outputs: int = 128, inputs: int = 4096) -> Vocabulary:
-    """The vocabulary that fits every task: all words above the lowest count that at most ``most`` words reach.
+def frequent_words(counts: DataFrame, most: int = 150_000) -> Vocabulary:
+    """The vocabulary; every task holds its frequent words: all words above the lowest count that at most ``most`` words reach.
 
     The count is found in a histogram, so only words that are kept reach the driver.
     """
@@ -108,122 +126,169 @@ def frequent_words(counts: DataFrame, most: int = 150_000, outputs: int = 128, i
     pairs = sorted(zip(top["c"].to_pylist(), top["word"].to_pylist(), strict=True),
                    key=lambda p: (-p[0], p[1])) if top is not None else []
     return Vocabulary(Numbers((w, i) for i, (_, w) in enumerate(pairs)), np.array([c for c, _ in pairs], np.int64),
-                      sum(r.c for r in steps), sum(r.words for r in steps),
-                      min(outputs, len(pairs)), min(inputs, len(pairs)))
+                      sum(r.c for r in steps), sum(r.words for r in steps))
+
+
+def _summed(places: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """Sum of the rows that go to each place."""
+    width = rows.shape[1]
+    flat = (places[:, None] * width + np.arange(width)).ravel()
+    return np.bincount(flat, rows.ravel(), size * width).reshape(size, width)
+
+
+def _log_shares(wanted: np.ndarray, outputs: np.ndarray, share: np.ndarray, unit: np.ndarray) -> np.ndarray:
+    """Natural log of the normalised probability of each unit: its share, raised or lowered by the prediction."""
+    out, columns, share = np.empty(len(unit)), outputs.T.copy(), share.astype(np.float32)
+    for at in range(0, len(unit), 512):
+        grown, own = wanted[at:at + 512] @ columns, unit[at:at + 512]
+        np.exp(grown, out=grown)
+        out[at:at + 512] = np.log(grown[np.arange(len(grown)), own] * share[own] / (grown @ share))
+    return out
+
+
+def _contrast(wanted: np.ndarray, outputs: np.ndarray, unit: np.ndarray,
+              noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slopes for the predictions and the outputs: tell the units from shared draws of their frequencies.
+
+    A unit's frequency is part of its score and of how often it is drawn, so
+    only the number of draws is left of both.
+    """
+    units, others, draws = outputs[unit], outputs[noise], np.float32(np.log(len(noise)))
+    true_score = np.einsum("ij,ij->i", wanted, units) - draws
+    noise_score = wanted @ others.T - draws
+    true_error = 1 / (1 + np.exp(np.clip(true_score, -30, 30)))
+    noise_error = -1 / (1 + np.exp(-np.clip(noise_score, -30, 30)))
+    to_outputs = _summed(np.concatenate((unit, noise)),
+                         np.concatenate((true_error[:, None] * wanted, noise_error.T @ wanted)), len(outputs))
+    return true_error[:, None] * units + noise_error @ others, to_outputs
+
+
+def _move(parameter: np.ndarray, square: np.ndarray, slope: np.ndarray, batch: int, rate: float) -> None:
+    """One step along the slope, scaled by the running squares."""
+    slope = (slope / np.sqrt(batch)).astype(np.float32)
+    square += slope * slope
+    parameter += np.float32(rate) * slope / np.sqrt(square)
+
+
+def _groups(places: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each place that occurs and where it does."""
+    order = np.argsort(places.astype(np.uint16) if places.max(initial=0) < 65536 else places, kind="stable")
+    found, first = np.unique(places[order], return_index=True)
+    return zip(found.tolist(), np.split(order, first[1:]), strict=True) if len(found) else iter(())
 
 
 @dataclass
 class LogBilinear:
-    """Input vectors (the last is for all other words, the one before for the start), distance weights,
-    unit vectors and unit biases."""
+    """Vectors of the numbers as context (the last is for the start), distance weights, vectors of the classes and
+    of the numbers as outputs. The last component of a prediction is always 1."""
 
+    vocabulary: Vocabulary
     inputs: np.ndarray
     distance: np.ndarray
+    classes: np.ndarray
     outputs: np.ndarray
-    bias: np.ndarray
 
     @classmethod
-    def start(cls, vocabulary: Vocabulary, size: int = 16, seed: int = 7) -> LogBilinear:
-        """Small seeded vectors with the units' shares as biases: at first, the frequencies themselves."""
+    def start(cls, vocabulary: Vocabulary, size: int = 17, seed: int = 7) -> LogBilinear:
+        """Small seeded vectors: at first, nearly the frequencies themselves."""
         rng = np.random.default_rng(seed)
-        units = len(vocabulary.unit_share)
-        return cls(rng.normal(0, 0.3, (vocabulary.inputs + 2, size)).astype(np.float32),
+        numbers = len(vocabulary.share)
+        return cls(vocabulary, rng.normal(0, 0.3, (numbers + 1, size)).astype(np.float32),
                    np.full((CONTEXT, size), 0.5, np.float32),
-                   rng.normal(0, 0.05, (units, size)).astype(np.float32),
-                   np.log(vocabulary.unit_share).astype(np.float32))
+                   rng.normal(0, 0.05, (len(vocabulary.starts) - 1, size)).astype(np.float32),
+                   np.zeros((numbers, size), np.float32))
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([p.ravel() for p in (self.inputs, self.distance, self.outputs, self.bias)])
+    @property
+    def parts(self) -> tuple[np.ndarray, ...]:
+        return self.inputs, self.distance, self.classes, self.outputs
 
-    def with_flat(self, values: np.ndarray) -> LogBilinear:
-        parts, at = [], 0
-        for p in (self.inputs, self.distance, self.outputs, self.bias):
-            parts.append(values[at:at + p.size].reshape(p.shape).astype(np.float32))
-            at += p.size
-        return LogBilinear(*parts)
+    def with_rows(self, rows: np.ndarray) -> LogBilinear:
+        """The model whose vectors, one part after another, are ``rows``."""
+        return LogBilinear(self.vocabulary, *np.split(rows, np.cumsum([len(p) for p in self.parts])[:-1]))
 
     def predict(self, context: np.ndarray) -> np.ndarray:
-        return sum(self.inputs[context[:, k]] * self.distance[k] for k in range(CONTEXT))
-
-    def log_probabilities(self, context: np.ndarray, unit: np.ndarray) -> np.ndarray:
-        """Natural log of the normalised probability of each unit after its context."""
-        wanted, units = self.predict(context), self.outputs.T.copy()
-        weights = np.exp(self.bias)
-        out = np.empty(len(unit), np.float32)
-        for at in range(0, len(unit), 512):
-            grown = _exp(wanted[at:at + 512] @ units)
-            out[at:at + 512] = np.log(grown[np.arange(len(grown)), unit[at:at + 512]] / (grown @ weights))
-        return out + self.bias[unit]
-
-    def fit(self, context: np.ndarray, unit: np.ndarray, noise: np.ndarray, expected: np.ndarray,
-            squares: list[np.ndarray], rate: float) -> None:
-        """One noise-contrastive step: tell the units from shared draws of the frequencies.
-
-        ``expected`` is the log of how often each unit is drawn beside one
-        token, ``squares`` the running squares that scale each parameter's step.
+        wanted = sum(self.inputs[context[:, k]] * self.distance[k] for k in range(CONTEXT))
+        wanted[:, -1] = 1
+        return wanted
+
+    def log_probabilities(self, context: np.ndarray, number: np.ndarray) -> np.ndarray:
+        """Natural log of the normalised probability of each number after its context."""
+        wanted, starts, share = self.predict(context), self.vocabulary.starts, self.vocabulary.share
+        places = self.vocabulary.classes(number)
+        out = _log_shares(wanted, self.classes, np.add.reduceat(share, starts[:-1]), places)
+        for place, own in _groups(places):
+            low, high = starts[place], starts[place + 1]
+            if high - low > 1:
+                out[own] += _log_shares(wanted[own], self.outputs[low:high], share[low:high] / share[low:high].sum(),
+                                        number[own] - low)
+        return out
+
+    def fit(self, context: np.ndarray, number: np.ndarray, squares: list[np.ndarray], used: list[np.ndarray],
+            rng: np.random.Generator, noise_words: int, step_tokens: int, rate: float) -> None:
+        """Noise-contrastive steps for the numbers within their classes, then for the classes and the contexts.
+
+        ``squares`` are the running squares of each part, ``used`` counts how often each vector took part.
         """
-        vectors = [self.inputs[context[:, j]] for j in range(CONTEXT)]
-        wanted = sum(v * d for v, d in zip(vectors, self.distance, strict=True))
-        units, others = self.outputs[unit], self.outputs[noise]
-        true_score = np.einsum("ij,ij->i", wanted, units) + (self.bias - expected)[unit]
-        noise_score = wanted @ others.T + (self.bias - expected)[noise]
-        true_error = 1 / (1 + np.exp(np.clip(true_score, -30, 30)))
-        noise_error = -1 / (1 + _exp(-np.clip(noise_score, -30, 30)))
-        to_wanted = true_error[:, None] * units + noise_error @ others
-        places = np.concatenate((unit, noise))
-        to_outputs = _summed(places, np.concatenate((true_error[:, None] * wanted, noise_error.T @ wanted)),
-                             len(self.outputs))
-        to_bias = np.bincount(places, np.concatenate((true_error, noise_error.sum(axis=0))), len(self.bias))
-        to_distance = np.stack([np.einsum("ij,ij->j", to_wanted, v) for v in vectors])
-        to_inputs = _summed(context.T.ravel(), np.concatenate([to_wanted * d for d in self.distance]), len(self.inputs))
-        for parameter, slope, square in zip((self.inputs, self.distance, self.outputs, self.bias),
-                                            (to_inputs, to_distance, to_outputs, to_bias), squares, strict=True):
-            slope = (slope / np.sqrt(len(unit))).astype(np.float32)
-            square += slope * slope
-            parameter += np.float32(rate) * slope / np.sqrt(square)
-
-
-def _exp(x: np.ndarray) -> np.ndarray:
-    """``exp`` of a float32 array, overwriting it: (1 + x/64 + (x/64)^2/2)^64 by six squarings.
-
-    Several times as fast as the library call and within 0.2% for |x| up to 3.
-    Probabilities stay normalised, as their sums are taken over the same values.
-    """
-    x /= np.float32(64)
-    out = x * np.float32(0.5)
-    out += np.float32(1)
-    out *= x
-    out += np.float32(1)
-    for _ in range(6):
-        out *= out
-    return out
-
-
-def _summed(places: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    """Sum of the rows that go to each place."""
-    width = rows.shape[1]
-    flat = (places[:, None] * width + np.arange(width)).ravel()
-    return np.bincount(flat, rows.ravel(), size * width).reshape(size, width)
+        starts, share = self.vocabulary.starts, self.vocabulary.share
+        filled = np.concatenate(([0], np.cumsum(share)))
+        places, wanted = self.vocabulary.classes(number), self.predict(context)
+        from_numbers = np.zeros_like(wanted)
+        for place, own in _groups(places):
+            low, high = starts[place], starts[place + 1]
+            if high - low == 1:
+                continue
+            for at in range(0, len(own), step_tokens):
+                some = own[at:at + step_tokens]
+                drawn = filled[low] + rng.random(noise_words) * (filled[high] - filled[low])
+                noise = np.clip(np.searchsorted(filled, drawn, "right") - 1, low, high - 1) - low
+                from_numbers[some], slope = _contrast(wanted[some], self.outputs[low:high], number[some] - low, noise)
+                _move(self.outputs[low:high], squares[3][low:high], slope, len(some), rate)
+                np.add.at(used[3], noise + low, 1)
+        class_ends = filled[starts[1:]] / filled[-1]
+        places_of = np.empty(len(self.inputs), np.int64)
+        for at in range(0, len(number), step_tokens):
+            near, unit = context[at:at + step_tokens], places[at:at + step_tokens]
+            vectors = [self.inputs[near[:, k]] for k in range(CONTEXT)]
+            wanted = self.predict(near)
+            noise = np.minimum(np.searchsorted(class_ends, rng.random(noise_words), "right"), len(class_ends) - 1)
+            to_wanted, to_classes = _contrast(wanted, self.classes, unit, noise)
+            to_wanted += from_numbers[at:at + step_tokens]
+            to_wanted[:, -1] = 0
+            to_distance = np.stack([np.einsum("ij,ij->j", to_wanted, v) for v in vectors])
+            # Sums for the inputs that occur, each at the last place where it does.
+            flat = near.T.ravel()
+            places_of[flat] = np.arange(len(flat))
+            last = places_of[flat]
+            there = np.flatnonzero(last == np.arange(len(flat)))
+            to_inputs = _summed(last, np.concatenate([to_wanted * d for d in self.distance]), len(flat))[there]
+            inputs, square = self.inputs[flat[there]], squares[0][flat[there]]
+            _move(inputs, square, to_inputs, len(unit), rate)
+            self.inputs[flat[there]], squares[0][flat[there]] = inputs, square
+            _move(self.distance, squares[1], to_distance, len(unit), rate)
+            _move(self.classes, squares[2], to_classes, len(unit), rate)
+        used[0] += np.bincount(context.ravel(), minlength=len(used[0]))
+        used[3] += np.bincount(number, minlength=len(used[3]))
+        for k in (1, 2):
+            used[k] += len(number)
 
 
 def _numbered(texts: list[str | None], vocabulary: Vocabulary) -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens, tokens per text, each token's word number (-1: not frequent) and its context."""
+    """All tokens, tokens per text, each token's number and its context."""
     words = [tokens(t) for t in texts]
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     words = list(chain.from_iterable(words))
     numbers = np.fromiter(map(vocabulary.words.__getitem__, words), np.int64, len(words))
-    start, other = vocabulary.inputs, vocabulary.inputs + 1
-    seen = np.where((numbers >= 0) & (numbers < vocabulary.inputs), numbers, other)
+    start = len(vocabulary.share)
     first = np.cumsum(lengths) - lengths
-    context = np.full((len(seen), CONTEXT), start)
+    context = np.full((len(numbers), CONTEXT), start)
     for k in range(CONTEXT):
-        context[k + 1:, k] = seen[:len(seen) - k - 1]
+        context[k + 1:, k] = numbers[:max(0, len(numbers) - k - 1)]
         for late in range(k + 1):
-            context[np.minimum(first + late, len(seen) - 1)[lengths > late], k] = start
+            context[np.minimum(first + late, len(numbers) - 1)[lengths > late], k] = start
     return words, lengths, numbers, context
 
 
-def _portions(column: pa.Array, characters: int = 300_000) -> Iterator[list[str | None]]:
+def _portions(column: pa.Array, characters: int = 1_000_000) -> Iterator[list[str | None]]:
     """Texts in lists of about so many characters; a longer text stands alone."""
     part, size = [], 0
     for item in column:
@@ -239,115 +304,150 @@ def _portions(column: pa.Array, characters: int = 300_000) -> Iterator[list[str
 
 def train(documents: DataFrame, vocabulary: Vocabulary, rounds: int = 1, noise_words: int = 24,
           step_tokens: int = 2048, rate: float = 0.1) -> LogBilinear:
-    """Fit the model on every token of ``documents``; the result's size does not depend on them."""
+    """Fit the model on every token of ``documents``; its size follows the vocabulary."""
     spark = documents.sparkSession
     model = LogBilinear.start(vocabulary)
     for number in range(rounds):
-        sent = spark.sparkContext.broadcast((vocabulary, model))
+        sent = spark.sparkContext.broadcast(model)
+        blocks = -(-sum(map(len, model.parts)) // 2048)
 
-        def fit(batches: Iterator[pa.RecordBatch], sent=sent, number=number) -> Iterator[pa.RecordBatch]:
-            vocabulary, first = sent.value
-            model = first.with_flat(first.flat())
+        def fit(batches: Iterator[pa.RecordBatch], sent=sent, number=number,
+                blocks=blocks) -> Iterator[pa.RecordBatch]:
+            first = sent.value
+            model = first.with_rows(np.concatenate(first.parts))
             rng = np.random.default_rng(number)
-            squares = [np.full(p.shape, 1e-2, np.float32)
-                       for p in (model.inputs, model.distance, model.outputs, model.bias)]
-            share, used = vocabulary.unit_share, 0
-            expected = np.log(noise_words * share).astype(np.float32)
+            squares = [np.full(p.shape, 1e-2, np.float32) for p in model.parts]
+            used = [np.zeros(len(p), np.float32) for p in model.parts]
             for batch in batches:
                 for texts in _portions(batch.column(0)):
-                    _, _, numbers, context = _numbered(texts, vocabulary)
-                    unit = np.where((numbers >= 0) & (numbers < vocabulary.outputs), numbers, vocabulary.outputs)
-                    for at in range(0, len(unit), step_tokens):
-                        noise = rng.choice(len(share), noise_words, p=share)
-                        model.fit(context[at:at + step_tokens], unit[at:at + step_tokens], noise,
-                                  expected, squares, rate)
-                    used += len(unit)
-            if used:
-                values = model.flat().astype(np.float64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(len(values))), pa.array(values * used),
-                     pa.array(np.full(len(values), float(used)))], ["place", "value", "weight"])
-
-        fitted = (documents.select("text").mapInArrow(fit, "place long, value double, weight double")
-                  .groupBy("place").agg((F.sum("value") / F.sum("weight")).alias("value")).toArrow())
-        if fitted.num_rows:
-            values = np.zeros(fitted.num_rows)
-            values[fitted["place"].to_numpy()] = fitted["value"].to_numpy()
-            model = model.with_flat(values)
+                    _, _, numbers, context = _numbered(texts, model.vocabulary)
+                    model.fit(context, numbers, squares, used, rng, noise_words, step_tokens, rate)
+            rows, weights = np.concatenate(model.parts), np.concatenate(used)
+            for block in range(blocks):
+                places = np.arange(block, len(rows), blocks)
+                places = places[weights[places] > 0]
+                if len(places):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([block]), *[pa.array([a.tobytes()], pa.binary()) for a in (
+                            places, weights[places], rows[places])]], ["block", "places", "weights", "rows"])
+
+        def average(copies: pa.Table) -> pa.Table:
+            places, weights, rows = (np.frombuffer(b"".join(copies[c].to_pylist()), kind) for c, kind in (
+                ("places", np.int64), ("weights", np.float32), ("rows", np.float32)))
+            found, place = np.unique(places, return_inverse=True)
+            total = np.bincount(place, weights)
+            rows = _summed(place, rows.reshape(len(places), -1) * weights[:, None], len(found)) / total[:, None]
+            return pa.table({"places": pa.array([found.tobytes()], pa.binary()),
+                             "rows": pa.array([rows.astype(np.float32).tobytes()], pa.binary())})
+
+        fitted = (documents.select("text").mapInArrow(fit, "block long, places binary, weights binary, rows binary")
+                  .groupBy("block").applyInArrow(average, "places binary, rows binary").toArrow())
+        rows = np.concatenate(model.parts)
+        for places, values in zip(fitted["places"].to_pylist(), fitted["rows"].to_pylist(), strict=True):
+            rows[np.frombuffer(places, np.int64)] = np.frombuffer(values, np.float32).reshape(-1, rows.shape[1])
+        model = model.with_rows(rows)
         sent.unpersist()
     return model
 
 
-def score_texts(documents: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: LogBilinear) -> DataFrame:
+def score_pool(wanted: np.ndarray, word: np.ndarray, learnt: np.ndarray, noise_words: int = 32,
+               step_tokens: int = 2048, rate: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
+    """Count in the learnt tokens, and natural log of the probability within the pool, of each token's word.
+
+    The words' vectors are fitted on the tokens that are ``learnt``. Words
+    without any share one more vector and the count 0.
+    """
+    counts = np.bincount(word[learnt], minlength=word.max() + 1)
+    seen = np.flatnonzero(counts)
+    unit = np.full(len(counts), len(seen))
+    unit[seen] = np.arange(len(seen))
+    unit, share = unit[word], np.append(counts[seen], 0) + SMOOTHING
+    share /= share.sum()
+    outputs = np.zeros((len(share), wanted.shape[1]), np.float32)
+    square, rng = np.full(outputs.shape, 1e-2, np.float32), np.random.default_rng(len(word))
+    own = np.flatnonzero(learnt)
+    for at in range(0, len(own), step_tokens):
+        some = own[at:at + step_tokens]
+        noise = rng.choice(len(share), noise_words, p=share)
+        _move(outputs, square, _contrast(wanted[some], outputs, unit[some], noise)[1], len(some), rate)
+    return counts[word], _log_shares(wanted, outputs, share, unit)
+
+
+def score_texts(documents: DataFrame, model: LogBilinear) -> DataFrame:
     """Score every text: doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
-    ``documents`` has doc_id, held_out and text. Frequent words are scored where
-    the text is; the others, a small share of the tokens and none of them
-    frequent, are joined with their counts.
+    ``documents`` has doc_id, held_out and text; the model's vocabulary counts
+    those not held out. Frequent words are scored where the text is. The others,
+    a small share of the tokens and none of them frequent, meet in their pools.
     """
-    spark = documents.sparkSession
-    sent = spark.sparkContext.broadcast((vocabulary, model))
+    sent = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, model = sent.value
-        # Log of a word's share in all tokens, and in the unit of the other words.
-        base = np.log10((vocabulary.counts + SMOOTHING) / vocabulary.total)
-        within = np.log10((vocabulary.counts + SMOOTHING) / vocabulary.other)
-        within[:vocabulary.outputs] = 0
+        model = sent.value
+        vocabulary = model.vocabulary
+        base = np.log10(vocabulary.share)
         for batch in batches:
             done = 0
             for texts in _portions(batch.column(2)):
                 words, lengths, numbers, context = _numbered(texts, vocabulary)
-                frequent = numbers >= 0
-                unit = np.where(frequent & (numbers < vocabulary.outputs), numbers, vocabulary.outputs)
-                logs = model.log_probabilities(context, unit) / np.log(10)
+                frequent = numbers < len(vocabulary.words)
+                logs = model.log_probabilities(context, numbers) / np.log(10)
                 owner = np.repeat(np.arange(len(texts)), lengths)
                 known = owner[frequent]
-                base_sum = np.bincount(known, base[numbers[frequent]], len(texts))
-                score_sum = (np.bincount(owner, logs, len(texts))
-                             + np.bincount(known, within[numbers[frequent]], len(texts)))
                 rare = np.flatnonzero(~frequent)
                 ends = np.concatenate(([0], np.cumsum(np.bincount(owner[rare], minlength=len(texts)))))
-                rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                                pa.array([words[k] for k in rare.tolist()], pa.binary()))
+                rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+                    [pa.array(numbers[rare], pa.int32()), pa.array([words[k] for k in rare.tolist()], pa.binary()),
+                     *[pa.array(context[rare, k], pa.int32()) for k in range(CONTEXT)]],
+                    ["pool", "word", *[f"before{k}" for k in range(CONTEXT)]]))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(done, len(texts)), batch.column(1).slice(done, len(texts)),
-                     pa.array(lengths), pa.array(np.bincount(known, minlength=len(texts))), pa.array(base_sum),
-                     pa.array(score_sum), rare],
+                     pa.array(lengths), pa.array(np.bincount(known, minlength=len(texts))),
+                     pa.array(np.bincount(known, base[numbers[frequent]], len(texts))),
+                     pa.array(np.bincount(owner, logs, len(texts))), rare],
                     ["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
                 done += len(texts)
 
+    def pool(tokens: pa.Table) -> pa.Table:
+        model = sent.value
+        context = np.stack([tokens[f"before{k}"].to_numpy() for k in range(CONTEXT)], axis=1)
+        word = tokens["word"].combine_chunks().dictionary_encode()
+        word = (word.combine_chunks() if isinstance(word, pa.ChunkedArray) else word).indices.to_numpy()
+        counts, logs = score_pool(model.predict(context), word, ~tokens["held_out"].to_numpy())
+        rows, place = np.unique(tokens["row"].to_numpy(), return_inverse=True)
+        base = np.log10((counts + SMOOTHING) / model.vocabulary.total)
+        return pa.table({"row": rows, "known": np.bincount(place, counts > 0).astype(np.int64),
+                         "base": np.bincount(place, base), "logs": np.bincount(place, logs / np.log(10))})
+
     id_type = documents.schema["doc_id"].dataType.simpleString()
+    befores = ", ".join(f"before{k}: int" for k in range(CONTEXT))
     scored = stored(
         documents.select("doc_id", "held_out", "text").mapInArrow(
             score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base double, score double, "
-                   "rare array<binary>").withColumn("row", F.monotonically_increasing_id()), "lm-scores")
-    known = F.count("c").alias("known")
-    logs = F.sum(F.log10(F.coalesce("c", F.lit(0)) + SMOOTHING)).alias("logs")
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-            .groupBy("row").agg(F.count(F.lit(1)).alias("rare_tokens"), known, logs))
-    filled = {c: F.coalesce(c, F.lit(0)) for c in ("rare_tokens", "known", "logs")}
-    total, other = float(np.log10(vocabulary.total)), float(np.log10(max(vocabulary.other, SMOOTHING)))
+                   f"rare array<struct<pool: int, word: binary, {befores}>>")
+        .withColumn("row", F.monotonically_increasing_id()), "lm-scores")
+    rare = (scored.select("row", "held_out", F.inline("rare")).groupBy("pool")
+            .applyInArrow(pool, "row long, known long, base double, logs double")
+            .groupBy("row").agg(*[F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "logs")]))
+    filled = {c: F.coalesce(f"rare_{c}", F.lit(0)) for c in ("known", "base", "logs")}
     return scored.join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + filled["known"]).alias("n_known"),
-        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + filled["logs"] - filled["rare_tokens"] * total).alias("base_score"),
-        (F.col("score") + filled["logs"] - filled["rare_tokens"] * other).alias("score"))
+        F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"),
+        (F.col("base") + filled["base"]).alias("base_score"), (F.col("score") + filled["logs"]).alias("score"))
 
 
 def score_documents(documents: DataFrame, folds: int = 10) -> DataFrame:
     """Train on all but one fold of ``documents`` and score every text of it.
 
     base_score sums the log10 smoothed frequency of each token, score its log10
-    probability by the model; both include the end of the text, and both give
-    words never seen in training the share of one unseen word. Null texts count
-    as empty. Other columns are ignored.
+    probability by the model; both include the end of the text. Words never seen
+    in training have the share of one unseen word, in the model that of their
+    pool. Null texts count as empty. Other columns are ignored.
     """
     rows = documents.select("doc_id", held_out(F.col("doc_id"), folds).alias("held_out"), "text")
     learnt = rows.where(~F.col("held_out"))
     counts = stored(count_words(learnt), "lm-counts")
-    vocabulary = frequent_words(counts)
-    return score_texts(rows, counts, vocabulary, train(learnt, vocabulary))
+    return score_texts(rows, train(learnt, frequent_words(counts)))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
