@@ -1,5 +1,6 @@
 """Chat formatting, extraction, encoding, scoring, rules, mixing and URL filters on small rows."""
 
+import inspect
 import os
 import zlib
 
@@ -148,6 +149,11 @@ def test_language_model_predicts_words_of_any_rank_from_context(spark):
         assert got[0] - got[1] > 0.1 * got[2]
 
 
+def test_classes_and_pools_learn_from_as_many_noise_words():
+    draws = [inspect.signature(f).parameters["noise_words"].default for f in (language_model.train, language_model.score_pool)]
+    assert draws == [32, 32]
+
+
 def test_classifier_on_held_out_documents(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{data}/labels.parquet").select("doc_id", "quality")
