@@ -106,6 +106,13 @@ def test_apportionment_follows_highest_quotients():
             sorted(votes[want > got] / (2 * want[want > got] - 1)))
 
 
+def test_sources_get_blocks_by_highest_quotients(spark):
+    shards = spark.createDataFrame([(s, k, 50) for s in ("a", "b", None) for k in (0, 1)], "source string, shard long, shard_size long")
+    targets = spark.createDataFrame([(s, 100, 24.0) for s in ("a", "b", None)], "source string, source_size long, target double")
+    quotas = mixing._shard_quotas(shards, targets, 16).groupBy("source").agg(F.sum("quota").alias("quota")).collect()
+    assert {r.source: r.quota for r in quotas} == {"a": 2, "b": 1, None: 1}
+
+
 def test_mix_reaches_targets(spark):
     rows = [(k, "w " * (k % 90 + 1), "en", "abc"[k % 3]) for k in range(600)] + [(900, None, "en", None), (901, "x", "en", None)]
     docs = spark.createDataFrame(rows, DOCS).withColumn("size", F.lit("clash"))

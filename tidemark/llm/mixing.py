@@ -83,19 +83,33 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
 
 
 def _shard_quotas(shards: DataFrame, targets: DataFrame, block_words: int) -> DataFrame:
-    """Blocks each shard is to give: ``shards`` has source, shard, shard_size."""
-    joined = shards.join(targets, shards["source"].eqNullSafe(targets["source"])).select(
-        shards["source"], "shard", "shard_size", "source_size", "target")
+    """Blocks each shard is to give: ``shards`` has source, shard, shard_size.
 
-    def apportion(rows: pd.DataFrame) -> pd.DataFrame:
+    The first apportionment has one row per source, the second one per shard of a source.
+    """
+    limits = shards.groupBy("source").agg(
+        F.sum(F.ceil(F.col("shard_size") / block_words) * PASSES).cast("long").alias("most"))
+
+    def among_sources(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("source", na_position="last")
+        target = rows["target"].to_numpy(float)
+        rows["seats"] = sainte_lague(target, round(target.sum() / block_words), rows["most"].to_numpy(np.int64))
+        return rows
+
+    seats = (targets.join(limits.withColumnRenamed("source", "of"), targets["source"].eqNullSafe(F.col("of")))
+             .select("source", "source_size", "target", "most").groupBy()
+             .applyInPandas(among_sources, "source string, source_size long, target double, most long, seats long"))
+    joined = shards.join(seats.withColumnRenamed("source", "of"), shards["source"].eqNullSafe(F.col("of"))).select(
+        "source", "shard", "shard_size", "source_size", "target", "seats")
+
+    def among_shards(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("shard")
         size = rows["shard_size"].to_numpy(np.int64)
-        blocks = -(-size // block_words)
-        rows["quota"] = sainte_lague(size, round(float(rows["target"].iloc[0]) / block_words), PASSES * blocks)
-        return rows
+        rows["quota"] = sainte_lague(size, int(rows["seats"].iloc[0]), PASSES * -(-size // block_words))
+        return rows.drop(columns="seats")
 
     return joined.groupBy("source").applyInPandas(
-        apportion, "source string, shard long, shard_size long, source_size long, target double, quota long")
+        among_shards, "source string, shard long, shard_size long, source_size long, target double, quota long")
 
 
 def _covered(start: Column, end: Column, lo: Column, hi: Column) -> Column:
