@@ -63,6 +63,21 @@ def test_extract_pages_with_odd_rows(spark):
     assert html_text.extract_pages(pages.where("false")).count() == 0
 
 
+def test_page_texts_do_not_depend_on_tasks(spark):
+    rows = [(k, f"http://{'abc'[k % 3]}.test/{k:02}", f"<div>Site {k % 3}</div><p>Own {k}") for k in range(12)]
+    pages = spark.createDataFrame([*rows, (12, "http://d.test/", "<p>Single")], "page_id long, url string, html string")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        for tasks in (1, 3, 5, 13):
+            spark.conf.set("spark.sql.shuffle.partitions", tasks)
+            got = {r.page_id: r.text for r in html_text.extract_pages(pages).collect()}
+            assert got == {k: f"Own {k}" for k in range(12)} | {12: "Single"}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_pieces_equal_the_library():
     import sentencepiece
 

@@ -11,6 +11,7 @@ since two pages may well show the same text.
 
 from __future__ import annotations
 
+import json
 import re
 from bisect import bisect_left
 from collections import defaultdict
@@ -18,9 +19,11 @@ from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.tables import stored
 from tidemark.llm.url_filters import url_host, url_path
 from tidemark.sources.tables import read_table
 
@@ -144,48 +147,72 @@ def main_text(blocks: Sequence[tuple[int, str]], neighbour: Sequence[tuple[int,
     return " ".join(line for k, line in enumerate(lines) if k not in shared)
 
 
+def _edge_texts(edges: pa.Table) -> pa.Table:
+    """The first and last pages of all tasks, each compared with its neighbour in the next task where it has one there."""
+    rows = sorted(edges.to_pylist(), key=lambda r: (r["task"], r["last"]))
+    for row in rows:
+        row["blocks"] = json.loads(row["blocks"])
+    for k, row in enumerate(rows):
+        before, after = (rows[j] if 0 <= j < len(rows) and rows[j]["host"] == row["host"] else None
+                         for j in (k - 1, k + 1))
+        if before and before["task"] != row["task"]:
+            row["text"] = main_text(row["blocks"], before["blocks"])
+        elif row["alone"] and after and after["task"] != row["task"]:
+            row["text"] = main_text(row["blocks"], after["blocks"])
+    names = ["page_id", "url", "text"]
+    return pa.table({n: pa.array([r[n] for r in rows], edges.schema.field(n).type) for n in names})
+
+
 def extract_pages(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every row of ``pages`` (page_id, url, html; others ignored).
 
     Pages are sorted by host, path and id over all tasks, so a host with most of
     the pages is spread. Each page is compared with the one before it on its
-    host; the first of a host in a task with the one after it. A page alone
-    there, an empty page and null html have nothing to compare; the latter two
-    give an empty text.
+    host, the first of a host with the one after it. The first and last page of
+    each task keep their blocks until those of the other tasks are known, so the
+    texts do not depend on where tasks begin. The only page of a host, an empty
+    page and null html have nothing to compare; the latter two give an empty text.
     """
+    id_type = pages.schema["page_id"].dataType.simpleString()
+
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = (None, [])
-        waiting = None  # the first page of a host, until its neighbour is read
+        task, kind = TaskContext.get().partitionId(), None
 
         def result(rows: list[tuple]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((id_type, pa.string(), pa.string()))],
-                ["page_id", "url", "text"])
+            kinds = (kind, pa.string(), pa.string(), pa.int32(), pa.bool_(), pa.bool_(), pa.string(), pa.string())
+            return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)],
+                                              ["page_id", "url", "text", "task", "last", "alone", "host", "blocks"])
+
+        def row(page: tuple, near: tuple | None, edge: bool = False, last: bool = False) -> tuple:
+            page_id, url, host, blocks = page
+            return (page_id, url, main_text(blocks, near[3] if near else []), task if edge else None, last,
+                    near is None, host, json.dumps(blocks) if edge else None)
 
-        id_type = None
+        # The page in hand is written when the one after it is known.
+        before = page = None
         for batch in batches:
-            id_type, rows = batch.schema.field("page_id").type, []
+            kind, rows = batch.schema.field("page_id").type, []
             for page_id, url, html, host in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                blocks = page_blocks(html)
-                if waiting:
-                    rows.append((*waiting[:2], main_text(waiting[2], blocks if before[0] == host else [])))
-                    waiting = None
-                if before[0] == host:
-                    rows.append((page_id, url, main_text(blocks, before[1])))
-                else:
-                    waiting = (page_id, url, blocks)
-                before = (host, blocks)
+                after = (page_id, url, host, page_blocks(html))
+                if page:
+                    near = next((p for p in (before, after) if p and p[2] == page[2]), None)
+                    rows.append(row(page, near, edge=before is None))
+                before, page = page, after
             yield result(rows)
-        if waiting:
-            yield result([(*waiting[:2], main_text(waiting[2], []))])
+        if page:
+            near = before if before and before[2] == page[2] else None
+            yield result([row(page, near, edge=True, last=True)])
 
-    id_type = pages.schema["page_id"].dataType.simpleString()
     near = (pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"),
                          url_path(F.col("url")).alias("path"))
             .repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
             .select("page_id", "url", "html", "host"))
-    return near.mapInArrow(compute, f"page_id {id_type}, url string, text string").withColumn(
-        "n_chars", F.char_length("text").cast("long"))
+    texts = stored(near.mapInArrow(compute, f"page_id {id_type}, url string, text string, task int, last boolean, "
+                                            "alone boolean, host string, blocks string"), "page-texts")
+    edges = texts.where("task IS NOT NULL").groupBy().applyInArrow(
+        _edge_texts, f"page_id {id_type}, url string, text string")
+    return (texts.where("task IS NULL").select("page_id", "url", "text").unionAll(edges)
+            .withColumn("n_chars", F.char_length("text").cast("long")))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
