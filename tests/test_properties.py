@@ -1,5 +1,6 @@
 """Blockwise operators against short sequential models, on generated inputs."""
 
+import numpy as np
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -35,7 +36,8 @@ def test_running_sum_and_previous_value(spark, items):
 @given(st.lists(st.tuples(keys, st.integers(0, 40), st.sampled_from(["fail", "busy", "success", None])),
                 min_size=1, max_size=40))
 def test_timer_alerts_match_sequential_model(spark, items):
-    data = [(i, k, t * 1000, typ) for i, (k, t, typ) in enumerate(items)]
+    # One more key never gets through, so its run spans every block.
+    data = [(i, k, t * 1000, typ) for i, (k, t, typ) in enumerate(items + [("only fails", t, "fail") for _, t, _ in items])]
     df = spark.createDataFrame(data, "seq long, k string, t long, typ string")
     got = sorted((r.k, r.alert_time) for r in timers.timer_alerts(
         df, "k", "seq", "t", F.col("typ") == "fail", 5_000, block_rows=4).collect())
@@ -56,6 +58,25 @@ def test_timer_alerts_match_sequential_model(spark, items):
     assert got == sorted(want)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(st.integers(0, 60), min_size=1, max_size=12), min_size=1, max_size=6), st.integers(1, 12))
+def test_deadlines_handed_on_between_pieces(pieces, timeout):
+    """Arming events only: each piece fires, and leaves open, what one pass over all events does."""
+    deadline, given = None, None
+    for times in pieces:
+        want = []
+        for t in times:
+            if deadline is not None and deadline <= t:
+                want.append(deadline)
+                deadline = None
+            deadline = t + timeout if deadline is None else deadline
+        assert timers.fired_deadlines(np.array(times), given, timeout) == want
+        upto, left = timers.open_deadlines(np.array(times), timeout)
+        at = 0 if given is None else int(np.searchsorted(upto, given))
+        given = int(left[at]) if at < len(left) else given
+        assert given == deadline
+
+
 @SETTINGS
 @given(st.lists(st.tuples(keys, st.integers(0, 60), st.sampled_from(["type_1", "type_0", None])),
                 min_size=1, max_size=40))

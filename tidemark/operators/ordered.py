@@ -124,12 +124,15 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: st
 
 def running_sum(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequence[str] | str,
                 value: Column | str, out_col: str, block_col: str | None = None,
-                block_rows: int = DEFAULT_BLOCK_ROWS, dedup: bool = False) -> DataFrame:
+                block_rows: int = DEFAULT_BLOCK_ROWS, dedup: bool = False,
+                keep: tuple[str, str] | None = None) -> DataFrame:
     """Add ``out_col``: per key, the sum of ``value`` over rows up to and including this one.
 
     Rows are ordered by ``order_cols`` (unique within a key). Blocks are cut on
     ``block_col`` (default: the first order column), which must not decrease
-    along the order. Null values add nothing.
+    along the order. Null values add nothing. ``keep`` names two more columns:
+    the row's block and the sum before it. With keys that cannot be null the
+    result is partitioned by (keys, block).
     """
     keys, order_cols = _cols(keys), _cols(order_cols)
     value = F.col(value) if isinstance(value, str) else value
@@ -146,6 +149,8 @@ def running_sum(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequence[s
                                  F.coalesce(F.sum("__blk_sum").over(earlier), F.lit(0)).alias("__before"))
     out = (_join_blocks(blocked, per_block, [*kcols, _BLK])
            .withColumn(out_col, F.col("__before") + F.col("__in_sum")))
+    if keep:
+        out = out.withColumnsRenamed({_BLK: keep[0], "__before": keep[1]})
     return out.drop(_BLK, "__v", "__in_sum", "__before", *[c for c in kcols if c not in keys])
 
 

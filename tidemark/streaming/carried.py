@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordered import DEFAULT_BLOCK_ROWS, previous_value, running_sum
-from tidemark.operators.timers import timer_alerts
+from tidemark.operators.timers import arming_pieces, piece_alerts
 from tidemark.streaming.sinks import AppendLog, UpsertLog
 
 
@@ -101,14 +101,15 @@ class FailureTimers:
             events = rows.unionByName(armed.select(
                 self.key, (F.col(self.out_col) - F.lit(self.timeout_ms)).alias(self.time_col),
                 F.lit(-1).cast("long").alias(self.order_col), F.lit(True).alias(self.arms)))
-        alerts = timer_alerts(events, self.key, [self.time_col, self.order_col], self.time_col, F.col(self.arms),
-                              self.timeout_ms, self.out_col, self.block_rows).persist()
+        pieces = arming_pieces(events, self.key, [self.time_col, self.order_col], self.time_col, F.col(self.arms),
+                               self.block_rows).persist()
+        alerts = piece_alerts(pieces, self.key, self.timeout_ms, self.out_col).persist()
         # Without rows no time has passed, and every timer stays armed.
         over = F.col(self.out_col) <= F.lit(now) if now is not None else F.lit(False)
         self.fired.write_batch(alerts.where(over), batch_id)
         self.armed.write_batch(alerts.where(~over), batch_id)
-        alerts.unpersist()
-        rows.unpersist()
+        for cached in (alerts, pieces, rows):
+            cached.unpersist()
 
     def alerts(self, spark: SparkSession) -> DataFrame:
         """All alerts once the input has ended: timers still armed then fire too."""
