@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from tidemark.sinks import files
 from tidemark.sinks.kv import HashSink
-from tidemark.sources.replay import read_replay_stream
+from tidemark.sources.replay import FileLog, read_replay_stream
 from tidemark.streaming import stateful
 from tidemark.streaming import words as stream_words
 from tidemark.streaming.calls import longest_call_stream
 from tidemark.streaming.sinks import AppendLog, UpsertLog, merge_by_key, run_draining, run_until_done
 
 
-def land(folder, name, table):
+def land(folder, name, table, **options):
     os.makedirs(folder, exist_ok=True)
-    pq.write_table(table, os.path.join(folder, name))
+    pq.write_table(table, os.path.join(folder, name), **options)
 
 
 def lines_table(lines, start=0):
@@ -51,7 +51,7 @@ def test_replay_source_reads_ranges_and_resumes(spark, scratch):
     land(folder, "1.parquet", pa.table({"id": ["x"] * 7, "v": [float(i) for i in range(7)]}))
 
     def run():
-        stream = read_replay_stream(spark, folder, rows_per_split=2)
+        stream = read_replay_stream(spark, folder, f"{scratch}/files", rows_per_split=2)
         run_until_done(stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", cp))
 
     run()
@@ -62,11 +62,37 @@ def test_replay_source_reads_ranges_and_resumes(spark, scratch):
     assert got.where(F.col("id") == "y").count() == 2
 
 
+def test_replay_source_reads_an_older_file_that_comes_late(spark, scratch):
+    folder, out = f"{scratch}/table", AppendLog(f"{scratch}/out")
+
+    def run():
+        stream = read_replay_stream(spark, folder, f"{scratch}/files", max_rows_per_trigger=4)
+        run_until_done(stream.writeStream.option("checkpointLocation", f"{scratch}/cp").foreachBatch(out.write_batch))
+
+    land(folder, "b.parquet", pa.table({"k": list(range(6))}))
+    run()  # stops within the file
+    land(folder, "a.parquet", pa.table({"k": [10, 11, 12]}))
+    os.utime(f"{folder}/a.parquet", (0, 0))
+    for _ in range(3):
+        run()
+    assert [sorted(r.k for r in out.batch(spark, n).collect()) for n in range(3)] == [[0, 1, 2, 3], [4, 5, 10, 11], [12]]
+
+
+def test_ranges_end_with_row_groups(scratch):
+    folder = f"{scratch}/table"
+    land(folder, "a.parquet", pa.table({"k": list(range(10))}), row_group_size=3)
+    land(folder, "b.parquet", pa.table({"k": list(range(4))}))
+    log = FileLog(folder, f"{scratch}/files")
+    assert log.refresh() == 14 and FileLog(folder, f"{scratch}/files").starts == log.starts == [0, 10, 14]
+    ranges = [(os.path.basename(file)[0], start, end) for file, start, end in log.ranges(1, 13, 4)]
+    assert ranges == [("a", 1, 6), ("a", 6, 10), ("b", 0, 3)]
+
+
 def test_rate_limited_replay_gives_several_batches(spark, scratch):
     folder, work = f"{scratch}/table", f"{scratch}/work"
     land(folder, "1.parquet", pa.table({"k": list(range(10))}))
     sink = AppendLog(f"{work}/rows")
-    stream = read_replay_stream(spark, folder, max_rows_per_trigger=3, progress_path=f"{work}/progress")
+    stream = read_replay_stream(spark, folder, f"{work}/files", max_rows_per_trigger=3)
     run_draining(stream.writeStream.option("checkpointLocation", f"{work}/cp").foreachBatch(sink.write_batch))
     got = sink.rows(spark, with_batch=True)
     assert sorted(r.k for r in got.collect()) == list(range(10))
@@ -116,7 +142,7 @@ def test_bucketed_files_commit_once(spark, scratch):
         "sid": ["0011", "0012"], "call_out": ["1", "2"], "call_in": [None, "3"], "call_type": ["fail", "success"],
         "call_time": pa.array([5, None], pa.int64()), "duration": pa.array([0, 9], pa.int64())}))
     for _ in range(2):
-        lines = files.bucketed_lines(read_replay_stream(spark, folder))
+        lines = files.bucketed_lines(read_replay_stream(spark, folder, f"{scratch}/files"))
         run_until_done(files.bucket_writer(lines, out, cp, max_lines=1))
     got = sorted(tuple(r) for r in files.read_buckets(spark, out).collect())
     assert got == [("2026-03-02--07", "StationLog(0011,1,null,fail,5,0)"),

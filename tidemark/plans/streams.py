@@ -134,14 +134,19 @@ def station_log_dedup_merge(spark: SparkSession, data_dir: str, parts: int = 2)
     return spark.read.parquet(target)
 
 
-def custom_source_replay(spark: SparkSession, data_dir: str, rows_per_split: int = 100_000) -> DataFrame:
-    """Sensor readings through the resumable offset-range source; what the stream delivered."""
+def custom_source_replay(spark: SparkSession, data_dir: str, rows_per_split: int = 100_000, parts: int = 3) -> DataFrame:
+    """Sensor readings through the resumable offset-range source; what the stream delivered.
+
+    The job stops ``parts - 1`` times in the middle of the input and goes on from the row where it stopped.
+    """
     work = new_work_dir(spark, "sensor_replay")
-    stream = read_replay_stream(spark, table_path(data_dir, "sensor_readings"), rows_per_split)
-    for _ in range(2):
+    rows = read_table(spark, data_dir, "sensor_readings").count()
+    stream = read_replay_stream(spark, table_path(data_dir, "sensor_readings"), f"{work}/files", rows_per_split,
+                                max_rows_per_trigger=max(1, -(-rows // parts)))
+    for _ in range(parts):
         run_until_done(stream.writeStream.format("parquet").option("path", f"{work}/out")
                        .option("checkpointLocation", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out").select("id", "timestamp", "temperature")
+    return spark.read.schema(stream.schema).parquet(f"{work}/out").select("id", "timestamp", "temperature")
 
 
 def call_topic_ingest(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
