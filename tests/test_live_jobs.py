@@ -7,6 +7,7 @@ from tidemark.plans import calls, live, streams, words
 from tidemark.operators.timers import timer_alerts
 from tidemark.functions.timecols import epoch_ms
 from tidemark.streaming.carried import FailureTimers, GapsToPrevious, RunningTotals
+from tidemark.streaming.keyed_state import KeyedState
 
 from .duck import assert_same_rows
 
@@ -38,8 +39,8 @@ def test_live_timers_equal_batch_in_arrival_order(spark, data_root, folder):
 
 
 def test_repeated_batch_changes_nothing(spark, scratch):
-    totals = RunningTotals(f"{scratch}/totals", "k", ["seq"], "v", "total", block_rows=2, compact_every=1)
-    gaps = GapsToPrevious(f"{scratch}/gaps", "k", "seq", "t", block_rows=2, compact_every=1)
+    totals = RunningTotals(f"{scratch}/totals", "k", ["seq"], "v", "total", block_rows=2, buckets=3)
+    gaps = GapsToPrevious(f"{scratch}/gaps", "k", "seq", "t", block_rows=2, buckets=3)
     batches = [[("a", 1, 5, 10), (None, 2, 1, 10), ("a", 3, None, None)], [("b", 4, 7, 11), ("a", 5, -2, 40)],
                [("a", 6, 1, 35), (None, 7, 1, 10)]]
     for batch_id in (0, 1, 1, 2, 2):
@@ -65,3 +66,24 @@ def test_clock_windows_count_every_call_once(spark, data_root):
     counts = streams.processing_time_window_count_live(spark, folder, parts=3)
     assert counts.agg(F.sum("cnt")).first()[0] == calls.station_log(spark, folder).select("seq").distinct().count()
     assert counts.where("window_end - window_start <> 5000 OR window_start % 5000 <> 0").isEmpty()
+
+
+def test_a_batch_reads_the_buckets_of_its_keys(spark, scratch):
+    state = KeyedState(f"{scratch}/state", ["k"], buckets=50)
+
+    def write(batch_id, values):
+        rows = spark.createDataFrame(list(values.items()), "k string, v long")
+        touched = state.touched(rows)
+        state.write_batch(rows, batch_id, touched)
+        return touched
+
+    everything = {f"k{n}": n for n in range(500)} | {None: -1}
+    assert len(write(0, everything)) == 50
+    touched = write(1, {"k7": 70, None: -2})
+    assert len(touched) <= 2
+    for latest in (state, KeyedState(f"{scratch}/state", ["k"], buckets=50)):
+        small = latest.before(spark, 2, touched)
+        assert {f.split("bucket=")[1].split("/")[0] for f in small.inputFiles()} == set(map(str, touched))
+        assert small.count() < 60 and {r.k: r.v for r in small.where("k = 'k7' OR k IS NULL").collect()} == {"k7": 70, None: -2}
+        assert {r.k: r.v for r in latest.before(spark, 2, range(50)).collect()} == everything | {"k7": 70, None: -2}
+        assert {r.k: r.v for r in latest.before(spark, 1, range(50)).collect()} == everything
