@@ -95,6 +95,23 @@ def test_adjacent_triples_match_sequential_model(spark, items):
     assert got == sorted(want, key=str)
 
 
+@SETTINGS
+@given(st.lists(st.tuples(keys, st.integers(0, 60), st.sampled_from(["type_1", "type_0", None])),
+                min_size=1, max_size=40), st.lists(st.sampled_from(["type_1", "type_0"]), min_size=1, max_size=4))
+def test_patterns_with_a_condition_per_step_match_sequential_model(spark, items, steps):
+    data = [(k, i, t * 1000, typ) for i, (k, t, typ) in enumerate(items)]
+    df = spark.createDataFrame(data, "u string, seq long, t long, typ string")
+    found = sequences.adjacent_pattern(df, "u", "t", "seq", [F.col("typ") == s for s in steps], 20_000, block_ms=25_000)
+    want = []
+    for u in {d[0] for d in data}:
+        ev = sorted([d for d in data if d[0] == u], key=lambda d: (d[2], d[1]))
+        for k in range(len(ev) - len(steps) + 1):
+            run = ev[k:k + len(steps)]
+            if [e[3] for e in run] == steps and run[-1][2] - run[0][2] < 20_000:
+                want.append((u, [(e[1], e[2]) for e in run]))
+    assert sorted(((r.u, [tuple(e) for e in r.events]) for r in found.collect()), key=str) == sorted(want, key=str)
+
+
 @SETTINGS
 @given(st.lists(st.integers(0, 40), min_size=1, max_size=30))
 def test_lateness_classes_match_sequential_model(spark, times):

@@ -194,3 +194,21 @@ def next_min(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequence[str]
     out = (_join_blocks(blocked, per_block, [*kcols, _BLK])
            .withColumn(out_col, F.least("__in_min", "__after")))
     return out.drop(_BLK, "__v", "__in_min", "__after", *[c for c in kcols if c not in keys])
+
+
+def max_before(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequence[str] | str, value: Column | str,
+               out_col: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Add ``out_col``: per key, the largest ``value`` (a struct, say) of all rows before this one, null if there is none.
+
+    Rows are ordered by ``order_cols`` (unique within a key); blocks are cut on the first.
+    """
+    keys, order_cols = _cols(keys), _cols(order_cols)
+    keyed, kcols = _key_columns(df.withColumn("__v", F.col(value) if isinstance(value, str) else value), keys)
+    raw = with_block(keyed, order_cols[0], block_rows)
+    inside = Window.partitionBy(*kcols, _BLK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*kcols).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    per_block = (raw.groupBy(*kcols, _BLK).agg(F.max("__v").alias("__blk_max"))
+                 .select(*kcols, _BLK, F.max("__blk_max").over(earlier).alias("__before")))
+    out = (_join_blocks(raw.withColumn("__in_max", F.max("__v").over(inside)), per_block, [*kcols, _BLK])
+           .withColumn(out_col, F.greatest("__before", "__in_max")))
+    return out.drop(_BLK, "__v", "__in_max", "__before", *[c for c in kcols if c not in keys])

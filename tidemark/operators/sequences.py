@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,13 +34,14 @@ def gap_stats(gaps: DataFrame, key: str, gap_col: str = "gap_ms") -> DataFrame:
     )
 
 
-def adjacent_triples(df: DataFrame, key: str, time_col: str, tie_col: str, hit: Column,
+def adjacent_pattern(df: DataFrame, key: str, time_col: str, tie_col: str, steps: Sequence[Column],
                      within_ms: int, block_ms: int = 300_000) -> DataFrame:
-    """Three adjacent events of a key that all match ``hit``, the third within ``within_ms``.
+    """Adjacent events of a key that meet one condition each, the last within ``within_ms`` of the first.
 
-    Events of a key are ordered by (``time_col``, ``tie_col``); any event between
-    them breaks adjacency, and matches may overlap. Output: key, then
-    ``first_/second_/third_`` + ``tie_col`` and ``time``.
+    ``steps`` has the condition of each event in turn, any number of them; a null
+    condition is not met. Events of a key are ordered by (``time_col``, ``tie_col``);
+    any event between them breaks adjacency, and matches may overlap. Output: key
+    and ``events``, an array of (``tie_col``, time) in the order of the steps.
 
     The order is cut into time blocks of ``block_ms`` so a hot key is spread
     over many tasks. A match ending in one block can only start less than
@@ -48,25 +51,35 @@ def adjacent_triples(df: DataFrame, key: str, time_col: str, tie_col: str, hit:
     """
     if block_ms < within_ms:
         raise ValueError("block_ms must be at least within_ms")
+    if not steps:
+        raise ValueError("a pattern needs at least one step")
+    met = F.array(*[F.coalesce(step, F.lit(False)) for step in steps])
     base = df.where(F.col(time_col).isNotNull()).select(
-        F.col(key), F.col(time_col).alias("__t"), F.col(tie_col).alias("__o"), hit.alias("__hit"))
-    blk = F.floor(F.col("__t") / F.lit(block_ms)).cast("long")
+        F.col(key), F.struct(F.col(time_col).alias("time"), F.col(tie_col), met.alias("met")).alias("__e0"))
+    time = F.col("__e0.time")
+    blk = F.floor(time / F.lit(block_ms)).cast("long")
     own = base.withColumn("__blk", blk).withColumn("__carried", F.lit(False))
     carried = (base.withColumn("__blk", blk + F.lit(1))
-               .where(F.col("__t") >= F.col("__blk") * F.lit(block_ms) - F.lit(within_ms))
+               .where(time >= F.col("__blk") * F.lit(block_ms) - F.lit(within_ms))
                .withColumn("__carried", F.lit(True)))
-    w = Window.partitionBy(key, "__blk").orderBy("__t", "__o")
-    ev = own.unionByName(carried)
-    for i in (1, 2):
-        ev = (ev.withColumn(f"__t{i}", F.lag("__t", i).over(w))
-              .withColumn(f"__o{i}", F.lag("__o", i).over(w))
-              .withColumn(f"__hit{i}", F.lag("__hit", i).over(w)))
-    match = (~F.col("__carried") & F.col("__hit") & F.coalesce(F.col("__hit1"), F.lit(False))
-             & F.coalesce(F.col("__hit2"), F.lit(False))
-             & (F.col("__t") - F.col("__t2") < F.lit(within_ms)))
-    return ev.where(match).select(
-        F.col(key),
-        F.col("__o2").alias(f"first_{tie_col}"), F.col("__o1").alias(f"second_{tie_col}"),
-        F.col("__o").alias(f"third_{tie_col}"),
-        F.col("__t2").alias("first_time"), F.col("__t1").alias("second_time"), F.col("__t").alias("third_time"),
-    )
+    w = Window.partitionBy(key, "__blk").orderBy(time, F.col(f"__e0.{tie_col}"))
+    last = len(steps) - 1
+    ev = own.unionByName(carried).withColumns({f"__e{i}": F.lag("__e0", i).over(w) for i in range(1, last + 1)})
+    match = ~F.col("__carried") & (time - F.col(f"__e{last}.time") < F.lit(within_ms))
+    for i in range(last + 1):
+        match = match & F.col(f"__e{i}.met")[last - i]
+    events = F.array(*[F.struct(f"__e{i}.{tie_col}", f"__e{i}.time") for i in range(last, -1, -1)])
+    return ev.where(match).select(F.col(key), events.alias("events"))
+
+
+def adjacent_triples(df: DataFrame, key: str, time_col: str, tie_col: str, hit: Column,
+                     within_ms: int, block_ms: int = 300_000) -> DataFrame:
+    """Three adjacent events of a key that all match ``hit``, the third within ``within_ms``.
+
+    Output: key, then ``first_/second_/third_`` + ``tie_col`` and ``time``
+    (see :func:`adjacent_pattern`).
+    """
+    found = adjacent_pattern(df, key, time_col, tie_col, [hit] * 3, within_ms, block_ms)
+    places = list(enumerate(("first", "second", "third")))
+    return found.select(key, *[F.col("events")[i][tie_col].alias(f"{place}_{tie_col}") for i, place in places],
+                        *[F.col("events")[i]["time"].alias(f"{place}_time") for i, place in places])

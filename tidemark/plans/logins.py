@@ -1,7 +1,7 @@
 """Login jobs over ``login_events`` (one row per login attempt).
 
-``type_1`` is a failure; the comparison is exact, so ``TYPE_1`` and null are
-not failures.
+``type_1`` is a failure and ``type_0`` a success; the comparison is exact, so
+``TYPE_1`` and null are neither.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from tidemark.operators import sequences, windows
 from tidemark.sources.tables import read_table
 
 FAILURE = "type_1"
+SUCCESS = "type_0"
 
 
 def login_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +43,26 @@ FROM l WHERE hit AND h1 AND h2 AND event_time - t2 < 20000
 """
 
 
+def guessed_password_alerts(spark: SparkSession, data_dir: str, within_ms: int = 20_000) -> DataFrame:
+    """Successful logins right after two failures of the user, all within ``within_ms``: a password was guessed."""
+    df = login_events(spark, data_dir).select("user_name", "seq", "event_time", "event_type")
+    steps = [_failed(), _failed(), F.col("event_type") == F.lit(SUCCESS)]
+    event = F.col("events")
+    return sequences.adjacent_pattern(df, "user_name", "event_time", "seq", steps, within_ms).select(
+        "user_name", event[0]["seq"].alias("first_seq"), event[1]["seq"].alias("second_seq"),
+        event[2]["seq"].alias("login_seq"), event[0]["time"].alias("first_time"), event[2]["time"].alias("login_time"))
+
+
+GUESSED_PASSWORD_ALERTS_SQL = """
+WITH l AS (SELECT user_name, seq, event_time, event_type, lag(seq, 1) OVER w AS s1, lag(seq, 2) OVER w AS s2,
+                  lag(event_time, 2) OVER w AS t2, lag(event_type, 1) OVER w AS e1, lag(event_type, 2) OVER w AS e2
+           FROM login_events WHERE event_time IS NOT NULL
+           WINDOW w AS (PARTITION BY user_name ORDER BY event_time, seq))
+SELECT user_name, s2 AS first_seq, s1 AS second_seq, seq AS login_seq, t2 AS first_time, event_time AS login_time
+FROM l WHERE event_type = 'type_0' AND e1 = 'type_1' AND e2 = 'type_1' AND event_time - t2 < 20000
+"""
+
+
 def login_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, failures and failure rate per user and hour of event time."""
     df = login_events(spark, data_dir).select("user_name", "event_time", "event_type") \
