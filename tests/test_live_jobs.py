@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.plans import calls, live, streams, words
+from tidemark.plans import calls, live, sensors, streams, words
 from tidemark.operators.timers import timer_alerts
 from tidemark.functions.timecols import epoch_ms
 from tidemark.streaming.carried import FailureTimers, GapsToPrevious, RunningTotals
@@ -18,6 +18,8 @@ SAME_AS_BATCH = [
     (live.streaming_tumbling_count, calls.TUMBLING_COUNT_SQL),
     (live.streaming_sliding_count, calls.SLIDING_COUNT_SQL),
     (live.streaming_retract_changelog, words.RETRACT_CHANGELOG_SQL),
+    (live.streaming_sensor_window_aggregate, sensors.SENSOR_WINDOW_AGGREGATE_SQL),
+    (live.streaming_sensor_daily_report, sensors.SENSOR_DAILY_REPORT_SQL),
     (streams.checkpointed_word_count, words.CHECKPOINTED_WORD_COUNT_SQL),
     (streams.station_log_dedup_merge, calls.STATION_LOG_DEDUP_MERGE_SQL),
 ]
@@ -87,3 +89,11 @@ def test_a_batch_reads_the_buckets_of_its_keys(spark, scratch):
         assert small.count() < 60 and {r.k: r.v for r in small.where("k = 'k7' OR k IS NULL").collect()} == {"k7": 70, None: -2}
         assert {r.k: r.v for r in latest.before(spark, 2, range(50)).collect()} == everything | {"k7": 70, None: -2}
         assert {r.k: r.v for r in latest.before(spark, 1, range(50)).collect()} == everything
+
+
+def test_process_window_equals_batch_for_closed_windows(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    want = {tuple(r) for r in calls.tumbling_process_window(spark, folder).collect()}
+    got = live.streaming_process_window(spark, folder).collect()
+    last = max(end for _, _, end, _ in want)
+    assert {tuple(r) for r in got} == {r for r in want if r[2] < last} and len(got) > 0.9 * len(want)

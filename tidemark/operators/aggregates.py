@@ -11,7 +11,10 @@ Two forms are offered:
   into one accumulator per group (``add``), only those partial accumulators are
   shuffled, and ``merge`` combines them per group before ``result``.
 
-Both are applied per key and time window by :func:`window_aggregate`.
+Both are applied per key and time window by :func:`window_aggregate`. On a stream,
+:class:`tidemark.streaming.accumulated.AccumulatedWindows` keeps the accumulators of all
+windows between batches; it uses ``partial``, ``merged`` and ``finished``, the steps of
+``apply`` one by one.
 """
 
 from __future__ import annotations
@@ -31,22 +34,36 @@ _MERGES: dict[str, Callable[[Column], Column]] = {
     "min": F.min,
     "max": F.max,
     "count": F.count,
+    "concat": lambda c: F.flatten(F.collect_list(c)),
 }
+# How accumulators of the same group are merged: counts add up.
+_REMERGES = _MERGES | {"count": F.sum}
 
 
 @dataclass
 class ColumnAccumulator:
-    """Fields as (per-row contribution, built-in merge); ``result`` reads the fields."""
+    """Fields as (per-row contribution, built-in merge); ``result`` reads the fields.
+
+    The merge ``concat`` joins arrays, for results that need every value of a group.
+    """
 
     fields: dict[str, tuple[Column, str]]
     result: dict[str, Column] = field(default_factory=dict)
 
-    def apply(self, df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    def partial(self, df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
         aggs = [_MERGES[merge](contribution).alias(name) for name, (contribution, merge) in self.fields.items()]
-        out = df.groupBy(*group_cols).agg(*aggs)
+        return df.groupBy(*group_cols).agg(*aggs)
+
+    def merged(self, accs: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+        return accs.groupBy(*group_cols).agg(*[_REMERGES[merge](name).alias(name) for name, (_, merge) in self.fields.items()])
+
+    def finished(self, accs: DataFrame, group_cols: Sequence[str]) -> DataFrame:
         for name, expr in self.result.items():
-            out = out.withColumn(name, expr)
-        return out
+            accs = accs.withColumn(name, expr)
+        return accs
+
+    def apply(self, df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+        return self.finished(self.partial(df, group_cols), group_cols)
 
 
 @dataclass
@@ -68,37 +85,41 @@ class PandasAccumulator:
     acc_schema: T.StructType
     result_schema: T.StructType
 
-    def apply(self, df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-        group_cols = list(group_cols)
+    def _schema(self, df: DataFrame, group_cols: Sequence[str], values: T.StructType) -> T.StructType:
+        return T.StructType([df.schema[c] for c in group_cols] + list(values.fields))
+
+    def partial(self, df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+        """One accumulator per group and Arrow batch: a task holds one batch at a time."""
+        group_cols, add, names = list(group_cols), self.add, self.acc_schema.names
         rows = df.select(*group_cols, *self.input_cols)
-        key_fields = [rows.schema[c] for c in group_cols]
-        partial_schema = T.StructType(key_fields + list(self.acc_schema.fields))
-        out_schema = T.StructType(key_fields + list(self.result_schema.fields))
-        add, merge, result = self.add, self.merge, self.result
-        acc_names = [f.name for f in self.acc_schema.fields]
-        out_names = [f.name for f in self.result_schema.fields]
-
-        def partials(batches):
-            # One accumulator row per group and Arrow batch: a task holds one
-            # batch at a time and only accumulators cross the shuffle.
+
+        def added(batches):
             for pdf in batches:
-                if pdf.empty:
-                    continue
-                accs = add(pdf.groupby(group_cols, sort=False, dropna=False))
-                yield accs.reset_index()[[*group_cols, *acc_names]]
+                if not pdf.empty:
+                    yield add(pdf.groupby(group_cols, sort=False, dropna=False)).reset_index()[[*group_cols, *names]]
+
+        return rows.mapInPandas(added, self._schema(rows, group_cols, self.acc_schema))
+
+    def _merged(self, accs: DataFrame, group_cols: Sequence[str], finish: Callable, values: T.StructType) -> DataFrame:
+        group_cols, merge, names = list(group_cols), self.merge, values.names
 
         def finals(batches):
             # All accumulators of a group are in this partition after the shuffle.
             frames = [b for b in batches if not b.empty]
-            if not frames:
-                return
-            accs = pd.concat(frames, ignore_index=True)
-            merged = merge(accs.groupby(group_cols, sort=False, dropna=False))
-            yield result(merged).reset_index()[[*group_cols, *out_names]]
-
-        return (rows.mapInPandas(partials, partial_schema)
-                .repartition(*group_cols)
-                .mapInPandas(finals, out_schema))
+            if frames:
+                accs = merge(pd.concat(frames, ignore_index=True).groupby(group_cols, sort=False, dropna=False))
+                yield finish(accs).reset_index()[[*group_cols, *names]]
+
+        return accs.repartition(*group_cols).mapInPandas(finals, self._schema(accs, group_cols, values))
+
+    def merged(self, accs: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+        return self._merged(accs, group_cols, lambda merged: merged, self.acc_schema)
+
+    def finished(self, accs: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+        return self._merged(accs, group_cols, self.result, self.result_schema)
+
+    def apply(self, df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+        return self.finished(self.partial(df, group_cols), group_cols)
 
 
 def window_aggregate(df: DataFrame, keys: Sequence[str], time_col: str, size_ms: int,

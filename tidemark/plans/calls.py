@@ -338,12 +338,12 @@ FROM c GROUP BY 1, 2, 3
 """
 
 
-def _window_size(rows: Column) -> Column:
+def window_size(rows: Column) -> Column:
     return F.size(rows).cast("long")
 
 
 def tumbling_process_window(spark: SparkSession, data_dir: str, size_ms: int = 5_000,
-                            window_function: Callable[[Column], Column] = _window_size) -> DataFrame:
+                            window_function: Callable[[Column], Column] = window_size) -> DataFrame:
     """Hand all calls of each station's arrival-time window to a function; by default it counts them.
 
     ``window_function`` receives the window's calls as an array of call structs

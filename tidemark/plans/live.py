@@ -11,19 +11,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.functions.text import trimmed_space_tokens
-from tidemark.functions.timecols import epoch_ms
+from tidemark.functions.timecols import MS_PER_DAY, epoch_ms, utc_day
 from tidemark.operators import enrich, words
 from tidemark.operators.dedup import one_per_key
-from tidemark.plans.calls import CALL_COLUMNS, FAIL, SUCCESS
+from tidemark.plans import sensors
+from tidemark.plans.calls import CALL_COLUMNS, FAIL, SUCCESS, window_size
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table
 from tidemark.streaming import stateful
-from tidemark.streaming.calls import hourly_talk_time_stream, longest_call_stream, window_count_stream
+from tidemark.streaming.accumulated import AccumulatedWindows
+from tidemark.streaming.calls import (hourly_talk_time_stream, longest_call_stream, window_count_stream,
+                                      window_function_stream)
 from tidemark.streaming.carried import FailureTimers, GapsToPrevious, RunningTotals
 from tidemark.streaming.replay import replay_in_parts
 from tidemark.streaming.sinks import AppendLog, UpsertLog, run_draining
@@ -111,6 +114,46 @@ def streaming_sliding_count(spark: SparkSession, data_dir: str, size_ms: int = 5
     return _arrival_counts(spark, data_dir, "live_sliding", size_ms, slide_ms)
 
 
+def streaming_process_window(spark: SparkSession, data_dir: str, size_ms: int = 5_000,
+                             window_function: Callable[[Column], Column] = window_size) -> DataFrame:
+    """A user function over all calls of a station's arrival-time window, once the window is closed."""
+    work = new_work_dir(spark, "live_process_window")
+    results = AppendLog(f"{work}/windows")
+    log = read_table(spark, data_dir, "station_log").select(*CALL_COLUMNS, epoch_ms("arrival_time").alias("arrived"))
+
+    def job(calls: DataFrame) -> DataStreamWriter:
+        windows = window_function_stream(calls, "arrived", size_ms, F.struct(*CALL_COLUMNS), window_function, "n")
+        return _each_batch(windows, work, results.write_batch)
+
+    replay_in_parts(log, "arrived", f"{work}/landing", job)
+    return results.rows(spark)
+
+
+def _readings(spark: SparkSession, data_dir: str, name: str, windows: Callable[[str], AccumulatedWindows],
+              readings: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``windows`` holds after all sensor readings came in as a stream."""
+    work = new_work_dir(spark, name)
+    held = windows(f"{work}/windows")
+    replay_in_parts(read_table(spark, data_dir, "sensor_readings"), "timestamp", f"{work}/landing",
+                    lambda rows: _each_batch(readings(rows), work, held))
+    return held.results(spark)
+
+
+def streaming_sensor_window_aggregate(spark: SparkSession, data_dir: str, size_ms: int = 60_000) -> DataFrame:
+    """The user-written mean of each sensor and minute, merged across batches and restarts."""
+    return _readings(spark, data_dir, "live_sensor_windows",
+                     lambda path: AccumulatedWindows(path, ["id"], "timestamp", size_ms, sensors.MEAN_TEMPERATURE),
+                     sensors.measured).select("id", "window_start", "window_end", "cnt", "total", "mean")
+
+
+def streaming_sensor_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and day: valid and faulty readings, mean and median, whenever the readings come."""
+    rows = _readings(spark, data_dir, "live_sensor_days",
+                     lambda path: AccumulatedWindows(path, ["id"], "timestamp", MS_PER_DAY, sensors.daily_readings()),
+                     lambda rows: rows)
+    return rows.select("id", utc_day("window_start").alias("day"), "readings", "faults", "mean", "median")
+
+
 def streaming_failure_timer_alert(spark: SparkSession, data_dir: str, timeout_ms: int = 5_000) -> DataFrame:
     """Callees that stay unreachable after a failed call, timed by when the calls arrived."""
     work = new_work_dir(spark, "live_timers")

@@ -113,7 +113,7 @@ def hourly_forecast(hours: DataFrame, target: int, half_life_days: float = 14.0,
         "sid", "all_seen", ((1 - F.pow(F.lit(ratio), F.col("oldest") + 1)) / (1 - ratio)).alias("days"))
     profile = by_hour.groupBy("hour").agg(F.sum("seen").alias("hour_seen"))
     profile = profile.select("hour", (F.col("hour_seen") / F.sum("hour_seen").over(Window.partitionBy())).alias("share"))
-    every = (levels.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))).cast("long"))
+    every = (levels.withColumn("hour", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(23).cast("long"))))
              .join(F.broadcast(profile), "hour", "left")  # 24 rows at most
              .join(by_hour.select("sid", "hour", "seen"), ["sid", "hour"], "left"))
     usual = F.col("all_seen") / F.col("days") * F.coalesce("share", F.lit(0.0))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import epoch_ms
@@ -64,3 +66,17 @@ def window_count_stream(calls: DataFrame, time_col: str, size_ms: int, slide_ms:
             .agg(F.count(F.lit(1)).alias("cnt"))
             .select(key, epoch_ms("window.start").alias("window_start"),
                     epoch_ms("window.end").alias("window_end"), "cnt"))
+
+
+def window_function_stream(calls: DataFrame, time_col: str, size_ms: int, row: Column, fn: Callable[[Column], Column],
+                           out_col: str, delay_ms: int = 0, key: str = "sid", dedup_key: str = "seq") -> DataFrame:
+    """``fn`` of all rows of each ``key`` and tumbling window, for append mode.
+
+    The state buffers a window's rows until the watermark, ``delay_ms`` behind the
+    latest ``time_col`` (epoch ms), passes its end; then ``fn`` gets them as one
+    array of ``row`` structs. Copies count once.
+    """
+    timed = event_time(one_per_key(calls, dedup_key), time_col, delay_ms)
+    return (timed.groupBy(F.window("event_time", f"{size_ms} milliseconds"), key).agg(F.collect_list(row).alias("rows"))
+            .select(key, epoch_ms("window.start").alias("window_start"), epoch_ms("window.end").alias("window_end"),
+                    fn(F.col("rows")).alias(out_col)))

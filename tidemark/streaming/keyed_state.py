@@ -62,6 +62,11 @@ class KeyedState:
         folders = [self._folder(version, bucket) for bucket, version in newest.items() if version is not None]
         return spark.read.parquet(*folders) if folders else None
 
+    def latest(self, spark: SparkSession) -> DataFrame | None:
+        """All keys and their newest values; None if nothing was stored."""
+        newest = max((v for versions in self._stored().values() for v in versions), default=-1)
+        return self.before(spark, newest + 1, range(self.buckets))
+
     def write_batch(self, values: DataFrame, batch_id: int, touched: Sequence[int]) -> None:
         """Store the batch's ``values`` (one row per key) over those of earlier batches."""
         spark = values.sparkSession
