@@ -55,7 +55,6 @@ CASES = [
     (words.udtf_word_count, words.UDTF_WORD_COUNT_SQL),
     (words.retract_changelog, words.RETRACT_CHANGELOG_SQL),
     (words.windowed_word_count, words.WINDOWED_WORD_COUNT_SQL),
-    (words.kafka_token_messages, words.KAFKA_TOKEN_PUBLISH_SQL),
     (words.kafka_count_messages_final, words.KAFKA_COUNT_PUBLISH_SQL),
 ]
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.plans import calls, ingest, words
+from tidemark.plans import calls, ingest, streams, words
 from tidemark.plans.feeds import connect_pairs_and_words
 
 from .duck import duck_rows
@@ -44,7 +44,7 @@ def test_bus_records_decode(spark, tmp_path):
     rows = [("word-lines", 0, 0, b"k", "é b".encode()), ("word-lines", 0, 1, None, None), ("call-events", 0, 0, None, b"\xff,1")]
     (spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary")
      .write.parquet(f"{tmp_path}/kafka_records.parquet"))
-    values = ingest.kafka_value_consume(spark, str(tmp_path))
+    values = streams.kafka_value_consume(spark, str(tmp_path))
     assert sorted(map(tuple, values.collect())) == [(0, 0, "é b"), (0, 1, None)]
     pairs = {(r.topic, r.offset): (r.key, r.value) for r in ingest.kafka_key_value_consume(spark, str(tmp_path)).collect()}
     assert pairs["word-lines", 0] == ("k", "é b") and pairs["word-lines", 1] == ("null", "null")

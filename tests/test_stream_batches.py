@@ -1,14 +1,19 @@
 """Stream jobs give the same rows however the input is cut into batches, also across a restart."""
 
+import json
 import time
 
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import one_per_key
+from tidemark.plans import streams, words
+from tidemark.sources.kafka import ConsumedOffsets
 from tidemark.streaming.calls import hourly_talk_time_stream
 from tidemark.streaming.sinks import AppendLog, UpsertLog, run_draining, run_until_done
 from tidemark.streaming.stateful import live_failure_alerts
 
+from .duck import assert_same_rows
+
 SCHEMA = "seq long, sid string, call_in string, call_type string, call_time long, duration long"
 HOUR = 3_600_000
 
@@ -57,3 +62,17 @@ def test_expired_timer_fires_before_a_later_call_cancels_it(spark, scratch):
                      .foreachBatch(log.write_batch), timeout_s=60)
         time.sleep(5)
     assert log.rows(spark).count() == 1
+
+
+def test_topic_jobs_store_offsets_and_all_records(spark, sf_dir, scratch):
+    records = spark.read.parquet(f"{sf_dir}/kafka_records.parquet").where("topic = 'word-lines'")
+    got = streams.kafka_value_consume(spark, sf_dir)
+    assert got.count() == records.count() and got.where("value IS NULL").count() == records.where("value IS NULL").count()
+    offsets = ConsumedOffsets(f"{scratch}/offsets")
+    for batch_id, rows in enumerate([[("a", 0, 5), ("a", 1, 2)], [("a", 0, 9), ("b", 0, 0)]]):
+        offsets.store(spark.createDataFrame(rows, "topic string, partition int, offset long"), batch_id)
+    assert json.loads(offsets.starting(spark)) == {"a": {"0": 10, "1": 3}, "b": {"0": 1}}
+
+
+def test_token_messages_equal_sql(spark, sf_dir):
+    assert_same_rows(streams.kafka_token_publish(spark, sf_dir), words.KAFKA_TOKEN_PUBLISH_SQL, sf_dir)

@@ -23,6 +23,7 @@ from tidemark.operators import enrich, lateness, routing, sequences, sketches, t
 from tidemark.operators.aggregates import count_accumulator, window_aggregate
 from tidemark.operators.ordered import DEFAULT_BLOCK_ROWS, running_sum
 from tidemark.sources.csv_table import register_view
+from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table
 
 CALL_COLUMNS = ["seq", "sid", "call_out", "call_in", "call_type", "call_time", "duration"]
@@ -248,9 +249,12 @@ FROM c
 
 
 def fail_call_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every call on output ``main``, plus a copy of each failed call on ``side``."""
-    df = calls(spark, data_dir, CALL_COLUMNS)
-    return routing.route_outputs(df, {"main": F.lit(True), "side": F.col("call_type") == F.lit(FAIL)})
+    """Every call goes to the folder of output ``main`` and a copy of each failed one to that of ``side``, in one pass."""
+    routed = routing.route_outputs(calls(spark, data_dir, CALL_COLUMNS),
+                                   {"main": F.lit(True), "side": F.col("call_type") == F.lit(FAIL)})
+    outputs = f"{new_work_dir(spark, 'call_outputs')}/outputs"
+    routed.write.partitionBy("output").parquet(outputs)
+    return spark.read.schema(routed.schema).parquet(outputs).select(routed.columns)
 
 
 FAIL_CALL_SIDE_OUTPUT_SQL = """

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.records import CALL_FIELDS
 from tidemark.operators import parse, words
+from tidemark.session import new_work_dir
 from tidemark.sources import kafka
-from tidemark.sources.csv_table import register_view
+from tidemark.sources.csv_table import register_view, schema_text
 from tidemark.sources.tables import read_table
 
+_LOG = logging.getLogger(__name__)
+
 CALL_TOPIC = "call-events"
 TEXT_TOPIC = "word-lines"
 
@@ -27,8 +32,10 @@ def ingest_call_lines(lines: DataFrame, on_error: str = "quarantine") -> tuple[D
 
 
 def call_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted call lines as typed calls, one row per line under its own seq."""
-    return ingest_call_lines(call_lines(spark, data_dir))[0]
+    """Write accepted call lines as a typed table, one row per line under its own seq, and the others to a quarantine."""
+    work = new_work_dir(spark, "call_ingest")
+    write_ingest(*ingest_call_lines(call_lines(spark, data_dir)), f"{work}/calls", f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/calls")
 
 
 def call_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,11 +66,13 @@ FROM q WHERE n >= 6 AND regexp_full_match(g[5], '[+-]?[0-9]+') AND regexp_full_m
 
 
 def call_csv_table_scan(spark: SparkSession, data_dir: str, name: str = "call_log_csv") -> DataFrame:
-    """Register the call lines as a table with declared f1..f6 columns and scan it by name."""
+    """Register the call lines as a table with declared f1..f6 columns, log its schema and scan it by name."""
     parsed = parse.strict_csv_fields(call_lines(spark, data_dir).select("seq", "line"))
     table = parse.accepted(parsed).select("seq", "f1", "f2", "f3", "f4", "f5", "f6")
     register_view(table, name)
-    return spark.table(name)
+    found = spark.table(name)
+    _LOG.info("table %s: %s", name, schema_text(found))
+    return found
 
 
 CALL_CSV_TABLE_SCAN_SQL = """
@@ -80,12 +89,6 @@ def kafka_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "kafka_records")
 
 
-def kafka_value_consume(spark: SparkSession, data_dir: str, topic: str = TEXT_TOPIC) -> DataFrame:
-    """Delivered records of the text topic as (partition, offset, UTF-8 value); keys ignored."""
-    records = kafka.of_topic(kafka_records(spark, data_dir), topic)
-    return records.select("partition", "offset", kafka.utf8_text("value").alias("value"))
-
-
 def kafka_key_value_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered record with key and value decoded; a null becomes the text ``null``."""
     return kafka_records(spark, data_dir).select(

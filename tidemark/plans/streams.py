@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.functions.timecols import epoch_ms
+from tidemark.operators import words as word_ops
 from tidemark.operators.dedup import one_per_key
 from tidemark.plans import ingest as ingest_jobs
 from tidemark.session import new_work_dir
@@ -34,12 +35,12 @@ def _stored_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
             .parquet(table_path(data_dir, table) + "*"))
 
 
-def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running count per non-empty token of landed lines; the final state per word."""
+def streaming_word_count(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
+    """Running count per non-empty token of lines that land in a folder, with a stop between; the final state per word."""
     work = new_work_dir(spark, "streaming_word_count")
     log = UpsertLog(f"{work}/counts", ["word"])
-    run_until_done(stream_words.count_writer(_stored_stream(spark, data_dir, "text_lines"), log, f"{work}/checkpoint",
-                                             drop_empty=True))
+    replay_in_parts(read_table(spark, data_dir, "text_lines").select("seq", "line"), "seq", f"{work}/landing",
+                    lambda lines: stream_words.count_writer(lines, log, f"{work}/checkpoint", drop_empty=True), parts)
     return log.latest(spark)
 
 
@@ -83,6 +84,42 @@ def kafka_exactly_once_publish(spark: SparkSession, data_dir: str, parts: int =
     return topic.rows(spark, with_batch=True).select("batch_id", "key", "value")
 
 
+def kafka_value_consume(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
+    """Records of the text topic as delivered: partition, offset and the value as UTF-8 text; keys ignored.
+
+    The offsets consumed are stored with each batch, so a restart goes on behind them.
+    """
+    work = new_work_dir(spark, "topic_values")
+    values, offsets = AppendLog(f"{work}/values"), kafka.ConsumedOffsets(f"{work}/offsets")
+
+    def consume(batch: DataFrame, batch_id: int) -> None:
+        values.write_batch(batch.select("partition", "offset", kafka.utf8_text("value").alias("value")), batch_id)
+        offsets.store(batch, batch_id)
+
+    def job(records: DataFrame) -> DataStreamWriter:
+        topic = kafka.of_topic(records, ingest_jobs.TEXT_TOPIC)
+        return topic.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(consume)
+
+    replay_in_parts(read_table(spark, data_dir, "kafka_records"), "offset", f"{work}/landing", job, parts)
+    return values.rows(spark)
+
+
+def kafka_token_publish(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
+    """One message without a key per token of the arriving lines, with the line's seq and the token's position.
+
+    A batch that is repeated replaces its own messages.
+    """
+    work = new_work_dir(spark, "token_messages")
+    topic = AppendLog(f"{work}/topic")
+
+    def job(lines: DataFrame) -> DataStreamWriter:
+        tokens = word_ops.tokens(lines, keep=("seq",), with_pos=True).withColumnRenamed("word", "value")
+        return tokens.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(topic.write_batch)
+
+    replay_in_parts(read_table(spark, data_dir, "text_lines").select("seq", "line"), "seq", f"{work}/landing", job, parts)
+    return topic.rows(spark).select("seq", "pos", "value")
+
+
 def kafka_stream_word_count(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
     """Non-empty token counts over the text topic's records, each stored record once."""
     work = new_work_dir(spark, "topic_word_count")

@@ -15,16 +15,30 @@ from tidemark.functions.text import trimmed_space_tokens
 from tidemark.functions.timecols import epoch_ms
 from tidemark.operators import sketches, words
 from tidemark.operators.ordered import DEFAULT_BLOCK_ROWS
+from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table
+from tidemark.sources.text_files import read_text_files
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "text_lines")
 
 
+def count_landed_words(spark: SparkSession, landing: str, table: str) -> DataFrame:
+    """Count the tokens of all text files below ``landing`` and write the counts as the Parquet table ``table``."""
+    counts = words.word_count(words.tokens(read_text_files(spark, landing, line_end="\n")))
+    counts.write.mode("overwrite").parquet(table)
+    return spark.read.schema(counts.schema).parquet(table)
+
+
 def batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One final count per distinct token, the empty token included."""
-    return words.word_count(words.tokens(text_lines(spark, data_dir).select("line")))
+    """One final count per distinct token, the empty token included.
+
+    The stored lines are landed as text files, which the job then reads.
+    """
+    work = new_work_dir(spark, "word_count")
+    text_lines(spark, data_dir).select("line").write.text(f"{work}/landing")
+    return count_landed_words(spark, f"{work}/landing", f"{work}/counts")
 
 
 # Java-style split in DuckDB: '' -> [''], spaces only -> [], else split(rtrim(line, ' '), ' ').
@@ -141,18 +155,12 @@ def approx_top_words(spark: SparkSession, data_dir: str, k: int = 100, capacity:
     return sketches.heavy_hitters(toks, "word", k, capacity, "cnt")
 
 
-def kafka_token_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One keyless message per token occurrence: seq, position and the token as value."""
-    toks = words.tokens(text_lines(spark, data_dir), keep=("seq",), with_pos=True)
-    return toks.select("seq", "pos", F.col("word").alias("value"))
-
-
 KAFKA_TOKEN_PUBLISH_SQL = _DUCK_TOKENS + "SELECT seq, pos, word AS value FROM tok"
 
 
 def kafka_count_messages_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest keyed message per word: key the word, value its total count as text."""
-    counts = batch_word_count(spark, data_dir)
+    counts = words.word_count(words.tokens(text_lines(spark, data_dir).select("line")))
     return counts.select(F.col("word").alias("key"), F.col("cnt").cast("string").alias("value"))
 
 

@@ -7,10 +7,13 @@ they serve a live ``readStream.format("kafka")`` and a stored copy alike.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import one_per_key
+from tidemark.streaming.sinks import UpsertLog
 
 RECORD_ID = ("topic", "partition", "offset")
 
@@ -33,6 +36,28 @@ def subscribe(spark: SparkSession, bootstrap_servers: str, topic: str, group_id:
     return reader.load()
 
 
+class ConsumedOffsets:
+    """The next offset per partition that a consumer group is to read, stored batch by batch.
+
+    A query's checkpoint resumes that query alone. These offsets also serve a new one:
+    pass :meth:`starting` to :func:`subscribe`.
+    """
+
+    def __init__(self, path: str):
+        self.state = UpsertLog(path, ["topic", "partition"], compact_every=100)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Note the records of ``batch`` as consumed."""
+        self.state.write_batch(batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next")), batch_id)
+
+    def starting(self, spark: SparkSession) -> str:
+        """Where to go on, as Kafka's ``startingOffsets``."""
+        found: dict[str, dict[str, int]] = {}
+        for row in self.state.latest(spark).collect():  # one row per partition
+            found.setdefault(row.topic, {})[str(row.partition)] = row.next
+        return json.dumps(found, sort_keys=True)
+
+
 def utf8_text(c: Column | str) -> Column:
     """Bytes decoded as UTF-8; each malformed sequence becomes U+FFFD; null stays null."""
     c = F.col(c) if isinstance(c, str) else c

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of a file or folder of text files, as column ``line``."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+def read_text_files(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """Every line of a file or folder of text files, as column ``line``.
+
+    Without ``line_end`` a line feed, a carriage return or both end a line.
+    """
+    return spark.read.text(path, lineSep=line_end).withColumnRenamed("value", "line")
 
 
 def read_text_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
