@@ -45,6 +45,18 @@ def test_page_furniture_goes():
     assert html_text.main_text(html_text.page_blocks(None), blocks) == ""
 
 
+@pytest.mark.parametrize("html,text", [
+    ("<article><p class='notice'>Note<p>Main text</article>", "Main text"),
+    ("<article><ul><li>One<li class=share>Tweet<li>Two</ul>Rest</article>", "One Two Rest"),
+    ("<article><h2 id='menu-costs'>Menu costs</h2><p>Prices</article>", "Menu costs Prices"),
+    ("<article><table><tr><td>a<td class=ad>b<tr><td>c</table><dl><dt>d<dd class=promo>e<dt>f</dl></article>", "a c d f"),
+    ("<article><ul><li class=ad>a<ul><li>b</ul>c<li>d</ul></article>", "d"),
+    ("<article><p class=ad>a<div>b</div></article>", "b"),
+])
+def test_elements_end_where_their_end_tag_is_left_out(html, text):
+    assert html_text.main_text(html_text.page_blocks(html), []) == text
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = np.random.default_rng(0)
     for _ in range(50):
