@@ -41,11 +41,22 @@ def text_part(text: Column) -> Column:
                             F.lit(None).cast("string").alias("ref"), F.lit(None).cast("int").alias("units")))
 
 
-def _visit_text(part: Column) -> Column:
-    """What a part contributes to the text: escaped text, or the placeholder of its kind."""
-    kind = F.coalesce(part["kind"], F.lit("text"))
-    return F.when(kind == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), F.regexp_replace(kind, r"\W", "_"), F.lit("|>")))
+def _visit_text(parts: Column) -> Column:
+    """The text of a message: escaped text, and for each attachment the placeholder of its kind.
+
+    Neighbouring text parts are joined before they are escaped, since a control
+    string may be spread over several of them.
+    """
+    def visit(state: Column, part: Column) -> Column:
+        kind = F.coalesce(part["kind"], F.lit("text"))
+        is_text = kind == "text"
+        placeholder = F.concat(F.lit("<|"), F.regexp_replace(kind, r"\W", "_"), F.lit("|>"))
+        return F.struct(
+            F.when(is_text, state["done"]).otherwise(F.concat(state["done"], escape(state["open"]), placeholder)).alias("done"),
+            F.when(is_text, F.concat(state["open"], F.coalesce(part["text"], F.lit("")))).otherwise("").alias("open"))
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    return F.aggregate(parts, start, visit, lambda state: F.concat(state["done"], escape(state["open"])))
 
 
 def _visit_attachment(part: Column, tokens_per_unit: Mapping[str, int]) -> Column:
@@ -75,7 +86,7 @@ def format_chats(messages: DataFrame, loss_roles: Sequence[str] = ("assistant",)
     turns = messages.select(
         "conv_id", "turn", role.alias("role"),
         F.concat(F.lit(TURN), escape(role), F.lit(BODY)).alias("head"),
-        F.array_join(F.transform(parts, _visit_text), "").alias("body"),
+        _visit_text(parts).alias("body"),
         F.transform(F.filter(parts, lambda p: p["kind"] != "text"),
                     lambda p: _visit_attachment(p, tokens_per_unit)).alias("attachments"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "body", "attachments")
