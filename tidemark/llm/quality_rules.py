@@ -1,7 +1,7 @@
 """Quality rules whose limits follow the corpus instead of fixed cut-offs.
 
 Every document is measured once. Quantile sketches of the measures are kept per
-language and source; they merge, so a small group borrows the sketch of its
+language and source; they merge, so a small group borrows from the sketch of its
 language and limits need no second look at the texts. A document fails a rule
 when its value lies far above the middle half of its group.
 """
@@ -75,12 +75,13 @@ def _ratio(name: str):
     return F.col(over) / F.greatest(F.col(under), F.lit(1))
 
 
-def group_limits(rows: DataFrame, reach: float = 3.0, min_rows: int = 200) -> DataFrame:
+def group_limits(rows: DataFrame, reach: float = 3.0, borrowed_rows: int = 200) -> DataFrame:
     """Upper limit of each measure per language and source: lang, source, limit_<measure>.
 
     The limit stands ``reach`` times the distance between the quartiles above
-    the upper one. A group of fewer than ``min_rows`` rows takes the merged
-    sketch of its language. Only sketches are shuffled.
+    the upper one. A small group says little about its quartiles, so they are drawn
+    towards those of its language's merged sketch, as if that stood for
+    ``borrowed_rows`` rows of the group. Only sketches are shuffled.
     """
     sketches = rows.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("rows"), *[F.kll_sketch_agg_double(_ratio(m)).alias(m) for m in MEASURES])
@@ -90,8 +91,10 @@ def group_limits(rows: DataFrame, reach: float = 3.0, min_rows: int = 200) -> Da
     joined = sketches.join(languages, sketches["lang"].eqNullSafe(languages["of_lang"]))
 
     def limit(name: str):
-        sketch = F.when(F.col("rows") >= min_rows, F.col(name)).otherwise(F.col(f"all_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        own, common = ([F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75)]
+                       for sketch in (name, f"all_{name}"))
+        share = F.col("rows") / (F.col("rows") + borrowed_rows)
+        low, high = (a * share + b * (1 - share) for a, b in zip(own, common, strict=True))
         return (high + reach * F.greatest(high - low, F.lit(MEASURES[name][2]))).alias(f"limit_{name}")
 
     return joined.select("lang", "source", *[limit(m) for m in MEASURES])
