@@ -179,7 +179,9 @@ def _ranges(pages: DataFrame) -> list[tuple[tuple, tuple]]:
     Reads urls and ids alone; one pair per task comes to the driver.
     """
     order = F.struct("host", "path", "page_id")
-    ranges = (pages.select("host", "path", "page_id").repartitionByRange("host", "path", "page_id")
+    # The number is given, or Spark would merge ranges by the size of the urls, not of the pages.
+    number = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = (pages.select("host", "path", "page_id").repartitionByRange(number, "host", "path", "page_id")
               .groupBy(F.spark_partition_id()).agg(F.min(order).alias("first"), F.max(order).alias("last")))
     return sorted((_key(*r.first), _key(*r.last)) for r in ranges.select("first", "last").collect())
 
