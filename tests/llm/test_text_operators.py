@@ -128,6 +128,18 @@ def test_pieces_equal_the_library():
         assert sentencepieces.decode(model, ids) == text
 
 
+def test_word_table_is_limited_by_characters(monkeypatch):
+    monkeypatch.setattr(sentencepieces, "_KNOWN_CHARS", 50_000)
+    encoder = sentencepieces.Encoder(sentencepieces.PieceModel(sentencepieces.default_model()))
+    rng = np.random.default_rng(6)
+    # Made-up lines of ideographs without spaces, each one word for the table.
+    for _ in range(60):
+        line = "".join(map(chr, rng.integers(0x4E00, 0x9F00, 3000)))
+        ids, _ = encoder.encode([line])
+        assert sentencepieces.decode(encoder.model, ids) == line
+        assert encoder.known_chars <= 54_000 and len(encoder.known) <= 20
+
+
 def test_quality_counts():
     text = "a b c a b c\nx #\nx #\n \n"
     assert dict(zip(quality_rules.COUNTS, quality_rules.measure(text), strict=True)) == {

@@ -28,7 +28,8 @@ SPACE = "▁"
 # Spaces belong to the word behind them; a line break is never part of a piece.
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 _TEXT_CHARS = 1_000_000
-_KNOWN_WORDS = 400_000
+# The table of known words is emptied beyond either limit; without spaces a whole line is one word.
+_KNOWN_WORDS, _KNOWN_CHARS = 400_000, 8_000_000
 _LATE = np.iinfo(np.int64).max
 
 
@@ -197,6 +198,7 @@ class Encoder:
 
     def _forget(self) -> None:
         self.known = _Numbers()
+        self.known_chars = 0
         self.flat, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -269,7 +271,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and where each text's ids end."""
-        if len(self.known) > _KNOWN_WORDS:
+        if len(self.known) > _KNOWN_WORDS or self.known_chars > _KNOWN_CHARS:
             self._forget()
         find, before = self.known.__getitem__, len(self.known)
         numbers = []
@@ -278,6 +280,7 @@ class Encoder:
             numbers.append(np.fromiter(map(find, words), np.int64, len(words)))
         counts = list(map(len, numbers))
         if fresh := list(islice(self.known, before, None)):
+            self.known_chars += sum(map(len, fresh))
             flat, ends = self.encode_words(fresh)
             self.ends = np.concatenate((self.ends, ends + len(self.flat)))
             self.flat = np.concatenate((self.flat, flat))
