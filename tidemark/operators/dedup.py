@@ -18,7 +18,8 @@ from pyspark.sql.types import IntegralType
 from tidemark.streaming.offsets import one_per_offset
 
 
-def one_per_key(df: DataFrame, keys: Sequence[str] | str, identical_copies: bool = False) -> DataFrame:
+def one_per_key(df: DataFrame, keys: Sequence[str] | str, identical_copies: bool = False,
+                as_ranges: bool = True) -> DataFrame:
     """One row per distinct ``keys``.
 
     When rows sharing the keys are known to be identical copies, pass
@@ -30,10 +31,12 @@ def one_per_key(df: DataFrame, keys: Sequence[str] | str, identical_copies: bool
     (:mod:`tidemark.streaming.offsets`), so the state stays small on an endless
     stream. Other keys are kept one by one; for long-running jobs choose the
     disk-backed state store (``spark.sql.streaming.stateStore.providerClass``).
+    Spark allows one stateful Python function per stream, so pass ``as_ranges=False``
+    where another one follows.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if identical_copies and not df.isStreaming:
         return df.distinct()
-    if df.isStreaming and isinstance(df.schema[keys[-1]].dataType, IntegralType):
+    if as_ranges and df.isStreaming and isinstance(df.schema[keys[-1]].dataType, IntegralType):
         return one_per_offset(df, keys[-1], keys[:-1])
     return df.dropDuplicates(keys)

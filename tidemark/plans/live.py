@@ -230,8 +230,11 @@ def live_failure_alert(spark: SparkSession, data_dir: str, timeout_ms: int = 5_0
     """Alerts per callee on the wall clock, also when no further calls arrive."""
     work = new_work_dir(spark, "live_alerts")
     alerts = AppendLog(f"{work}/alerts")
-    replay_in_parts(read_table(spark, data_dir, "station_log").select(*CALL_COLUMNS), "seq", f"{work}/landing",
-                    lambda calls: _each_batch(stateful.live_failure_alerts(one_per_key(calls, "seq"), timeout_ms),
-                                              work, alerts.write_batch),
+
+    def job(calls: DataFrame) -> DataStreamWriter:
+        once = one_per_key(calls, "seq", as_ranges=False)
+        return _each_batch(stateful.live_failure_alerts(once, timeout_ms), work, alerts.write_batch)
+
+    replay_in_parts(read_table(spark, data_dir, "station_log").select(*CALL_COLUMNS), "seq", f"{work}/landing", job,
                     parts=2, run=lambda writer: run_draining(writer, "1 second", settle_s=timeout_ms / 1000 + 3))
     return alerts.rows(spark)

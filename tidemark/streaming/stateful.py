@@ -50,7 +50,7 @@ def late_windows_stream(calls: DataFrame, key: str, time_col: str, delay_ms: int
     once expired, so an idle key keeps only its last open windows. Copies of
     a row (same ``dedup_col``) count once, in whichever batches they come.
     """
-    timed = event_time(one_per_key(calls, dedup_col) if dedup_col else calls, time_col, delay_ms)
+    timed = event_time(one_per_key(calls, dedup_col, as_ranges=False) if dedup_col else calls, time_col, delay_ms)
     fields = {f.name: f.dataType.simpleString() for f in calls.schema.fields}
     rec = [c for c in record_cols if c not in (key, time_col)]
     out_schema = (f"kind string, {key} {fields[key]}, window_start bigint, window_end bigint, cnt bigint, "
