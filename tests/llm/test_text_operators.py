@@ -2,7 +2,9 @@
 
 import hashlib
 import os
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -228,6 +230,43 @@ def test_language_model_predicts_words_of_any_rank_from_context(spark):
         assert got[0] - got[1] > 0.1 * got[2]
 
 
+def test_language_model_hardly_depends_on_tasks(spark):
+    # Made-up texts: 100 pairs of words that always stand together.
+    rng = np.random.default_rng(8)
+    rows = [(k, " ".join(f"a{p} b{p}" for p in rng.integers(0, 100, 150)), "en", "s") for k in range(800)]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("held_out", F.col("doc_id") % 10 == 0)
+    learnt = docs.where("not held_out")
+    vocabulary = language_model.frequent_words(language_model.count_words(learnt))
+    means = []
+    for tasks in (1, 16):
+        model = language_model.train(learnt.repartition(tasks), vocabulary, piece_tokens=50_000)
+        means.append(language_model.score_texts(docs, model).where("held_out").agg(F.sum("score") / F.sum("n_tokens")).first()[0])
+    assert means[0] == pytest.approx(means[1], abs=0.03)
+
+
+def test_rounds_cover_the_corpus_once():
+    for tokens in (0, 1, 10, 11, 1000):
+        slices = language_model._slices(tokens, 10)
+        assert slices[0][0] == 0 and slices[-1][1] == 1 and slices[0][1] * tokens <= 10
+        assert all(a[1] == b[0] for a, b in zip(slices, slices[1:], strict=False))
+
+
+def test_base_scores_equal_smoothed_frequencies(spark):
+    texts = ["A b\tb", "b \u00c9 \u00e9\x0bc", None, "", " \n ", "a\u00a0b c", "x" * 100_000, "A b\tb"]
+    rows = [(k, texts[k % len(texts)] if k < 40 else f"only{k} b", None, None) for k in range(60)]
+    split = {k: [w for w in re.split("[\x20\x09-\x0D]+", "".join(c.lower() if "A" <= c <= "Z" else c for c in t or "")) if w] + ["\n"]
+             for k, t, *_ in rows}
+    held = {k for k in split if zlib.crc32(str(k).encode()) % 10 == 0}
+    counts = Counter(w for k, words in split.items() if k not in held for w in words)
+    total = counts.total()
+    got = {r.doc_id: r for r in language_model.score_documents(spark.createDataFrame(rows, DOCS)).collect()}
+    assert held and len(got) == len(rows)
+    for k, words in split.items():
+        r = got[k]
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (k in held, len(words), sum(w in counts for w in words), total)
+        assert r.base_score == pytest.approx(sum(np.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in words))
+
+
 def test_classifier_on_held_out_documents(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{data}/labels.parquet").select("doc_id", "quality")

@@ -8,10 +8,12 @@ each weighted by its distance, add up to a prediction. It gives normalised
 probabilities of the class, of the number within the class and, for a rare word,
 of the word within its pool.
 
-Training runs where the text lies: every partition fits its own copy from the
-same start with batches of noise-contrastive steps, and each vector is averaged
-over the copies by how often it was used. The vectors of rare words are fitted
-and used pool by pool, so no task holds them all.
+Training goes over the text once, in rounds that each take a larger part of it.
+In a round, pieces of fixed size are learnt side by side with noise-contrastive
+steps from the same start, and each vector is averaged over the pieces by how
+often it was used. The size of the cluster therefore hardly changes a score, and
+more text gives a better model. The vectors of rare words are fitted and used
+pool by pool, so no task holds them all.
 """
 
 from __future__ import annotations
@@ -302,50 +304,92 @@ def _portions(column: pa.Array, characters: int = 1_000_000) -> Iterator[list[st
         yield part
 
 
-def train(documents: DataFrame, vocabulary: Vocabulary, rounds: int = 1, noise_words: int = 32,
+def _slices(tokens: int, piece_tokens: int, growth: int = 4) -> list[tuple[float, float]]:
+    """Bounds of the parts of a corpus that the rounds learn from: the first is one piece at most, each next bound ``growth`` times higher."""
+    bounds = [1.0]
+    while bounds[0] * tokens > piece_tokens:
+        bounds.insert(0, bounds[0] / growth)
+    return list(zip([0.0, *bounds], bounds))
+
+
+def train(documents: DataFrame, vocabulary: Vocabulary, piece_tokens: int = 1_000_000, noise_words: int = 32,
           step_tokens: int = 2048, rate: float = 0.1) -> LogBilinear:
-    """Fit the model on every token of ``documents``; its size follows the vocabulary."""
+    """Fit the model once on every token of ``documents`` (doc_id and text); its size follows the vocabulary.
+
+    Rounds learn from ever larger parts of the corpus. Within a round, pieces of
+    ``piece_tokens`` are learnt side by side from the same start, however many
+    tasks there are, and averaged; the next round starts from there.
+    """
     spark = documents.sparkSession
     model = LogBilinear.start(vocabulary)
-    for number in range(rounds):
-        sent = spark.sparkContext.broadcast(model)
-        blocks = -(-sum(map(len, model.parts)) // 2048)
+    size = model.inputs.shape[1]
+    scales = np.full(sum(map(len, model.parts)), 0.1, np.float32)
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
+    slices = _slices(vocabulary.tokens, piece_tokens)
+    for number, (low, high) in enumerate(slices):
+        sent = spark.sparkContext.broadcast((model, scales))
+        blocks = -(-len(scales) // 2048)
 
         def fit(batches: Iterator[pa.RecordBatch], sent=sent, number=number,
                 blocks=blocks) -> Iterator[pa.RecordBatch]:
-            first = sent.value
-            model = first.with_rows(np.concatenate(first.parts))
+            first, scales = sent.value
             rng = np.random.default_rng(number)
-            squares = [np.full(p.shape, 1e-2, np.float32) for p in model.parts]
-            used = [np.zeros(len(p), np.float32) for p in model.parts]
-            for batch in batches:
-                for texts in _portions(batch.column(0)):
+            start = np.column_stack((np.concatenate(first.parts), scales))
+            sums, weights = np.zeros_like(start), np.zeros(len(start), np.float32)
+            ends = np.cumsum([len(p) for p in first.parts])[:-1]
+
+            def piece(portions: Iterator[list[str | None]]) -> bool:
+                model, learnt = first.with_rows(start[:, :-1].copy()), 0
+                squares = np.split(np.repeat(start[:, -1:] ** 2, size, axis=1), ends)
+                used = [np.zeros(len(p), np.float32) for p in model.parts]
+                for texts in portions:
                     _, _, numbers, context = _numbered(texts, model.vocabulary)
                     model.fit(context, numbers, squares, used, rng, noise_words, step_tokens, rate)
-            rows, weights = np.concatenate(model.parts), np.concatenate(used)
+                    learnt += len(numbers)
+                    if learnt >= piece_tokens:
+                        break
+                if learnt:
+                    # A short last piece has learnt less, so it counts for less.
+                    own = np.concatenate(used) * np.float32(learnt / piece_tokens)
+                    some = np.flatnonzero(own)
+                    rows = np.column_stack((np.concatenate(model.parts)[some],
+                                            np.sqrt(np.concatenate(squares)[some].mean(axis=1))))
+                    sums[some] += own[some, None] * rows
+                    weights[some] += own[some]
+                return learnt >= piece_tokens
+
+            portions = chain.from_iterable(_portions(batch.column(0), piece_tokens) for batch in batches)
+            while piece(portions):
+                pass
             for block in range(blocks):
-                places = np.arange(block, len(rows), blocks)
+                places = np.arange(block, len(sums), blocks)
                 places = places[weights[places] > 0]
                 if len(places):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([block]), *[pa.array([a.tobytes()], pa.binary()) for a in (
-                            places, weights[places], rows[places])]], ["block", "places", "weights", "rows"])
+                            places.astype(np.int32), weights[places],
+                            (sums[places] / weights[places, None]).astype(np.float16))]],
+                        ["block", "places", "weights", "rows"])
 
         def average(copies: pa.Table) -> pa.Table:
             places, weights, rows = (np.frombuffer(b"".join(copies[c].to_pylist()), kind) for c, kind in (
-                ("places", np.int64), ("weights", np.float32), ("rows", np.float32)))
+                ("places", np.int32), ("weights", np.float32), ("rows", np.float16)))
             found, place = np.unique(places, return_inverse=True)
             total = np.bincount(place, weights)
             rows = _summed(place, rows.reshape(len(places), -1) * weights[:, None], len(found)) / total[:, None]
             return pa.table({"places": pa.array([found.tobytes()], pa.binary()),
                              "rows": pa.array([rows.astype(np.float32).tobytes()], pa.binary())})
 
-        fitted = (documents.select("text").mapInArrow(fit, "block long, places binary, weights binary, rows binary")
+        part = documents.where((place >= low) & (place < high)).select("text")
+        pieces = max(1, round((high - low) * vocabulary.tokens / piece_tokens))
+        # Only the last and largest part is learnt where it lies, by no more tasks than it has pieces.
+        part = part.repartition(pieces) if number < len(slices) - 1 else part.coalesce(pieces)
+        fitted = (part.mapInArrow(fit, "block long, places binary, weights binary, rows binary")
                   .groupBy("block").applyInArrow(average, "places binary, rows binary").toArrow())
-        rows = np.concatenate(model.parts)
+        rows = np.column_stack((np.concatenate(model.parts), scales))
         for places, values in zip(fitted["places"].to_pylist(), fitted["rows"].to_pylist(), strict=True):
-            rows[np.frombuffer(places, np.int64)] = np.frombuffer(values, np.float32).reshape(-1, rows.shape[1])
-        model = model.with_rows(rows)
+            rows[np.frombuffer(places, np.int32)] = np.frombuffer(values, np.float32).reshape(-1, rows.shape[1])
+        model, scales = model.with_rows(rows[:, :-1]), rows[:, -1]
         sent.unpersist()
     return model
 
