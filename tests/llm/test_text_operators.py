@@ -277,6 +277,38 @@ def test_classifier_on_held_out_documents(spark):
     assert [r.score for r in blank] == [0.5, 0.5]
 
 
+def test_pooled_vector_is_the_mean_of_the_words():
+    vectors = quality_classifier.WordVectors.fit(["good text here", "good text there", "#1 $$ good"])
+    index = quality_classifier.index_vectors
+
+    def word_vector(word):
+        if word in vectors.places:
+            return vectors.table[vectors.places[word]]
+        look = vectors.places.get(quality_classifier.shape(word), vectors.places["unknown shape"])
+        return vectors.table[look] + index([word])[0]
+
+    find = quality_classifier._Finder(vectors.places)
+    for text in ("good text", "text unseen good words", "other", "&&&& \u57f7", "n" * 5000):
+        words = text.split()
+        # No word repeats here, so nothing is added for repetition.
+        want = np.mean([word_vector(w) for w in words], axis=0)
+        assert quality_classifier.pool(text, vectors, find) == pytest.approx(want, abs=1e-5)
+    assert not np.array_equal(*index(["first", "second"]))
+
+
+def test_classifier_with_odd_rows(spark):
+    rows = [(k, "plain words of a text " * 5 if k % 2 else "$$ ## && " * 9, None, None) for k in range(80)]
+    odd = [(200, None, None, None), (201, "", None, None), (202, " \n", None, None), (203, "word " * 50_000, None, None), (1, rows[1][1], None, None)]
+    docs = spark.createDataFrame([*rows, *odd], DOCS).withColumn("score", F.lit("clash")).withColumn("quality", F.lit("clash"))
+    labels = spark.createDataFrame([(k, k % 2) for k in range(80)] + [(None, 1), (5, None)], "doc_id long, quality int")
+    got = quality_classifier.score_documents(docs, labels).collect()
+    score = {r.doc_id: r.score for r in got}
+    assert len(got) == 85 and score[200] == score[201] == score[202]
+    assert all(r.predicted == r.doc_id % 2 for r in got if r.doc_id < 80)
+    assert quality_classifier.score_documents(docs.where("false"), labels).count() == 0
+    assert quality_classifier.drop_low_quality(docs, labels).columns == docs.columns
+
+
 def test_url_rules_and_reputation(spark):
     urls = ["http://example.net/en/1", "http://A.example.net/de/1", "x", None, "https://bad.test/1?q", "https://good.test/2"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")

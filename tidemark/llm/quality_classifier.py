@@ -25,23 +25,39 @@ from tidemark.llm.text import held_out
 from tidemark.sources.tables import read_table
 
 SIZE = 64
-# Documents that the classifier is fitted on at most, and words with a vector of their own.
+# Documents that the classifier is fitted on at most.
 SAMPLE_DOCUMENTS = 6000
-FREQUENT_WORDS = 5000
-_NONZERO = 6
+_CODES = 1024
 WHOLE_TEXT = ("same word again", "few different words", "unknown shape")
+# Words whose places a task remembers, and their greatest length; others are looked up again.
 _KNOWN_WORDS = 500_000
+_KNOWN_LENGTH = 40
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def index_vector(feature: str) -> np.ndarray:
-    """The fixed random vector of a feature: a few entries of 1 or -1, drawn from its hash."""
-    rng = np.random.default_rng(zlib.crc32(feature.encode()))
-    out = np.zeros(SIZE, np.float32)
-    out[rng.choice(SIZE, _NONZERO, replace=False)] = rng.choice([-1, 1], _NONZERO)
+def _codebook() -> np.ndarray:
+    """Fixed sparse rows of entries 1 and -1, in three groups of ``_CODES``."""
+    rng = np.random.default_rng(11)
+    out = np.zeros((3 * _CODES, SIZE), np.float32)
+    for row in out:
+        row[rng.choice(SIZE, 2, replace=False)] = rng.choice([-1, 1], 2)
     return out
 
 
+CODEBOOK = _codebook()
+
+
+def code_rows(hashes: np.ndarray) -> np.ndarray:
+    """The three rows of the codebook, one of each group, that add up to the index vector of each hash."""
+    return np.stack([(hashes >> 10 * k) % _CODES + k * _CODES for k in range(3)])
+
+
+def index_vectors(features: list[str]) -> np.ndarray:
+    """The fixed random vector of each feature, made from its hash alone."""
+    hashes = np.fromiter((zlib.crc32(f.encode()) for f in features), np.int64, len(features))
+    return CODEBOOK[code_rows(hashes)].sum(axis=0)
+
+
 def shape(word: str) -> str:
     """What a word looks like apart from its letters: case, length and the marks it holds."""
     letters = "".join(_LETTERS.findall(word))
@@ -52,34 +68,39 @@ def shape(word: str) -> str:
 
 @dataclass
 class WordVectors:
-    """Vectors of frequent words, of shapes for all other words, and of three marks for the whole text."""
+    """Vectors of three marks for the whole text, of the words of the training texts and of shapes, then the codebook.
+
+    Any other word has its shape's vector plus its own index vector.
+    """
 
     places: dict[str, int]
     table: np.ndarray
 
     @classmethod
     def fit(cls, texts: list[str]) -> WordVectors:
-        counts = Counter(w for t in texts for w in t.split())
-        frequent = [w for w, _ in sorted(counts.items(), key=lambda p: (-p[1], p[0]))[:FREQUENT_WORDS]]
-        names = dict.fromkeys([*frequent, *sorted({shape(w) for w in counts}), *WHOLE_TEXT])
+        counts = Counter(w for t in texts for w in set(t.split()))
+        # A word of a single text says nothing about other texts but by its shape and hash.
+        common = sorted(w for w, c in counts.items() if c > 1)
+        names = dict.fromkeys([*WHOLE_TEXT, *common, *sorted({shape(w) for w in counts})])
         places = {name: k for k, name in enumerate(names)}
-        index = np.stack([index_vector(name) for name in names])
+        index = index_vectors(list(names))
         around = np.zeros(index.shape)
         find = _Finder(places)
         for text in texts:
             at = np.fromiter(map(find.__getitem__, text.split()), np.int64)
+            at = np.where(at < len(places), at, at >> 32)
             pairs, times = np.unique(at[:-1] * len(places) + at[1:], return_counts=True)
             left, right = pairs // len(places), pairs % len(places)
             np.add.at(around, left, index[right] * times[:, None])
             np.add.at(around, right, index[left] * times[:, None])
         around /= np.maximum(np.linalg.norm(around, axis=1, keepdims=True), 1e-9)
         looks = np.zeros(index.shape)
-        looks[:len(frequent)] = index[[places[shape(w)] for w in frequent]]
-        return cls(places, (index + looks + around).astype(np.float32))
+        looks[[places[w] for w in common]] = index[[places[shape(w)] for w in common]]
+        return cls(places, np.concatenate((index + looks + around, CODEBOOK)).astype(np.float32))
 
 
 class _Finder(dict):
-    """The place of each word met so far: its own, its shape's, or that of unknown shapes."""
+    """The place of each word with a vector of its own; for others, that of the shape and, in the lower 32 bits, the hash."""
 
     def __init__(self, places: dict[str, int]):
         super().__init__()
@@ -88,8 +109,8 @@ class _Finder(dict):
     def __missing__(self, word: str) -> int:
         place = self.places.get(word)
         if place is None:
-            place = self.places.get(shape(word), self.places["unknown shape"])
-        if len(self) < _KNOWN_WORDS:
+            place = self.places.get(shape(word), self.places["unknown shape"]) << 32 | zlib.crc32(word.encode())
+        if len(self) < _KNOWN_WORDS and len(word) <= _KNOWN_LENGTH:
             self[word] = place
         return place
 
@@ -99,7 +120,10 @@ def pool(text: str | None, vectors: WordVectors, find: _Finder) -> np.ndarray:
     words = (text or "").split()
     if not words:
         return np.zeros(SIZE, np.float32)
-    used = np.bincount(np.fromiter(map(find.__getitem__, words), np.int64, len(words)))
+    found = np.fromiter(map(find.__getitem__, words), np.int64, len(words))
+    own = len(vectors.places)
+    new = found[found >= own]
+    used = np.bincount(np.concatenate((found[found < own], new >> 32, own + code_rows(new & 0xFFFFFFFF).ravel())))
     some = np.flatnonzero(used)
     again = sum(map(str.__eq__, words, words[1:])) / len(words)
     few = max(0.0, 1 - len(set(words)) / len(words) ** 0.9)
@@ -201,7 +225,11 @@ def add_scores(documents: DataFrame, classifier: tuple[WordVectors, Network], co
 
 
 def score_documents(documents: DataFrame, labels: DataFrame, folds: int = 5, limit: float = 0.3) -> DataFrame:
-    """doc_id, held_out, score and predicted (1 from ``limit`` on) of every row of ``documents``."""
+    """doc_id, held_out, score and predicted (1 from ``limit`` on) of every row of ``documents``.
+
+    Null, empty and blank texts are alike: they have no words and share one
+    score. Repeated rows are scored each; other columns are ignored.
+    """
     classifier = fit_classifier(documents, labels, folds)
     rows = documents.select("doc_id", held_out(F.col("doc_id"), folds).alias("held_out"), "text")
     return add_scores(rows, classifier).select(
@@ -214,6 +242,9 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_low_quality(documents: DataFrame, labels: DataFrame, limit: float = 0.3) -> DataFrame:
-    """The rows of ``documents`` that score at least ``limit``, all columns kept."""
+    """The rows of ``documents`` that score at least ``limit``, all columns kept.
+
+    Null, empty and blank texts share one score, so all of them stay or none.
+    """
     scored = add_scores(documents, fit_classifier(documents, labels), "__quality")
     return scored.where(F.col("__quality") >= limit).select(*documents.columns)
