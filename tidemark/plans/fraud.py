@@ -1,4 +1,4 @@
-"""Jobs for fraud teams over the call log: circles of contacts and cloned numbers."""
+"""Jobs for fraud teams over the call log: circles of contacts, weight in the call network and cloned numbers."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.components import connected_components
+from tidemark.operators.influence import influence
 from tidemark.operators.ordered import max_before
 from tidemark.plans.calls import SUCCESS, calls, station_log
 from tidemark.sources.tables import stored
@@ -37,6 +38,17 @@ def circles_of(made: DataFrame) -> DataFrame:
         F.col("node").alias("number"), F.col("root").alias("circle"), "members", "contacts")
 
 
+def subscriber_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of every number in the call network: it counts for more if numbers that count call it.
+
+    Calls are summed per pair of numbers first, so repeated calls cost nothing in the rounds.
+    """
+    made = (calls(spark, data_dir, ["call_out", "call_in", "call_type"])
+            .where((F.col("call_type") == F.lit(SUCCESS)) & (F.col("call_out") != F.col("call_in"))))
+    links = made.groupBy(F.col("call_out").alias("a"), F.col("call_in").alias("b")).agg(F.count(F.lit(1)).alias("n"))
+    return influence(links).select(F.col("node").alias("number"), F.col("links_in").alias("calls_in"), "score")
+
+
 def cloned_number_alerts(spark: SparkSession, data_dir: str, block_ms: int = HOUR_MS) -> DataFrame:
     """Calls that a number starts while an earlier one of it still runs at another station.
 
