@@ -31,6 +31,18 @@ def test_scores_of_a_hub_a_ring_and_a_dead_end(spark):
     assert influence(spark.createDataFrame([], "a string, b string, n long")).count() == 0
 
 
+def test_rounds_hand_on_one_number_per_link(spark, monkeypatch):
+    # A ring of hubs that all others call: adding up plainly what is handed on takes some eighty rounds.
+    links = {(f"n{k:03}", f"h{k % 5}"): 1 for k in range(300)} | {(f"h{k}", f"h{(k + 1) % 5}"): 2 for k in range(5)}
+    rounds = []
+    frame = type(rows := spark.createDataFrame([(*p, n) for p, n in links.items()], "a string, b string, n long"))
+    plain = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *args: rounds.append(1) or plain(df, *args))
+    got, want = {r.node: r.score for r in influence(rows).collect()}, solved(links)
+    assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k], rel=0.005) for k in want)
+    assert 0 < len(rounds) < 40
+
+
 def test_subscriber_influence_of_stored_calls(spark, odd_dir):
     rows = {r.seq: r for r in read_table(spark, odd_dir, "station_log").collect()}
     links: dict = {}

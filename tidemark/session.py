@@ -76,6 +76,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and context is not None:
         root = context.getCheckpointDir()
     if root:
+        if context is not None and not context.getCheckpointDir():
+            context.setCheckpointDir(root)
         return root.rstrip("/")
     master = context.master if context is not None else spark.conf.get("spark.master", "")
     if not master.startswith("local"):
