@@ -10,7 +10,7 @@ from tidemark.plans import streams, words
 from tidemark.sources.kafka import ConsumedOffsets
 from tidemark.streaming.calls import hourly_talk_time_stream
 from tidemark.streaming.sinks import AppendLog, UpsertLog, run_draining, run_until_done
-from tidemark.streaming.stateful import live_failure_alerts
+from tidemark.streaming.stateful import live_failure_alerts, triple_failure_stream
 
 from .duck import assert_same_rows
 
@@ -64,6 +64,22 @@ def test_expired_timer_fires_before_a_later_call_cancels_it(spark, scratch):
     assert log.rows(spark).count() == 1
 
 
+def test_many_users_share_state_and_match_alone(spark, scratch):
+    folder, log = f"{scratch}/logins", AppendLog(f"{scratch}/matches")
+    schema = "user_name string, seq long, event_time long, event_type string"
+    # Two failures of each user come in the first file and one in the second; only even users fail there.
+    first = [(f"u{k}", 2 * k + j, 100_000 + j, "type_1") for k in range(3000) for j in range(2)]
+    second = [(f"u{k}", 6000 + k, 110_000, f"type_{1 - k % 2}") for k in range(3000)]
+    for rows in (first, second, [("last", 9000, 900_000, "type_0")]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(schema).parquet(folder)
+        query = run_until_done(triple_failure_stream(stream).writeStream.option("checkpointLocation", f"{scratch}/checkpoint")
+                               .foreachBatch(log.write_batch))
+        assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= 1024
+    got = sorted((r.user_name, r.first_seq, r.second_seq, r.third_seq) for r in log.rows(spark).collect())
+    assert got == sorted((f"u{k}", 2 * k, 2 * k + 1, 6000 + k) for k in range(0, 3000, 2))
+
+
 def test_topic_jobs_store_offsets_and_all_records(spark, sf_dir, scratch):
     records = spark.read.parquet(f"{sf_dir}/kafka_records.parquet").where("topic = 'word-lines'")
     got = streams.kafka_value_consume(spark, sf_dir)

@@ -3,7 +3,8 @@
 Each operator is a function from a streaming DataFrame to a streaming
 DataFrame. Custom state uses ``applyInPandasWithState``: Spark shuffles the
 rows by key, keeps each key's state in the checkpointed state store, and calls
-the function once per key and micro-batch with that key's new rows.
+the function once per key and micro-batch with that key's new rows. Where keys are
+many and have few rows each, they are grouped by hash bucket instead.
 """
 
 from __future__ import annotations
@@ -13,13 +14,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.operators.dedup import one_per_key
 
 
+_BUCKETS = 1024
+
+
+def _in_buckets(rows: DataFrame, key: str) -> GroupedData:
+    """``rows`` by hash bucket of ``key``: one call of a Python function then serves many keys, far cheaper than a call each."""
+    return rows.withColumn("bucket", F.pmod(F.hash(key), F.lit(_BUCKETS))).groupBy("bucket")
+
+
 # --- allowed lateness ---------------------------------------------------------
 
 
@@ -105,57 +114,45 @@ def triple_failure_stream(logins: DataFrame, within_ms: int = 20_000, delay_ms:
                           failure: str = "type_1") -> DataFrame:
     """Three adjacent failed logins of a user within ``within_ms``, detected live.
 
-    Events are buffered per user until the watermark passes them, then released
-    in (event time, seq) order; the last two released events are kept, so
-    matches across micro-batches are found. Events behind the watermark on
+    Events are buffered until the watermark passes them, then released per user
+    in (event time, seq) order; a user's last two released events are kept, so
+    matches across micro-batches are found. Users share state in hash buckets. Events behind the watermark on
     arrival are dropped, as Spark drops late rows.
     """
     timed = event_time(logins.select("user_name", "seq", "event_time", "event_type"), "event_time", delay_ms, "__et")
     rows = timed.select("user_name", "seq", "__et", F.col("event_time").alias("t"),
                         F.coalesce(F.col("event_type") == F.lit(failure), F.lit(False)).alias("hit"))
-    state_schema = ("ctx_t array<bigint>, ctx_seq array<bigint>, ctx_hit array<boolean>, "
-                    "pend_t array<bigint>, pend_seq array<bigint>, pend_hit array<boolean>, last_wm bigint")
-    cols = ["t", "seq", "hit"]
-
-    def frame(ts, seqs, hits) -> pd.DataFrame:
-        return pd.DataFrame({"t": pd.Series(list(ts), dtype="int64"), "seq": pd.Series(list(seqs), dtype="int64"),
-                             "hit": pd.Series(list(hits), dtype="bool")})
-
-    def detect(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        if state.exists:
-            ct, cs, ch, pt, ps, ph, last_wm = state.get
-            ctx, pending = frame(ct, cs, ch), frame(pt, ps, ph)
-        else:
-            ctx, pending, last_wm = frame([], [], []), frame([], [], []), -1
-        new = [p[cols].astype({"t": "int64", "seq": "int64", "hit": "bool"}) for p in pdfs]
-        if new:
-            arrived = pd.concat(new, ignore_index=True)
-            # Rows at or behind the watermark already released are too late to order.
-            pending = pd.concat([pending, arrived[arrived["t"] > last_wm]], ignore_index=True)
+    fields = {"user_name": "object", "t": "int64", "seq": "int64", "hit": "bool"}
+    state_schema = "users array<string>, times array<bigint>, seqs array<bigint>, hits array<boolean>, last_wm bigint"
+
+    def detect(_key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        *kept, last_wm = state.get if state.exists else ([], [], [], [], -1)
+        kept = pd.DataFrame({c: pd.Series(list(v), dtype=kind) for (c, kind), v in zip(fields.items(), kept, strict=True)})
+        # Rows at or behind the watermark already released are too late to order.
+        new = [p.loc[p["t"] > last_wm, list(fields)].astype(fields) for p in pdfs if len(p)]
         wm = max(state.getCurrentWatermarkMs(), last_wm)
-        pending = pending.sort_values(["t", "seq"], kind="stable")
-        released = pending[pending["t"] <= wm]
-        pending = pending[pending["t"] > wm]
-        run = pd.concat([ctx, released], ignore_index=True)
-        # At most two rows come from earlier batches, so the third row of a match is always new.
-        hits, times = run["hit"].to_numpy(), run["t"].to_numpy()
-        third = 2 + np.flatnonzero(hits[2:] & hits[1:-1] & hits[:-2] & (times[2:] - times[:-2] < within_ms))
-        parts = {"first": run.iloc[third - 2], "second": run.iloc[third - 1], "third": run.iloc[third]}
-        ctx = run.iloc[-2:]
-        if len(pending) == 0 and (len(ctx) == 0 or int(ctx["t"].max()) + within_ms <= wm):
-            state.remove()
-        else:
-            state.update((ctx["t"].tolist(), ctx["seq"].tolist(), ctx["hit"].tolist(),
-                          pending["t"].tolist(), pending["seq"].tolist(), pending["hit"].tolist(), int(wm)))
-            wake = int(pending["t"].max()) if len(pending) else int(ctx["t"].max()) + within_ms
+        rows = pd.concat([kept, *new], ignore_index=True).sort_values(["user_name", "t", "seq"], kind="stable")
+        released, pending = rows[rows["t"] < wm], rows[rows["t"] >= wm]
+        users, times, hits = (released[c].to_numpy() for c in ("user_name", "t", "hit"))
+        # At most two rows of a user come from earlier batches, so the third row of a match is always new.
+        same = users[2:] == users[:-2]
+        third = 2 + np.flatnonzero(same & hits[2:] & hits[1:-1] & hits[:-2] & (times[2:] - times[:-2] < within_ms))
+        last_two = np.ones(len(released), bool)
+        last_two[:-2] = ~same
+        kept = pd.concat([released[last_two & (times + within_ms > wm)], pending], ignore_index=True)
+        if len(kept):
+            state.update((*[kept[c].tolist() for c in fields], int(wm)))
+            wake = int(pending["t"].min()) if len(pending) else int(kept["t"].max()) + within_ms
             state.setTimeoutTimestamp(max(wake, wm + 1))
+        elif state.exists:
+            state.remove()
         if len(third):
-            yield pd.DataFrame({"user_name": user,
-                                **{f"{p}_seq": rows["seq"].to_numpy() for p, rows in parts.items()},
-                                **{f"{p}_time": rows["t"].to_numpy() for p, rows in parts.items()}})
+            parts = {"first": released.iloc[third - 2], "second": released.iloc[third - 1], "third": released.iloc[third]}
+            yield pd.DataFrame({"user_name": users[third],
+                                **{f"{p}_seq": part["seq"].to_numpy() for p, part in parts.items()},
+                                **{f"{p}_time": part["t"].to_numpy() for p, part in parts.items()}})
 
-    return rows.groupBy("user_name").applyInPandasWithState(
+    return _in_buckets(rows, "user_name").applyInPandasWithState(
         detect, _TRIPLE_SCHEMA, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
 
 
