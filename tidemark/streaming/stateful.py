@@ -40,6 +40,7 @@ def event_time(df: DataFrame, ms_col: str, delay_ms: int, out_col: str = "event_
 
 
 _LATE_KINDS = ("count", "late")
+_ROWS_OUT = 10_000
 
 
 def late_windows_stream(calls: DataFrame, key: str, time_col: str, delay_ms: int, lateness_ms: int,
@@ -56,7 +57,8 @@ def late_windows_stream(calls: DataFrame, key: str, time_col: str, delay_ms: int
     (key, window_start, window_end, cnt) or ``late`` (``record_cols``).
 
     State per key holds the counts of its open windows; windows are dropped
-    once expired, so an idle key keeps only its last open windows. Copies of
+    once expired, so an idle key keeps only its last open windows. A key's rows are
+    taken piece by piece, so memory follows its windows and not its rows. Copies of
     a row (same ``dedup_col``) count once, in whichever batches they come.
     """
     timed = event_time(one_per_key(calls, dedup_col, as_ranges=False) if dedup_col else calls, time_col, delay_ms)
@@ -71,34 +73,33 @@ def late_windows_stream(calls: DataFrame, key: str, time_col: str, delay_ms: int
         open_counts = dict(zip(*state.get)) if state.exists else {}
         raw_wm = state.getCurrentWatermarkMs()
         wm = raw_wm if raw_wm > 0 else None
-        rows = pd.concat([p for p in pdfs], ignore_index=True)
-        t = rows[time_col].astype("int64").to_numpy()
-        last = t - np.mod(t, slide_ms)
         changed = set()
-        for j in range(per_row):
-            start = last - j * slide_ms
-            inside = start + size_ms > t
-            alive = inside if wm is None else inside & (start + size_ms - 1 + lateness_ms > wm)
-            for s_, n in zip(*np.unique(start[alive], return_counts=True)):
-                open_counts[int(s_)] = open_counts.get(int(s_), 0) + int(n)
-                changed.add(int(s_))
-        out = []
-        if changed:
-            starts = sorted(changed)
-            out.append(pd.DataFrame({"kind": "count", key: k[0], "window_start": starts,
-                                     "window_end": [s_ + size_ms for s_ in starts],
-                                     "cnt": [open_counts[s_] for s_ in starts]}))
+        for rows in pdfs:
+            t = rows[time_col].astype("int64").to_numpy()
+            last = t - np.mod(t, slide_ms)
+            for j in range(per_row):
+                start = last - j * slide_ms
+                inside = start + size_ms > t
+                alive = inside if wm is None else inside & (start + size_ms - 1 + lateness_ms > wm)
+                for s_, n in zip(*np.unique(start[alive], return_counts=True)):
+                    open_counts[int(s_)] = open_counts.get(int(s_), 0) + int(n)
+                    changed.add(int(s_))
+            if wm is not None:
+                late = rows[last + size_ms - 1 + lateness_ms <= wm]
+                if len(late):
+                    yield late[[key, time_col, *rec]].assign(kind="late").reindex(columns=columns)
+        starts = sorted(changed)
+        for at in range(0, len(starts), _ROWS_OUT):
+            some = starts[at:at + _ROWS_OUT]
+            yield pd.DataFrame({"kind": "count", key: k[0], "window_start": some,
+                                "window_end": [s_ + size_ms for s_ in some],
+                                "cnt": [open_counts[s_] for s_ in some]}).reindex(columns=columns)
         if wm is not None:
-            late = rows[last + size_ms - 1 + lateness_ms <= wm]
-            if len(late):
-                out.append(late[[key, time_col, *rec]].assign(kind="late"))
             open_counts = {s_: n for s_, n in open_counts.items() if s_ + size_ms - 1 + lateness_ms > wm}
         if open_counts:
             state.update((list(open_counts), list(open_counts.values())))
         else:
             state.remove()
-        if out:
-            yield pd.concat(out, ignore_index=True).reindex(columns=columns)
 
     return timed.select(key, time_col, *rec, "event_time").groupBy(key).applyInPandasWithState(
         step, out_schema, "starts array<bigint>, counts array<bigint>", "append", GroupStateTimeout.NoTimeout)
