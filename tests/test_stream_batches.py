@@ -3,6 +3,8 @@
 import json
 import time
 
+import pandas as pd
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import one_per_key
@@ -10,7 +12,7 @@ from tidemark.plans import streams, words
 from tidemark.sources.kafka import ConsumedOffsets
 from tidemark.streaming.calls import hourly_talk_time_stream
 from tidemark.streaming.sinks import AppendLog, UpsertLog, run_draining, run_until_done
-from tidemark.streaming.stateful import live_failure_alerts, triple_failure_stream
+from tidemark.streaming.stateful import late_windows_stream, live_failure_alerts, triple_failure_stream
 
 from .duck import assert_same_rows
 
@@ -80,6 +82,36 @@ def test_many_users_share_state_and_match_alone(spark, scratch):
     assert got == sorted((f"u{k}", 2 * k, 2 * k + 1, 6000 + k) for k in range(0, 3000, 2))
 
 
+def test_late_calls_leave_before_the_next_piece_is_read(spark, scratch, monkeypatch):
+    class State:
+        exists, get = True, ([], [])
+
+        def getCurrentWatermarkMs(self):
+            return 1_000_000
+
+        def update(self, value):
+            self.get = value
+
+    steps = []
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", lambda rows, step, *args: steps.append(step))
+    _land(spark, f"{scratch}/calls", [_call(0, 0)])
+    late_windows_stream(_stream(spark, f"{scratch}/calls"), "sid", "call_time", 2_000, 5_000, 10_000, 5_000,
+                        ["seq", "sid", "call_time"])
+    read, state = [], State()
+
+    def pieces():
+        for k in range(3):
+            read.append(k)
+            yield pd.DataFrame({"sid": "s", "call_time": [1_000, 2_000_001], "seq": [2 * k, 2 * k + 1]})
+
+    out = steps[0](("s",), pieces(), state)
+    assert next(out).seq.tolist() == [0] and read == [0]
+    rest = pd.concat(list(out))
+    assert rest[rest.kind == "late"].seq.tolist() == [2, 4]
+    assert dict(zip(*state.get, strict=True)) == {1_995_000: 3, 2_000_000: 3}
+    assert rest[rest.kind == "count"].cnt.tolist() == [3, 3]
+
+
 def test_topic_jobs_store_offsets_and_all_records(spark, sf_dir, scratch):
     records = spark.read.parquet(f"{sf_dir}/kafka_records.parquet").where("topic = 'word-lines'")
     got = streams.kafka_value_consume(spark, sf_dir)
