@@ -66,6 +66,19 @@ def test_expired_timer_fires_before_a_later_call_cancels_it(spark, scratch):
     assert log.rows(spark).count() == 1
 
 
+def test_many_callees_share_state_and_get_their_own_alerts(spark, scratch):
+    folder, log = f"{scratch}/calls", AppendLog(f"{scratch}/alerts")
+    # Every third callee answers after the failure.
+    calls = [(k, "s", f"c{k}", "fail", 0, 0) for k in range(3000)]
+    calls += [(3000 + k, "s", f"c{k}", "success", 0, 5) for k in range(0, 3000, 3)]
+    _land(spark, folder, calls)
+    query = run_draining(live_failure_alerts(_stream(spark, folder), timeout_ms=3_000).writeStream.outputMode("append")
+                         .option("checkpointLocation", f"{scratch}/checkpoint").foreachBatch(log.write_batch),
+                         "1 second", settle_s=6, timeout_s=90)
+    assert sorted(r.call_in for r in log.rows(spark).collect()) == sorted(f"c{k}" for k in range(3000) if k % 3)
+    assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= 1024
+
+
 def test_many_users_share_state_and_match_alone(spark, scratch):
     folder, log = f"{scratch}/logins", AppendLog(f"{scratch}/matches")
     schema = "user_name string, seq long, event_time long, event_type string"

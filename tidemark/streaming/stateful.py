@@ -165,35 +165,35 @@ def live_failure_alerts(calls: DataFrame, timeout_ms: int = 5_000, fail: str = "
 
     A failure arms a processing-time timeout when none is armed; any other call
     type cancels it; the timeout fires even if the callee sees no further calls,
-    as long as the query keeps triggering.
+    as long as the query keeps triggering. Callees share state in hash buckets.
     """
     rows = calls.where(F.col("call_in").isNotNull()).select("call_in", "seq", "call_type")
 
-    def track(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        callee = key[0]
-        if state.hasTimedOut:
-            deadline = state.get[0]
-            state.remove()
-            yield pd.DataFrame({"call_in": [callee], "alert_time": [deadline]})
-            return
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("seq")
-        armed = state.get[0] if state.exists else None
+    def track(_key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        callees, deadlines = state.get if state.exists else ([], [])
+        armed = pd.Series(list(deadlines), index=pd.Index(list(callees), dtype="object"), dtype="int64")
         now = int(time.time() * 1000)
-        if armed is not None and armed <= now:
-            # The timeout ran out before these calls, which take precedence over the engine's own signal.
-            yield pd.DataFrame({"call_in": [callee], "alert_time": [armed]})
-            armed = None
-        failed = (pdf["call_type"] == fail).to_numpy()
-        if not failed.all():
-            armed = None
-        if failed[-1] and armed is None:
-            armed = now + timeout_ms
-        if armed is None:
+        # Timeouts that ran out before these calls take precedence over them. The engine's signal may come a moment early.
+        due = armed <= (max(now, armed.min()) if state.hasTimedOut and len(armed) else now)
+        if due.any():
+            yield pd.DataFrame({"call_in": armed.index[due], "alert_time": armed[due].to_numpy()})
+            armed = armed[~due]
+        seen = []
+        for pdf in pdfs:
+            if len(pdf):
+                pdf = pdf.assign(failed=(pdf["call_type"] == fail).astype(bool)).sort_values("seq")
+                seen.append(pdf.groupby("call_in").agg(seq=("seq", "last"), last=("failed", "last"), all=("failed", "all")))
+        if seen:
+            calls = pd.concat(seen).sort_values("seq").groupby(level=0).agg({"last": "last", "all": "all"})
+            armed = armed[~armed.index.isin(calls.index[~calls["all"]])]
+            fresh = calls.index[calls["last"]].difference(armed.index)
+            armed = pd.concat([armed, pd.Series(now + timeout_ms, index=fresh, dtype="int64")])
+        if len(armed):
+            state.update((armed.index.tolist(), armed.tolist()))
+            state.setTimeoutDuration(max(1, int(armed.min()) - now))
+        elif state.exists:
             state.remove()
-        else:
-            state.update((armed,))
-            state.setTimeoutDuration(max(1, armed - now))
 
-    return rows.groupBy("call_in").applyInPandasWithState(
-        track, "call_in string, alert_time bigint", "deadline bigint", "append",
+    return _in_buckets(rows, "call_in").applyInPandasWithState(
+        track, "call_in string, alert_time bigint", "callees array<string>, deadlines array<bigint>", "append",
         GroupStateTimeout.ProcessingTimeTimeout)
