@@ -11,6 +11,7 @@ from tidemark.operators.dedup import one_per_key
 from tidemark.plans import streams, words
 from tidemark.sources.kafka import ConsumedOffsets
 from tidemark.streaming.calls import hourly_talk_time_stream
+from tidemark.streaming.replay import replay_in_parts
 from tidemark.streaming.sinks import AppendLog, UpsertLog, run_draining, run_until_done
 from tidemark.streaming.stateful import late_windows_stream, live_failure_alerts, triple_failure_stream
 
@@ -125,6 +126,17 @@ def test_late_calls_leave_before_the_next_piece_is_read(spark, scratch, monkeypa
     assert rest[rest.kind == "count"].cnt.tolist() == [3, 3]
 
 
+def test_large_tables_are_replayed_in_more_parts(spark, scratch):
+    sizes = []
+
+    def job(calls):
+        return (calls.writeStream.option("checkpointLocation", f"{scratch}/checkpoint")
+                .foreachBatch(lambda batch, _: sizes.append(batch.count())))
+
+    replay_in_parts(spark.range(1000), "id", f"{scratch}/landing", job, parts=2, part_rows=250)
+    assert sizes == [250] * 4
+
+
 def test_topic_jobs_store_offsets_and_all_records(spark, sf_dir, scratch):
     records = spark.read.parquet(f"{sf_dir}/kafka_records.parquet").where("topic = 'word-lines'")
     got = streams.kafka_value_consume(spark, sf_dir)

@@ -197,13 +197,13 @@ def streaming_late_side_output(spark: SparkSession, data_dir: str, parts: int =
     return _late_windows(spark, data_dir, "late_side_output", parts)[1].rows(spark)
 
 
-def streaming_longest_call_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_longest_call_append(spark: SparkSession, data_dir: str, part_rows: int = 2_500_000) -> DataFrame:
     """Longest successful call per station and sliding window, once the watermark closes the window."""
     work = new_work_dir(spark, "longest_call_append")
     longest = AppendLog(f"{work}/windows")
     replay_in_parts(read_table(spark, data_dir, "station_log").select(*CALL_COLUMNS), "seq", f"{work}/landing",
                     lambda calls: _each_batch(longest_call_stream(calls, 3_000, 10_000, 5_000), work,
-                                              longest.write_batch))
+                                              longest.write_batch), part_rows=part_rows)
     return longest.rows(spark)
 
 
