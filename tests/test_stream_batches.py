@@ -2,6 +2,7 @@
 
 import json
 import time
+import tracemalloc
 
 import pandas as pd
 from pyspark.sql import GroupedData
@@ -126,6 +127,35 @@ def test_late_calls_leave_before_the_next_piece_is_read(spark, scratch, monkeypa
     assert rest[rest.kind == "count"].cnt.tolist() == [3, 3]
 
 
+def test_a_busy_station_needs_few_bytes_per_window(spark, scratch, monkeypatch):
+    class State:
+        exists = False
+
+        def getCurrentWatermarkMs(self):
+            return -1
+
+        def update(self, value):
+            self.windows = len(value[0])
+
+    steps = []
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", lambda rows, step, *args: steps.append(step))
+    _land(spark, f"{scratch}/calls", [_call(0, 0)])
+    late_windows_stream(_stream(spark, f"{scratch}/calls"), "sid", "call_time", 2_000, 5_000, 10_000, 5_000,
+                        ["seq", "sid", "call_time"])
+    pieces = (pd.DataFrame({"sid": "s", "call_time": range(at * 5_000, (at + 10_000) * 5_000, 5_000), "seq": 0})
+              for at in range(0, 300_000, 10_000))
+    state, calls = State(), 0
+    tracemalloc.start()
+    try:
+        for rows in steps[0](("s",), pieces, state):
+            calls += rows.cnt.sum()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (state.windows, calls) == (300_001, 600_000)
+    assert peak < 120 * state.windows
+
+
 def test_large_tables_are_replayed_in_more_parts(spark, scratch):
     sizes = []
 

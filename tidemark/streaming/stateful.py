@@ -43,6 +43,14 @@ _LATE_KINDS = ("count", "late")
 _ROWS_OUT = 10_000
 
 
+def _summed_windows(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of all windows in ``parts``, ascending, and the sum of their counts."""
+    if not parts:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    starts, place = np.unique(np.concatenate([s for s, _ in parts]), return_inverse=True)
+    return starts, np.bincount(place, np.concatenate([n for _, n in parts]), len(starts)).astype(np.int64)
+
+
 def late_windows_stream(calls: DataFrame, key: str, time_col: str, delay_ms: int, lateness_ms: int,
                         size_ms: int, slide_ms: int, record_cols: list[str], dedup_col: str | None = "seq") -> DataFrame:
     """Window counts with allowed lateness and the late side output, from one stateful pass.
@@ -58,7 +66,8 @@ def late_windows_stream(calls: DataFrame, key: str, time_col: str, delay_ms: int
 
     State per key holds the counts of its open windows; windows are dropped
     once expired, so an idle key keeps only its last open windows. A key's rows are
-    taken piece by piece, so memory follows its windows and not its rows. Copies of
+    taken piece by piece and its windows held as plain arrays, so memory follows the
+    windows, a few bytes each, and not the rows. Copies of
     a row (same ``dedup_col``) count once, in whichever batches they come.
     """
     timed = event_time(one_per_key(calls, dedup_col, as_ranges=False) if dedup_col else calls, time_col, delay_ms)
@@ -70,10 +79,10 @@ def late_windows_stream(calls: DataFrame, key: str, time_col: str, delay_ms: int
     per_row = -(-size_ms // slide_ms)
 
     def step(k, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        open_counts = dict(zip(*state.get)) if state.exists else {}
+        held = tuple(np.array(v, np.int64) for v in (state.get if state.exists else ((), ())))
         raw_wm = state.getCurrentWatermarkMs()
         wm = raw_wm if raw_wm > 0 else None
-        changed = set()
+        found = [_summed_windows([])]
         for rows in pdfs:
             t = rows[time_col].astype("int64").to_numpy()
             last = t - np.mod(t, slide_ms)
@@ -81,23 +90,24 @@ def late_windows_stream(calls: DataFrame, key: str, time_col: str, delay_ms: int
                 start = last - j * slide_ms
                 inside = start + size_ms > t
                 alive = inside if wm is None else inside & (start + size_ms - 1 + lateness_ms > wm)
-                for s_, n in zip(*np.unique(start[alive], return_counts=True)):
-                    open_counts[int(s_)] = open_counts.get(int(s_), 0) + int(n)
-                    changed.add(int(s_))
+                found.append(np.unique(start[alive], return_counts=True))
+            if sum(len(starts) for starts, _ in found[1:]) > max(_ROWS_OUT, len(found[0][0])):
+                found = [_summed_windows(found)]
             if wm is not None:
                 late = rows[last + size_ms - 1 + lateness_ms <= wm]
                 if len(late):
                     yield late[[key, time_col, *rec]].assign(kind="late").reindex(columns=columns)
-        starts = sorted(changed)
-        for at in range(0, len(starts), _ROWS_OUT):
-            some = starts[at:at + _ROWS_OUT]
-            yield pd.DataFrame({"kind": "count", key: k[0], "window_start": some,
-                                "window_end": [s_ + size_ms for s_ in some],
-                                "cnt": [open_counts[s_] for s_ in some]}).reindex(columns=columns)
+        changed = _summed_windows(found)[0]
+        starts, counts = _summed_windows([held, *found])
+        for at in range(0, len(changed), _ROWS_OUT):
+            some = changed[at:at + _ROWS_OUT]
+            yield pd.DataFrame({"kind": "count", key: k[0], "window_start": some, "window_end": some + size_ms,
+                                "cnt": counts[np.searchsorted(starts, some)]}).reindex(columns=columns)
         if wm is not None:
-            open_counts = {s_: n for s_, n in open_counts.items() if s_ + size_ms - 1 + lateness_ms > wm}
-        if open_counts:
-            state.update((list(open_counts), list(open_counts.values())))
+            still = starts + size_ms - 1 + lateness_ms > wm
+            starts, counts = starts[still], counts[still]
+        if len(starts):
+            state.update((starts.tolist(), counts.tolist()))
         else:
             state.remove()
 
