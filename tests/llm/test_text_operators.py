@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -230,6 +231,19 @@ def test_language_model_predicts_words_of_any_rank_from_context(spark):
         assert got[0] - got[1] > 0.1 * got[2]
 
 
+def test_words_are_split_at_ascii_white_space_and_numbered_alike():
+    texts = [None, "", " \n", "\tA b\x0b\x0cÉa\r b ", "x\x1fy\u00a0Z c", "b " * 40, "A"]
+    vocabulary = language_model.Vocabulary(language_model.Numbers({b"\n": 0, b"b": 1}), np.array([7, 42]), 60, 9)
+    wanted = [[*(t or "").encode().lower().split(), b"\n"] for t in texts]
+    for column in (pa.array(["before", *texts]).slice(1), pa.array(texts, pa.large_string())):
+        parts = list(language_model._numbered(column, vocabulary, 5))
+        assert len(parts) > 2
+        assert np.concatenate([p[1] for p in parts]).tolist() == [len(words) for words in wanted]
+        assert np.concatenate([p[2] for p in parts]).tolist() == [vocabulary.words[w] for words in wanted for w in words]
+        assert [w for p in parts for w in p[0].to_pylist()] == [
+            w for words in wanted for w in words if w not in (b"\n", b"b")]
+
+
 def test_language_model_hardly_depends_on_tasks(spark):
     # Made-up texts: 100 pairs of words that always stand together.
     rng = np.random.default_rng(8)

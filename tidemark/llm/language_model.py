@@ -18,14 +18,15 @@ pool by pool, so no task holds them all.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from functools import cached_property
+from itertools import chain, pairwise
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ from tidemark.sources.tables import read_table
 END = b"\n"
 SMOOTHING = 0.1
 CONTEXT = 2
-_COUNTER_WORDS = 300_000
+_COUNTED_CHARACTERS = 32_000_000
 
 
 class Numbers(dict):
@@ -79,33 +80,45 @@ class Vocabulary:
     def total(self) -> float:
         return self.tokens + SMOOTHING * (self.distinct + 1)
 
+    @cached_property
+    def frequent(self) -> pa.Array:
+        """The frequent words in the order of their numbers."""
+        return pa.array(self.words, pa.binary())
+
+    def pooled(self, words: pa.Array) -> np.ndarray:
+        """The pool's number of each word that is not frequent."""
+        _, bounds, letters = words.buffers()
+        bounds = np.frombuffer(bounds, np.int32)[words.offset:words.offset + len(words) + 1].tolist()
+        letters = memoryview(letters or b"")
+        return len(self.words) + np.fromiter((crc32(letters[a:b]) for a, b in pairwise(bounds)), np.int64,
+                                             len(words)) % self.words.pools
+
     def classes(self, number: np.ndarray) -> np.ndarray:
         return np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))[number]
 
 
-def tokens(text: str | None) -> list[bytes]:
-    """Words with A-Z lower-cased, then the end."""
-    words = (text or "").encode().lower().split()
-    words.append(END)
-    return words
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words of all texts with A-Z lower-cased, one after another, and how many each text has."""
+    texts = pc.fill_null(texts, "")
+    parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    words, lengths = parts.flatten(), pc.list_value_length(parts).to_numpy()
+    # White space at either end of a text leaves an empty word there.
+    there = pc.not_equal(pc.binary_length(words), 0)
+    if pc.all(there).as_py() is False:
+        owner = np.repeat(np.arange(len(texts)), lengths)
+        lengths = np.bincount(owner[there.to_numpy(zero_copy_only=False)], minlength=len(texts))
+        words = words.filter(there)
+    return words.cast(pa.binary()), lengths.astype(np.int64)
 
 
 def count_words(documents: DataFrame) -> DataFrame:
     """word (binary) and c, its count in all texts, ends included."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-
-        def part() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "c"])
-
         for batch in batches:
-            for text in batch.column(0):
-                seen.update(tokens(text.as_py()))
-                if len(seen) > _COUNTER_WORDS:
-                    yield part()
-                    seen.clear()
-        yield part()
+            for texts in _portions(batch.column(0), _COUNTED_CHARACTERS):
+                words, counts = split_words(texts)[0].value_counts().flatten()
+                yield pa.RecordBatch.from_arrays([words, counts], ["word", "c"])
+                yield pa.RecordBatch.from_arrays([pa.array([END]), pa.array([len(texts)])], ["word", "c"])
 
     return (documents.select("text").mapInArrow(count, "word binary, c long")
             .groupBy("word").agg(F.sum("c").alias("c")))
@@ -141,10 +154,12 @@ def _summed(places: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
 def _log_shares(wanted: np.ndarray, outputs: np.ndarray, share: np.ndarray, unit: np.ndarray) -> np.ndarray:
     """Natural log of the normalised probability of each unit: its share, raised or lowered by the prediction."""
     out, columns, share = np.empty(len(unit)), outputs.T.copy(), share.astype(np.float32)
-    for at in range(0, len(unit), 512):
-        grown, own = wanted[at:at + 512] @ columns, unit[at:at + 512]
+    # As many rows at a time as a processor's cache holds.
+    step = max(32, 50_000 // len(share))
+    for at in range(0, len(unit), step):
+        grown, own = wanted[at:at + step] @ columns, unit[at:at + step]
         np.exp(grown, out=grown)
-        out[at:at + 512] = np.log(grown[np.arange(len(grown)), own] * share[own] / (grown @ share))
+        out[at:at + step] = np.log(grown[np.arange(len(grown)), own] * share[own] / (grown @ share))
     return out
 
 
@@ -155,11 +170,17 @@ def _contrast(wanted: np.ndarray, outputs: np.ndarray, unit: np.ndarray,
     A unit's frequency is part of its score and of how often it is drawn, so
     only the number of draws is left of both.
     """
-    units, others, draws = outputs[unit], outputs[noise], np.float32(np.log(len(noise)))
-    true_score = np.einsum("ij,ij->i", wanted, units) - draws
-    noise_score = wanted @ others.T - draws
-    true_error = 1 / (1 + np.exp(np.clip(true_score, -30, 30)))
-    noise_error = -1 / (1 + np.exp(-np.clip(noise_score, -30, 30)))
+    units, others, draws = outputs.take(unit, axis=0), outputs.take(noise, axis=0), np.float32(np.log(len(noise)))
+    true_error = np.einsum("ij,ij->i", wanted, units) - draws
+    noise_error = wanted @ others.T
+    np.subtract(draws, noise_error, out=noise_error)
+    # Where a score is so low or high that its exponential is infinite, the error is 0 or 1, as it should be.
+    with np.errstate(over="ignore"):
+        np.exp(true_error, out=true_error)
+        np.exp(noise_error, out=noise_error)
+    true_error = 1 / (1 + true_error)
+    noise_error += 1
+    np.divide(-1, noise_error, out=noise_error)
     to_outputs = _summed(np.concatenate((unit, noise)),
                          np.concatenate((true_error[:, None] * wanted, noise_error.T @ wanted)), len(outputs))
     return true_error[:, None] * units + noise_error @ others, to_outputs
@@ -209,7 +230,7 @@ class LogBilinear:
         return LogBilinear(self.vocabulary, *np.split(rows, np.cumsum([len(p) for p in self.parts])[:-1]))
 
     def predict(self, context: np.ndarray) -> np.ndarray:
-        wanted = sum(self.inputs[context[:, k]] * self.distance[k] for k in range(CONTEXT))
+        wanted = sum(self.inputs.take(context[:, k], axis=0) * self.distance[k] for k in range(CONTEXT))
         wanted[:, -1] = 1
         return wanted
 
@@ -221,8 +242,8 @@ class LogBilinear:
         for place, own in _groups(places):
             low, high = starts[place], starts[place + 1]
             if high - low > 1:
-                out[own] += _log_shares(wanted[own], self.outputs[low:high], share[low:high] / share[low:high].sum(),
-                                        number[own] - low)
+                out[own] += _log_shares(wanted.take(own, axis=0), self.outputs[low:high],
+                                        share[low:high] / share[low:high].sum(), number[own] - low)
         return out
 
     def fit(self, context: np.ndarray, number: np.ndarray, squares: list[np.ndarray], used: list[np.ndarray],
@@ -243,15 +264,16 @@ class LogBilinear:
                 some = own[at:at + step_tokens]
                 drawn = filled[low] + rng.random(noise_words) * (filled[high] - filled[low])
                 noise = np.clip(np.searchsorted(filled, drawn, "right") - 1, low, high - 1) - low
-                from_numbers[some], slope = _contrast(wanted[some], self.outputs[low:high], number[some] - low, noise)
+                from_numbers[some], slope = _contrast(wanted.take(some, axis=0), self.outputs[low:high], number[some] - low, noise)
                 _move(self.outputs[low:high], squares[3][low:high], slope, len(some), rate)
                 np.add.at(used[3], noise + low, 1)
         class_ends = filled[starts[1:]] / filled[-1]
         places_of = np.empty(len(self.inputs), np.int64)
         for at in range(0, len(number), step_tokens):
             near, unit = context[at:at + step_tokens], places[at:at + step_tokens]
-            vectors = [self.inputs[near[:, k]] for k in range(CONTEXT)]
-            wanted = self.predict(near)
+            vectors = [self.inputs.take(near[:, k], axis=0) for k in range(CONTEXT)]
+            wanted = sum(v * d for v, d in zip(vectors, self.distance, strict=True))
+            wanted[:, -1] = 1
             noise = np.minimum(np.searchsorted(class_ends, rng.random(noise_words), "right"), len(class_ends) - 1)
             to_wanted, to_classes = _contrast(wanted, self.classes, unit, noise)
             to_wanted += from_numbers[at:at + step_tokens]
@@ -262,10 +284,11 @@ class LogBilinear:
             places_of[flat] = np.arange(len(flat))
             last = places_of[flat]
             there = np.flatnonzero(last == np.arange(len(flat)))
-            to_inputs = _summed(last, np.concatenate([to_wanted * d for d in self.distance]), len(flat))[there]
-            inputs, square = self.inputs[flat[there]], squares[0][flat[there]]
+            to_inputs = _summed(last, np.concatenate([to_wanted * d for d in self.distance]), len(flat)).take(there, axis=0)
+            there = flat[there]
+            inputs, square = self.inputs.take(there, axis=0), squares[0].take(there, axis=0)
             _move(inputs, square, to_inputs, len(unit), rate)
-            self.inputs[flat[there]], squares[0][flat[there]] = inputs, square
+            self.inputs[there], squares[0][there] = inputs, square
             _move(self.distance, squares[1], to_distance, len(unit), rate)
             _move(self.classes, squares[2], to_classes, len(unit), rate)
         used[0] += np.bincount(context.ravel(), minlength=len(used[0]))
@@ -274,34 +297,57 @@ class LogBilinear:
             used[k] += len(number)
 
 
-def _numbered(texts: list[str | None], vocabulary: Vocabulary) -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens, tokens per text, each token's number and its context."""
-    words = [tokens(t) for t in texts]
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    words = list(chain.from_iterable(words))
-    numbers = np.fromiter(map(vocabulary.words.__getitem__, words), np.int64, len(words))
+def _numbered(texts: pa.Array, vocabulary: Vocabulary,
+              characters: int = 1_000_000) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """For about so many characters at a time: tokens that are not frequent words, tokens per text, each token's number and its context.
+
+    Words are looked up for eight times as many at once, since each look-up first hashes the vocabulary.
+    """
+    end = vocabulary.words[END]
+    for many in _portions(texts, 8 * characters):
+        words, lengths = split_words(many)
+        found = pc.fill_null(pc.index_in(words, vocabulary.frequent), -1).to_numpy()
+        text = word = 0
+        for size in map(len, _portions(many, characters)):
+            own = lengths[text:text + size]
+            last = word + own.sum()
+            yield _in_context(words[word:last], np.append(found[word:last], end if end < len(vocabulary.words) else -1),
+                              own + 1, vocabulary)
+            text, word = text + size, last
+
+
+def _in_context(words: pa.Array, found: np.ndarray, lengths: np.ndarray,
+                vocabulary: Vocabulary) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """``found`` has the number of each frequent word, else -1, and that of the end."""
+    ends = np.cumsum(lengths) - 1
+    inside = np.ones(lengths.sum(), bool)
+    inside[ends] = False
+    places = np.full(len(inside), len(words))
+    places[inside] = np.arange(len(words))
+    numbers = found[places].astype(np.int64)
+    rare = np.flatnonzero(numbers < 0)
+    others = pa.concat_arrays([words, pa.array([END])]).take(pa.array(places[rare]))
+    numbers[rare] = vocabulary.pooled(others)
     start = len(vocabulary.share)
-    first = np.cumsum(lengths) - lengths
+    first = ends + 1 - lengths
     context = np.full((len(numbers), CONTEXT), start)
     for k in range(CONTEXT):
         context[k + 1:, k] = numbers[:max(0, len(numbers) - k - 1)]
         for late in range(k + 1):
             context[np.minimum(first + late, len(numbers) - 1)[lengths > late], k] = start
-    return words, lengths, numbers, context
+    return others, lengths, numbers, context
 
 
-def _portions(column: pa.Array, characters: int = 1_000_000) -> Iterator[list[str | None]]:
-    """Texts in lists of about so many characters; a longer text stands alone."""
-    part, size = [], 0
-    for item in column:
-        text = item.as_py()
-        if part and size + len(text or "") > characters:
-            yield part
-            part, size = [], 0
-        part.append(text)
-        size += len(text or "")
-    if part:
-        yield part
+def _portions(column: pa.Array, characters: int = 1_000_000) -> Iterator[pa.Array]:
+    """Slices of about so many characters; a longer text stands alone."""
+    start, size = 0, 0
+    for at, length in enumerate(pc.fill_null(pc.utf8_length(column), 0).to_pylist()):
+        if at > start and size + length > characters:
+            yield column.slice(start, at - start)
+            start, size = at, 0
+        size += length
+    if start < len(column):
+        yield column.slice(start)
 
 
 def _slices(tokens: int, piece_tokens: int, growth: int = 4) -> list[tuple[float, float]]:
@@ -338,12 +384,11 @@ def train(documents: DataFrame, vocabulary: Vocabulary, piece_tokens: int = 1_00
             sums, weights = np.zeros_like(start), np.zeros(len(start), np.float32)
             ends = np.cumsum([len(p) for p in first.parts])[:-1]
 
-            def piece(portions: Iterator[list[str | None]]) -> bool:
+            def piece(portions: Iterator[tuple]) -> bool:
                 model, learnt = first.with_rows(start[:, :-1].copy()), 0
                 squares = np.split(np.repeat(start[:, -1:] ** 2, size, axis=1), ends)
                 used = [np.zeros(len(p), np.float32) for p in model.parts]
-                for texts in portions:
-                    _, _, numbers, context = _numbered(texts, model.vocabulary)
+                for _, _, numbers, context in portions:
                     model.fit(context, numbers, squares, used, rng, noise_words, step_tokens, rate)
                     learnt += len(numbers)
                     if learnt >= piece_tokens:
@@ -358,7 +403,7 @@ def train(documents: DataFrame, vocabulary: Vocabulary, piece_tokens: int = 1_00
                     weights[some] += own[some]
                 return learnt >= piece_tokens
 
-            portions = chain.from_iterable(_portions(batch.column(0), piece_tokens) for batch in batches)
+            portions = chain.from_iterable(_numbered(batch.column(0), first.vocabulary, piece_tokens) for batch in batches)
             while piece(portions):
                 pass
             for block in range(blocks):
@@ -432,25 +477,24 @@ def score_texts(documents: DataFrame, model: LogBilinear) -> DataFrame:
         base = np.log10(vocabulary.share)
         for batch in batches:
             done = 0
-            for texts in _portions(batch.column(2)):
-                words, lengths, numbers, context = _numbered(texts, vocabulary)
+            for others, lengths, numbers, context in _numbered(batch.column(2), vocabulary):
                 frequent = numbers < len(vocabulary.words)
                 logs = model.log_probabilities(context, numbers) / np.log(10)
-                owner = np.repeat(np.arange(len(texts)), lengths)
+                owner = np.repeat(np.arange(len(lengths)), lengths)
                 known = owner[frequent]
                 rare = np.flatnonzero(~frequent)
-                ends = np.concatenate(([0], np.cumsum(np.bincount(owner[rare], minlength=len(texts)))))
+                ends = np.concatenate(([0], np.cumsum(np.bincount(owner[rare], minlength=len(lengths)))))
                 rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
-                    [pa.array(numbers[rare], pa.int32()), pa.array([words[k] for k in rare.tolist()], pa.binary()),
+                    [pa.array(numbers[rare], pa.int32()), others,
                      *[pa.array(context[rare, k], pa.int32()) for k in range(CONTEXT)]],
                     ["pool", "word", *[f"before{k}" for k in range(CONTEXT)]]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(done, len(texts)), batch.column(1).slice(done, len(texts)),
-                     pa.array(lengths), pa.array(np.bincount(known, minlength=len(texts))),
-                     pa.array(np.bincount(known, base[numbers[frequent]], len(texts))),
-                     pa.array(np.bincount(owner, logs, len(texts))), rare],
+                    [batch.column(0).slice(done, len(lengths)), batch.column(1).slice(done, len(lengths)),
+                     pa.array(lengths), pa.array(np.bincount(known, minlength=len(lengths))),
+                     pa.array(np.bincount(known, base[numbers[frequent]], len(lengths))),
+                     pa.array(np.bincount(owner, logs, len(lengths))), rare],
                     ["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
-                done += len(texts)
+                done += len(lengths)
 
     def pool(tokens: pa.Table) -> pa.Table:
         model = sent.value
